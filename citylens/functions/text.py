@@ -17,7 +17,7 @@ def like_term_pattern(term: str) -> str:
 def matches_ci(col: Column | str, term: str) -> Column:
     """Case-insensitive LIKE match of ``term`` anywhere in ``col``."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(c).like(F.lower(F.lit(like_term_pattern(term))))
+    return F.like(F.lower(c), F.lower(F.lit(like_term_pattern(term))))
 
 
 def strip_outer(col: Column | str) -> Column:
