@@ -70,8 +70,9 @@ def upsert_keys(
     a DISTINCT.  Running it again with the same batch adds nothing.
     """
     keys = batch.select(*key_cols).distinct()
-    match = [existing[c].eqNullSafe(keys[c]) for c in key_cols]
-    fresh = keys.join(existing.select(*key_cols), match, "left_anti")
+    known = existing.select(*[F.col(c).alias(f"_known_{c}") for c in key_cols])
+    match = [F.col(f"_known_{c}").eqNullSafe(keys[c]) for c in key_cols]
+    fresh = keys.join(known, match, "left_anti")
     start = existing.agg(F.coalesce(F.max(id_col), F.lit(0)) + 1).scalar()
     added = assign_dense_ids(fresh, order or list(key_cols), id_col=id_col, start=start)
     old = existing.select(id_col, *key_cols)
