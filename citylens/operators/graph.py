@@ -23,7 +23,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def fewest_hop_paths(edges: DataFrame, pairs: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def bfs_rounds(edges: DataFrame, pairs: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     """For each (src, dst) of ``pairs``, the path with the fewest nodes, smallest first.
 
     Multi-source breadth-first search: a frontier of (src, node, path) advances one hop
@@ -79,7 +79,7 @@ def weighted_adjacency(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def greedy_walks(nodes: DataFrame, edges: DataFrame, sources: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+def greedy_walk_rounds(nodes: DataFrame, edges: DataFrame, sources: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     """Nearest-unvisited-neighbour walks, one per source: (src, path, costs).
 
     ``costs[i]`` is the length of the walk up to ``path[i]`` (``costs[0] = 0``).  A walk
@@ -127,9 +127,10 @@ def greedy_walks(nodes: DataFrame, edges: DataFrame, sources: DataFrame, targets
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) with component = the smallest node id reachable, both ways.
 
-    Min-label propagation: every round each node takes the smallest label among itself
-    and its neighbours; it stops when no label changes.  Rounds are bounded by the
-    largest component's diameter.
+    Min-label propagation with pointer jumping: every round each node takes the
+    smallest label among itself and its neighbours, then the label of that label.  It
+    stops when no label changes; jumping makes the number of rounds grow with the
+    logarithm of a component's diameter rather than with the diameter.
     """
     shared_root(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
@@ -137,8 +138,193 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = _cut(nodes.select(F.col("id").alias("node"), F.col("id").alias("label")))
     while True:
         offered = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        best = _cut(offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")))
-        changed = best.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") < F.col("_old"))
+        best = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
+        hop = best.select(F.col("node").alias("label"), F.col("label").alias("_via"))
+        jumped = _cut(
+            best.join(hop, "label", "left").select("node", F.least("label", F.coalesce("_via", "label")).alias("label"))
+        )
+        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") < F.col("_old"))
         if changed.isEmpty():
-            return best.select("node", F.col("label").alias("component"))
-        labels = best
+            return jumped.select("node", F.col("label").alias("component"))
+        labels = jumped
+
+
+# ---------------------------------------------------------------- per-component work
+
+# Components up to this many nodes are solved inside one task each; larger ones run as
+# distributed rounds.  The bound keeps every group's memory fixed whatever the data.
+COMPONENT_TASK_NODES = 20_000
+
+WALK_SCHEMA = "src long, path array<long>, costs array<double>"
+PATH_SCHEMA = "src long, dst long, path array<long>"
+_GROUP_SCHEMA = "component long, kind string, a long, b long, lat double, lon double"
+
+
+def _component_rows(nodes: DataFrame, edges: DataFrame, comp: DataFrame, small: DataFrame, sources: DataFrame,
+                    targets: DataFrame | None) -> DataFrame:
+    """Nodes, edges, sources and targets of the small components as one tagged table."""
+    c = comp.join(small, "component").select(F.col("node"), "component")
+    node_rows = nodes.join(c, nodes["id"] == c["node"]).select(
+        "component", F.lit("n").alias("kind"), F.col("id").alias("a"), F.lit(None).cast("long").alias("b"), "lat", "lon"
+    )
+    edge_rows = edges.join(c, edges["src"] == c["node"]).select(
+        "component", F.lit("e").alias("kind"), F.col("src").alias("a"), F.col("dst").alias("b"),
+        F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lon"),
+    )
+    src_rows = sources.join(c, sources["src"] == c["node"]).select(
+        "component", F.lit("s").alias("kind"), F.col("src").alias("a"), F.lit(None).cast("long").alias("b"),
+        F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lon"),
+    )
+    rows = node_rows.unionByName(edge_rows).unionByName(src_rows)
+    if targets is not None:
+        rows = rows.unionByName(
+            targets.join(c, targets["src"] == c["node"]).select(
+                "component", F.lit("t").alias("kind"), F.col("src").alias("a"), F.col("dst").alias("b"),
+                F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lon"),
+            )
+        )
+    return rows
+
+
+def _split(comp: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("_n"))
+    small = _cut(sizes.where(F.col("_n") <= limit).select("component"))
+    large_nodes = comp.join(small, "component", "left_anti").select("node")
+    return small, large_nodes
+
+
+def _walk_group(pdf):
+    """Greedy walks from every source of one component (runs inside a Spark task)."""
+    import math
+
+    import pandas as pd
+
+    nodes = pdf[pdf["kind"] == "n"]
+    coords = dict(zip(nodes["a"], zip(nodes["lat"], nodes["lon"])))
+    adj: dict[int, list] = {}
+    for u, v in pdf.loc[pdf["kind"] == "e", ["a", "b"]].itertuples(index=False):
+        (la1, lo1), (la2, lo2) = coords[u], coords[v]
+        dlon, dlat = lo2 - lo1, la2 - la1
+        adj.setdefault(int(u), []).append((math.sqrt(dlon * dlon + dlat * dlat), int(v)))
+    for opts in adj.values():
+        opts.sort()
+    goals: dict[int, set] = {}
+    for u, v in pdf.loc[pdf["kind"] == "t", ["a", "b"]].itertuples(index=False):
+        goals.setdefault(int(u), set()).add(int(v))
+    out_src, out_path, out_costs = [], [], []
+    for s in sorted(set(int(x) for x in pdf.loc[pdf["kind"] == "s", "a"])):
+        path, costs, seen = [s], [0.0], {s}
+        wanted = goals.get(s)
+        while not (wanted is not None and wanted <= seen):
+            step = next(((d, v) for d, v in adj.get(path[-1], []) if v not in seen), None)
+            if step is None:
+                break
+            path.append(step[1])
+            seen.add(step[1])
+            costs.append(costs[-1] + step[0])
+        out_src.append(s)
+        out_path.append(path)
+        out_costs.append(costs)
+    return pd.DataFrame(
+        {
+            "src": pd.Series(out_src, dtype="int64"),
+            "path": pd.Series(out_path, dtype=object),
+            "costs": pd.Series(out_costs, dtype=object),
+        }
+    )
+
+
+def _bfs_group(pdf):
+    """Smallest fewest-node paths from every source of one component to its targets."""
+    import pandas as pd
+
+    adj: dict[int, list] = {}
+    for u, v in pdf.loc[pdf["kind"] == "e", ["a", "b"]].itertuples(index=False):
+        adj.setdefault(int(u), []).append(int(v))
+    goals: dict[int, set] = {}
+    for u, v in pdf.loc[pdf["kind"] == "t", ["a", "b"]].itertuples(index=False):
+        goals.setdefault(int(u), set()).add(int(v))
+    rows_src, rows_dst, rows_path = [], [], []
+    for s, wanted in sorted(goals.items()):
+        best = {s: [s]}
+        level = [s]
+        pending = set(wanted)
+        found = [(s, [s])] if s in pending else []
+        pending.discard(s)
+        while level and pending:
+            reached: dict[int, list] = {}
+            for u in level:
+                for v in adj.get(u, []):
+                    if v in best:
+                        continue
+                    cand = best[u] + [v]
+                    if v not in reached or cand < reached[v]:
+                        reached[v] = cand
+            best.update(reached)
+            found.extend((v, reached[v]) for v in pending & reached.keys())
+            pending -= reached.keys()
+            level = list(reached)
+        for v, path in found:
+            rows_src.append(s)
+            rows_dst.append(v)
+            rows_path.append(path)
+    return pd.DataFrame(
+        {
+            "src": pd.Series(rows_src, dtype="int64"),
+            "dst": pd.Series(rows_dst, dtype="int64"),
+            "path": pd.Series(rows_path, dtype=object),
+        }
+    )
+
+
+def greedy_walks(nodes: DataFrame, edges: DataFrame, sources: DataFrame, targets: DataFrame | None = None,
+                 component_task_nodes: int = COMPONENT_TASK_NODES) -> DataFrame:
+    """Nearest-unvisited-neighbour walks, one per source: (src, path, costs).
+
+    A walk never leaves its connected component, so components are labelled first.
+    Each component of at most ``component_task_nodes`` nodes is walked inside one task
+    (``applyInPandas`` grouped by component: its nodes, edges and sources arrive as one
+    Arrow batch); larger components run as distributed rounds
+    (:func:`greedy_walk_rounds`).  Both give the same walks.
+    """
+    srcs = sources.select("src").where(F.col("src").isNotNull()).distinct()
+    comp = connected_components(nodes, edges)
+    small, large_nodes = _split(comp, component_task_nodes)
+    rows = _component_rows(nodes, edges, comp, small, srcs, targets)
+    local = rows.groupBy("component").applyInPandas(_walk_group, WALK_SCHEMA)
+    big_srcs = srcs.join(large_nodes.withColumnRenamed("node", "src"), "src", "left_semi")
+    if big_srcs.isEmpty():
+        return local
+    big_nodes = nodes.join(large_nodes.withColumnRenamed("node", "id"), "id", "left_semi")
+    big_edges = edges.join(large_nodes.withColumnRenamed("node", "src"), "src", "left_semi")
+    big_targets = None if targets is None else targets.join(big_srcs, "src", "left_semi")
+    return local.unionByName(greedy_walk_rounds(big_nodes, big_edges, big_srcs, big_targets))
+
+
+def fewest_hop_paths(edges: DataFrame, pairs: DataFrame, nodes: DataFrame | None = None,
+                     component_task_nodes: int = COMPONENT_TASK_NODES) -> DataFrame:
+    """For each (src, dst) of ``pairs``, the fewest-node path with the smallest ids.
+
+    Pairs in different components have no path and are dropped at once; pairs inside a
+    component of at most ``component_task_nodes`` nodes are searched inside one task
+    per component; the rest run as distributed breadth-first rounds
+    (:func:`bfs_rounds`).  Returns (src, dst, path); unreachable pairs are absent.
+    """
+    wanted = pairs.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
+    if nodes is None:
+        nodes = wanted.select(F.col("src").alias("id")).unionByName(wanted.select(F.col("dst").alias("id"))).unionByName(
+            edges.select(F.col("src").alias("id"))
+        ).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
+    ids = nodes.select("id").withColumn("lat", F.lit(None).cast("double")).withColumn("lon", F.lit(None).cast("double"))
+    comp = connected_components(ids, edges)
+    cs = comp.select(F.col("node").alias("src"), F.col("component").alias("_cs"))
+    cd = comp.select(F.col("node").alias("dst"), F.col("component").alias("_cd"))
+    same = wanted.join(cs, "src").join(cd, "dst").where(F.col("_cs") == F.col("_cd")).select("src", "dst")
+    small, large_nodes = _split(comp, component_task_nodes)
+    rows = _component_rows(ids, edges, comp, small, same.select("src").distinct(), same)
+    local = rows.groupBy("component").applyInPandas(_bfs_group, PATH_SCHEMA)
+    big = same.join(large_nodes.withColumnRenamed("node", "src"), "src", "left_semi")
+    if big.isEmpty():
+        return local
+    big_edges = edges.join(large_nodes.withColumnRenamed("node", "src"), "src", "left_semi")
+    return local.unionByName(bfs_rounds(big_edges, big))

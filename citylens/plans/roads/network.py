@@ -162,7 +162,7 @@ def route_fewest_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     g = road_graph(spark, data_dir)
     resolved = resolve_requests(route_requests(spark, data_dir), g.nodes).checkpoint(eager=True)
     pairs = resolved.select(F.col("from_node").alias("src"), F.col("to_node").alias("dst"))
-    paths = fewest_hop_paths(g.edges, pairs)
+    paths = fewest_hop_paths(g.edges, pairs, g.nodes)
     joined = resolved.join(
         paths, (resolved["from_node"] == paths["src"]) & (resolved["to_node"] == paths["dst"]), "left"
     )

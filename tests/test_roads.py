@@ -142,3 +142,20 @@ def test_hand_made_graph_cases(spark):
     assert walks[1] == ([1, 2], [0.0, 1.0])
     comps = {r.node: r.component for r in connected_components(nodes, e2.limit(2)).collect()}
     assert comps == {1: 1, 2: 1, 3: 3}
+
+
+def test_distributed_rounds_agree_with_per_component_tasks(spark, sf_dir):
+    g = rn.road_graph(spark, sf_dir)
+    sources = g.nodes.select(F.col("id").alias("src"))
+    local = {r.src: (list(r.path), list(r.costs)) for r in greedy_walks(g.nodes, g.edges, sources).collect()}
+    rounds = {
+        r.src: (list(r.path), list(r.costs))
+        for r in greedy_walks(g.nodes, g.edges, sources, component_task_nodes=0).collect()
+    }
+    assert local == rounds
+    pairs = g.nodes.select(F.col("id").alias("src")).crossJoin(g.nodes.select(F.col("id").alias("dst"))).sample(
+        fraction=0.05, seed=3
+    )
+    a = {(r.src, r.dst): list(r.path) for r in fewest_hop_paths(g.edges, pairs, g.nodes).collect()}
+    b = {(r.src, r.dst): list(r.path) for r in fewest_hop_paths(g.edges, pairs, g.nodes, component_task_nodes=0).collect()}
+    assert a == b
