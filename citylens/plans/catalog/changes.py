@@ -142,12 +142,14 @@ def run_batch(spark: SparkSession, data_dir: str, out_root: str) -> SnapshotStor
     applied = apply_changes(reviewed, model)
     store = SnapshotStore(spark, out_root)
     version = store.new_version()
-    paths = {
-        "album": [store.stage(version, "album", applied.albums)],
-        "album_genre": [store.stage(version, "album_genre", applied.album_genre)],
-        "rejected_changes": [store.stage(version, "rejected_changes", applied.rejected)],
-    }
-    store.commit(version, paths)
+    store.commit(
+        version,
+        snapshots={
+            "album": store.stage(version, "album", applied.albums),
+            "album_genre": store.stage(version, "album_genre", applied.album_genre),
+            "rejected_changes": store.stage(version, "rejected_changes", applied.rejected),
+        },
+    )
     assert_clean(check_model_b(model.artist, store.read("album"), model.genre, store.read("album_genre")))
     return store
 

@@ -153,7 +153,7 @@ def normalize_a(spark: SparkSession, data_dir: str, out_root: str) -> SnapshotSt
     }
     store = SnapshotStore(spark, out_root)
     version = store.new_version()
-    store.commit(version, {n: [store.stage(version, n, df)] for n, df in tables.items()})
+    store.commit(version, snapshots={n: store.stage(version, n, df) for n, df in tables.items()})
     r = store.read
     assert_clean(
         union_reports(
@@ -352,7 +352,7 @@ def normalize_b(spark: SparkSession, data_dir: str, out_root: str) -> SnapshotSt
     }
     store = SnapshotStore(spark, out_root)
     version = store.new_version()
-    store.commit(version, {n: [store.stage(version, n, df)] for n, df in tables.items()})
+    store.commit(version, snapshots={n: store.stage(version, n, df) for n, df in tables.items()})
     r = store.read
     assert_clean(check_model_b(r("artist"), r("album"), r("genre"), r("album_genre")))
     return store

@@ -99,10 +99,10 @@ def road_graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
     version = store.new_version()
     store.commit(
         version,
-        {
-            "streets": [store.stage(version, "streets", g.streets)],
-            "nodes": [store.stage(version, "nodes", g.nodes.select("id", "street_a", "street_b", "lat", "lon", "a", "b"))],
-            "edges": [store.stage(version, "edges", g.edges)],
+        snapshots={
+            "streets": store.stage(version, "streets", g.streets),
+            "nodes": store.stage(version, "nodes", g.nodes.select("id", "street_a", "street_b", "lat", "lon", "a", "b")),
+            "edges": store.stage(version, "edges", g.edges),
         },
     )
     written = RoadGraph(store.read("streets"), store.read("nodes"), store.read("edges"))

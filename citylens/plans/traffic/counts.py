@@ -102,10 +102,9 @@ def volume_facts(wide: DataFrame, segments: DataFrame) -> DataFrame:
     integer still lands on its (null-numbered) segment.
     """
     long = unpivot_slots(wide, [*typed_segment_key(wide)])
-    cond = [long[c].eqNullSafe(segments[c]) for c in SEGMENT_KEY]
-    return long.join(segments, cond).select(
-        segments["segment_key"], "datetime", cell_double(F.col("cell")).alias("volume")
-    )
+    seg = segments.select("segment_key", *[F.col(c).alias(f"_seg_{c}") for c in SEGMENT_KEY])
+    cond = [long[c].eqNullSafe(seg[f"_seg_{c}"]) for c in SEGMENT_KEY]
+    return long.join(seg, cond).select("segment_key", "datetime", cell_double(F.col("cell")).alias("volume"))
 
 
 def load_problems(wide: DataFrame) -> DataFrame:
@@ -140,25 +139,16 @@ def load_counts(spark: SparkSession, wide: DataFrame, store_root: str, load_key:
     store = SnapshotStore(spark, store_root)
     if store.has_load(load_key):
         return store
-    latest = store.latest()
-    if latest and "segments" in latest["tables"]:
-        existing = store.read("segments")
-        segments = upsert_keys(existing, segment_keys(wide), SEGMENT_KEY, "segment_key")
+    if store.has_table("segments"):
+        segments = upsert_keys(store.read("segments"), segment_keys(wide), SEGMENT_KEY, "segment_key")
     else:
         segments = build_segments(wide)
     version = store.new_version()
     seg_path = store.stage(version, "segments", segments)
-    written_segments = spark.read.parquet(seg_path)
-    facts = volume_facts(wide, written_segments).withColumn("day", F.to_date("datetime"))
-    vol_path = store.stage(version, "volume", facts, partition_by=["day"])
-    problems_path = store.stage(version, "load_problems", load_problems(wide))
-    prior = latest["tables"].get("volume", []) if latest else []
-    prior_problems = latest["tables"].get("load_problems", []) if latest else []
-    store.commit(
-        version,
-        {"segments": [seg_path], "volume": [*prior, vol_path], "load_problems": [*prior_problems, problems_path]},
-        load_key=load_key,
-    )
+    facts = volume_facts(wide, spark.read.parquet(seg_path)).withColumn("day", F.to_date("datetime"))
+    store.stage_append(version, "volume", facts, partition_by=["day"])
+    store.stage_append(version, "load_problems", load_problems(wide))
+    store.commit(version, snapshots={"segments": seg_path}, appends=["volume", "load_problems"], load_key=load_key)
     return store
 
 

@@ -39,7 +39,14 @@ def read_lines(spark: SparkSession, path: str, column: str = "line") -> DataFram
 
 
 class SnapshotStore:
-    """A folder of versioned tables with an append-only commit log."""
+    """A folder of tables with an append-only commit log.
+
+    A *snapshot* table is rewritten whole: each version writes ``<root>/<version>/<name>``
+    and the commit record points at it.  An *appended* table grows by loads: each load
+    writes ``<root>/<name>/load=<version>/`` and the commit record lists the committed
+    loads, so readers scan one table root and prune to committed load partitions; a load
+    that never committed is skipped by that filter.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -63,23 +70,41 @@ class SnapshotStore:
         latest = self.latest()
         return bool(latest) and load_key in latest.get("loads", [])
 
+    def has_table(self, name: str) -> bool:
+        latest = self.latest()
+        return bool(latest) and name in latest.get("tables", {})
+
     def new_version(self) -> str:
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         return f"v{stamp}-{uuid.uuid4().hex[:8]}"
 
     def stage(self, version: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write one table of a coming commit; invisible to readers until committed."""
+        """Write a new version of snapshot table ``name``; invisible until committed."""
         return write_parquet(df, join_path(self.root, version, name), partition_by)
 
-    def commit(self, version: str, tables: dict[str, list[str]], load_key: str | None = None) -> dict:
-        """Publish staged folders.  ``tables`` maps each table to all folders that make it up."""
+    def stage_append(self, version: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write one load of appended table ``name``; invisible until committed."""
+        return write_parquet(df, join_path(self.root, name, f"load={version}"), partition_by)
+
+    def commit(
+        self,
+        version: str,
+        snapshots: dict[str, str] | None = None,
+        appends: list[str] | None = None,
+        load_key: str | None = None,
+    ) -> dict:
+        """Publish staged tables: new snapshot paths and this version's appended loads."""
         latest = self.latest() or {}
+        tables = dict(latest.get("tables", {}))
+        for name, path in (snapshots or {}).items():
+            tables[name] = {"kind": "snapshot", "path": path}
+        for name in appends or []:
+            loads = tables.get(name, {"kind": "append", "loads": []})["loads"]
+            tables[name] = {"kind": "append", "loads": [*loads, version]}
         loads = list(latest.get("loads", []))
         if load_key is not None:
             loads.append(load_key)
-        merged = dict(latest.get("tables", {}))
-        merged.update(tables)
-        body = {"version": version, "tables": merged, "loads": loads}
+        body = {"version": version, "tables": tables, "loads": loads}
         record = self.spark.createDataFrame(
             [(version, datetime.now(timezone.utc).isoformat(), json.dumps(body))],
             "version STRING, committed_at STRING, body STRING",
@@ -87,11 +112,12 @@ class SnapshotStore:
         record.coalesce(1).write.mode("append").json(self.log)
         return body
 
-    def paths(self, name: str) -> list[str]:
+    def read(self, name: str) -> DataFrame:
         latest = self.latest()
         if not latest or name not in latest["tables"]:
             raise KeyError(f"table {name!r} has no committed version under {self.root}")
-        return latest["tables"][name]
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(*self.paths(name))
+        entry = latest["tables"][name]
+        if entry["kind"] == "snapshot":
+            return self.spark.read.parquet(entry["path"])
+        table = self.spark.read.parquet(join_path(self.root, name))
+        return table.where(F.col("load").isin(entry["loads"])).drop("load")
