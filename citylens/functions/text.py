@@ -36,3 +36,13 @@ def double_text(col: Column | str) -> Column:
     """Shortest round-trip decimal text of a double, e.g. ``42.0`` or ``40.519959``."""
     c = F.col(col) if isinstance(col, str) else col
     return c.cast("string")
+
+
+def album_line(album_id: Column, title: Column, year: Column, artist: Column) -> Column:
+    """Display line of a search hit: ``id - title (year) by artist``."""
+    return F.format_string("%s - %s (%s) by %s", album_id, title, year, artist)
+
+
+def coordinate_text(value: Column, decimals: int = 5) -> Column:
+    """A coordinate with a fixed number of decimals and no grouping commas."""
+    return F.format_string(f"%.{decimals}f", value)

@@ -8,6 +8,7 @@ pruning and filter pushdown reach the Parquet reader and no job depends on infer
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from citylens.sources.schemas import TABLES
@@ -38,3 +39,64 @@ def read_wide_csv(spark: SparkSession, path: str, id_columns: list[str]) -> Data
     )
     renamed = [raw[c].alias(n) for c, n in zip(raw.columns, id_columns)]
     return raw.select(*renamed, *raw.columns[len(id_columns):])
+
+
+def read_pair_csv(spark: SparkSession, path: str, names: tuple[str, str] = ("road", "crossroad")) -> DataFrame:
+    """Read headerless ``a,b`` lines as two text columns, padding kept."""
+    schema = f"{names[0]} STRING, {names[1]} STRING"
+    return (
+        spark.read.schema(schema)
+        .option("header", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
+def read_json_records(spark: SparkSession, path: str, schema: StructType | str, multiline: bool = False) -> DataFrame:
+    """Read JSON records with an explicit schema and drop exact repeats."""
+    return spark.read.schema(schema).option("multiLine", multiline).json(path).distinct()
+
+
+def read_keyed_coordinates(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``'road,cross': [lat, lon]`` lines back into (road, crossroad, lat, lon).
+
+    The key splits at its first comma; ``[]`` or a list with fewer than two numbers
+    gives null coordinates.
+    """
+    line = F.col("value")
+    pattern = r"^'([^,]*),(.*)': \[(.*)\]$"
+    numbers = F.split(F.regexp_extract(line, pattern, 3), r",\s*")
+    ok = F.size(F.filter(numbers, lambda n: n != "")) >= 2
+    return spark.read.text(path).select(
+        F.regexp_extract(line, pattern, 1).alias("road"),
+        F.regexp_extract(line, pattern, 2).alias("crossroad"),
+        F.when(ok, F.get(numbers, 0).try_cast("double")).alias("lat"),
+        F.when(ok, F.get(numbers, 1).try_cast("double")).alias("lon"),
+    )
+
+
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str | None = None,
+    bounds: tuple[int, int] | None = None,
+    partitions: int = 1,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a relational table over JDBC, split into ``partitions`` ranges of a numeric column.
+
+    Filters and column selections on the result are pushed into the database's query.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column and bounds and partitions > 1:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", bounds[0])
+            .option("upperBound", bounds[1])
+            .option("numPartitions", partitions)
+        )
+    return reader.load()
