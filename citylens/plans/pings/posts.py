@@ -24,7 +24,7 @@ from citylens.workspace import join_path, new_run_folder
 
 POST_COLUMNS = ["ping_id", "user_id", "time", "received", "lon", "lat", "text", "source"]
 MIN_GRID_CELL = 0.01
-GRID_CELL_BUDGET = 200_000
+GRID_CELL_BUDGET = 100_000
 # Cell indexes are computed only for coordinates in this range; anything farther out
 # cannot lie in a zone of planar longitude/latitude.
 COORD_LIMIT = 1.0e6
@@ -53,12 +53,28 @@ def dedupe_posts(pings: DataFrame) -> DataFrame:
     return split_point(first).select(*POST_COLUMNS)
 
 
+def dedupe_points(pings: DataFrame) -> DataFrame:
+    """(ping_id, user_id, time, received, lon, lat) of each post's earliest delivery.
+
+    The lean form of :func:`dedupe_posts` for jobs that need no text: the point is split
+    out before the shuffle and every value is taken with ``min_by(value, received)``,
+    whose buffers are fixed-width, so the aggregation runs as a code-generated hash
+    aggregate with a map-side partial step, and the post text is never read.
+    """
+    points = split_point(pings.select("ping_id", "user_id", "time", "received", "loc"))
+    values = [F.min_by(c, "received").alias(c) for c in ("user_id", "time", "lon", "lat")]
+    return points.groupBy("ping_id").agg(F.min("received").alias("received"), *values).select(
+        "ping_id", "user_id", "time", "received", "lon", "lat"
+    )
+
+
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe_posts(raw_pings(spark, data_dir))
 
 
 def located_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return posts(spark, data_dir).where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    """Deduplicated posts whose earliest delivery has a point."""
+    return dedupe_points(raw_pings(spark, data_dir)).where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
 
 
 def pings_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,19 +124,24 @@ def _cell_index(c: Column, size: float) -> Column:
     return F.when(ok, F.floor(c / F.lit(size))).cast("long")
 
 
-def zone_cells(zones_df: DataFrame, size: float) -> DataFrame:
-    """Every grid cell touched by a zone's bounding box, with the zone's ring."""
+def zone_boxes(zones_df: DataFrame) -> DataFrame:
+    """One row per usable zone: id, ring and bounding box."""
     b = ring_bounds(F.col("ring"))
-    boxed = zones_df.select("zone_id", "ring", *[v.alias(k) for k, v in b.items()]).where(F.size("ring") >= 3)
-    return boxed.select(
+    return zones_df.select("zone_id", "ring", *[v.alias(k) for k, v in b.items()]).where(F.size("ring") >= 3)
+
+
+def zone_cells(boxes: DataFrame, size: float) -> DataFrame:
+    """(zone_id, cx, cy) for every grid cell touched by a zone's bounding box.
+
+    Only ids and cell numbers, so its size is bounded by the cell budget however many
+    vertices the rings have.
+    """
+    return boxes.select(
         "zone_id",
-        "ring",
-        "min_lon",
-        "max_lon",
+        F.explode(F.sequence(F.floor(F.col("min_lon") / size), F.floor(F.col("max_lon") / size))).alias("cx"),
         "min_lat",
         "max_lat",
-        F.explode(F.sequence(F.floor(F.col("min_lon") / size), F.floor(F.col("max_lon") / size))).alias("cx"),
-    ).select("*", F.explode(F.sequence(F.floor(F.col("min_lat") / size), F.floor(F.col("max_lat") / size))).alias("cy"))
+    ).select("zone_id", "cx", F.explode(F.sequence(F.floor(F.col("min_lat") / size), F.floor(F.col("max_lat") / size))).alias("cy"))
 
 
 def points_in_zones(points: DataFrame, zones_df: DataFrame, size: float | None = None) -> DataFrame:
@@ -128,14 +149,17 @@ def points_in_zones(points: DataFrame, zones_df: DataFrame, size: float | None =
 
     A grid join instead of testing every point against every zone: each point falls in
     one cell; each zone is listed under the cells its bounding box touches; an
-    equi-join on the cell finds candidates, then the exact even-odd test decides.  The
-    zone side is small and sized by :func:`grid_cell_size`, so Spark broadcasts it and
-    the points are never shuffled.
+    equi-join on the cell finds candidates, a join on ``zone_id`` brings the ring, and
+    the exact even-odd test decides.  The cell index is bounded by
+    :func:`grid_cell_size` and the ring table by the number of zones, so both are small
+    build sides (Spark broadcasts them when under its size threshold and shuffles
+    otherwise) and the points are not shuffled.
     """
     size = size or grid_cell_size(zones_df)
-    cells = zone_cells(zones_df, size)
+    boxes = zone_boxes(zones_df)
+    cells = zone_cells(boxes, size)
     pts = points.withColumn("cx", _cell_index(F.col("lon"), size)).withColumn("cy", _cell_index(F.col("lat"), size))
-    cand = pts.join(cells, ["cx", "cy"])
+    cand = pts.join(cells, ["cx", "cy"]).join(boxes, "zone_id")
     in_box = (
         (F.col("lon") > F.col("min_lon"))
         & (F.col("lon") < F.col("max_lon"))
