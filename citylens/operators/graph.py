@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylens.functions.geometry import planar_distance
-from citylens.workspace import join_path, new_run_folder, shared_root
+from citylens.workspace import join_path, new_run_folder, ship_package, shared_root
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -287,6 +287,7 @@ def greedy_walks(nodes: DataFrame, edges: DataFrame, sources: DataFrame, targets
     Arrow batch); larger components run as distributed rounds
     (:func:`greedy_walk_rounds`).  Both give the same walks.
     """
+    ship_package(nodes.sparkSession)
     srcs = sources.select("src").where(F.col("src").isNotNull()).distinct()
     comp = connected_components(nodes, edges)
     small, large_nodes = _split(comp, component_task_nodes)
@@ -310,6 +311,7 @@ def fewest_hop_paths(edges: DataFrame, pairs: DataFrame, nodes: DataFrame | None
     per component; the rest run as distributed breadth-first rounds
     (:func:`bfs_rounds`).  Returns (src, dst, path); unreachable pairs are absent.
     """
+    ship_package(edges.sparkSession)
     wanted = pairs.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
     if nodes is None:
         nodes = wanted.select(F.col("src").alias("id")).unionByName(wanted.select(F.col("dst").alias("id"))).unionByName(

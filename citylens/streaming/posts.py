@@ -1,11 +1,13 @@
 """Streaming jobs over the post feed: deduplication and per-zone hourly counts.
 
-The feed is read as a stream of Parquet files in delivery order.  A post delivered
-twice is recognized with keyed state (one entry per post) that expires a fixed time
-after the post's own timestamp: deliveries are at most :data:`LATE_DELIVERY` late, so
-an expired entry can never meet another copy.  Progress and state live in the query's
-checkpoint folder; the file sink commits each micro-batch once, so a stopped query
-resumes without loss or duplicates.
+The feed is read as a stream of Parquet files in delivery order.  The deduplicating
+stream recognizes a post delivered twice with keyed state (one entry per post) that
+expires :data:`STATE_HORIZON` after the post's own timestamp; deliveries arrive at most
+three days after posting, and the extra day absorbs clock skew between posting and
+delivery times.  The hourly zone counts keep no such state: they store every in-zone
+delivery and recount distinct posts, so a post counts however late it arrives.
+Progress and state live in each query's checkpoint folder; sinks commit each
+micro-batch once, so a stopped query resumes without loss or duplicates.
 """
 
 from __future__ import annotations
@@ -17,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from citylens.plans.pings.posts import POST_COLUMNS, points_in_zones, split_point, zones
+from citylens.plans.pings.posts import POST_COLUMNS, dedupe_points, points_in_zones, split_point, zones
 from citylens.sources.schemas import PINGS
-from citylens.workspace import join_path, job_folder
+from citylens.workspace import join_path, job_folder, ship_package
 
-LATE_DELIVERY = "3 days"
-_LATE_MS = 3 * 24 * 3600 * 1000
+STATE_HORIZON = "4 days"
+_HORIZON_MS = 4 * 24 * 3600 * 1000
 
 DEDUPED_SCHEMA = (
     "ping_id long, user_id long, time timestamp_ntz, received timestamp_ntz, "
@@ -59,17 +61,19 @@ def _first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
 def dedupe_stream(feed: DataFrame) -> DataFrame:
     """Streaming deduplication: each post once, from its earliest delivery.
 
-    The watermark runs on the posting time (as a zoned timestamp, which event time
-    requires); a post's state expires ``LATE_DELIVERY`` after it was posted.
+    Within a micro-batch the earliest delivery of a post wins; in later micro-batches
+    its copies find the post's state and are skipped.  The watermark runs on the posting
+    time (cast to a zoned timestamp, which event time requires).
     """
+    ship_package(feed.sparkSession)
     points = (
         split_point(feed)
         .select(*POST_COLUMNS)
         .withColumn("_event", F.col("time").cast("timestamp"))
-        .withColumn("_expire_ms", F.unix_millis("_event") + F.lit(_LATE_MS))
+        .withColumn("_expire_ms", F.unix_millis("_event") + F.lit(_HORIZON_MS))
     )
     return (
-        points.withWatermark("_event", LATE_DELIVERY)
+        points.withWatermark("_event", STATE_HORIZON)
         .groupBy("ping_id")
         .applyInPandasWithState(
             _first_delivery,
@@ -121,7 +125,7 @@ def _hourly_updater(spark: SparkSession, zones_df: DataFrame, out_root: str):
     hourly_dir = join_path(out_root, "hourly")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        inside = points_in_zones(batch, zones_df).select(
+        inside = points_in_zones(dedupe_points(batch), zones_df).select(
             "zone_id",
             F.date_trunc("hour", F.col("time")).cast("timestamp_ntz").alias("hour"),
             "user_id",
@@ -145,14 +149,16 @@ def _hourly_updater(spark: SparkSession, zones_df: DataFrame, out_root: str):
 
 def run_zone_hourly(spark: SparkSession, source: str, zones_df: DataFrame, out_root: str,
                     file_glob: str = "*.parquet") -> DataFrame:
-    """Deduplicate the stream, place posts in zones, keep hourly rows current.
+    """Place streamed posts in zones and keep the hourly rows current.
 
-    Every micro-batch appends its in-zone posts under the day they were posted, then
+    Every micro-batch keeps each post's earliest delivery within the batch, appends
+    its in-zone posts under the day they were posted, then
     recounts only the days it touched (partition pruning on ``day``) and overwrites
-    just those days of the hourly table.  A late post therefore corrects its hour.
+    just those days of the hourly table.  Counts are of distinct posts and posters, so
+    a copy delivered in a later batch changes nothing, and a late post corrects its hour.
     """
     query = (
-        dedupe_stream(read_feed(spark, source, file_glob))
+        read_feed(spark, source, file_glob)
         .writeStream.foreachBatch(_hourly_updater(spark, zones_df, out_root))
         .option("checkpointLocation", join_path(out_root, "_checkpoint"))
         .trigger(availableNow=True)
