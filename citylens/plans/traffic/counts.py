@@ -44,14 +44,19 @@ def typed_segment_key(df: DataFrame) -> list[Column]:
 
 
 def unpivot_slots(wide: DataFrame, keep: list[str], slots: list[str] | None = None) -> DataFrame:
-    """One row per input row and slot: ``keep`` columns, slot name, end time, raw cell.
+    """One row per input row and slot: ``keep`` columns, slot name, end hour, end time, raw cell.
 
     Repeated input rows give repeated output rows.
     """
     slots = slots or slot_columns(wide.columns)
     cells = F.array(
         *[
-            F.struct(F.lit(s).alias("slot"), slot_timestamp(F.col("date"), s).alias("datetime"), F.col(s).alias("cell"))
+            F.struct(
+                F.lit(s).alias("slot"),
+                F.lit(slot_end(s)[0]).alias("end_hour"),
+                slot_timestamp(F.col("date"), s).alias("datetime"),
+                F.col(s).alias("cell"),
+            )
             for s in slots
         ]
     )
@@ -259,6 +264,23 @@ def road_volume_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: i
     )
 
 
+def segment_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and peak vehicles per segment and hour of day over all counted dates.
+
+    A repeated source row (same id) counts once; null or non-numeric cells are skipped.
+    ``hour`` is the slot's end hour (0 for the slot ending at midnight), as in the
+    volume fact.  One aggregation over the unpivoted cells, combined map-side.
+    """
+    wide = counts_wide(spark, data_dir).dropDuplicates(["id"])
+    long = unpivot_slots(wide, [*typed_segment_key(wide)])
+    values = long.select(*SEGMENT_KEY, F.col("end_hour").alias("hour"), cell_long(F.col("cell")).alias("v")).where(
+        F.col("v").isNotNull()
+    )
+    return values.groupBy(*SEGMENT_KEY, "hour").agg(
+        F.count(F.lit(1)).alias("days"), F.avg("v").alias("mean_volume"), F.max("v").alias("peak_volume")
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 
@@ -335,3 +357,14 @@ STREET_NAMES_NORMALIZE_SQL = f"""
 SELECT raw_name, {STREET_KEY_SQL_EXPR} AS street_key FROM (
   SELECT road AS raw_name FROM counts_wide UNION SELECT fromroad FROM counts_wide UNION SELECT toroad FROM counts_wide)
 """
+
+SEGMENT_HOUR_PROFILE_SQL = f"""
+WITH one AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id) AS rn FROM counts_wide) WHERE rn = 1),
+long AS (
+  SELECT TRY_CAST(c.segment_id AS INTEGER) AS segment_id, c.road, c.fromroad, c.toroad, c.direction, se.h AS hour,
+         TRY_CAST(CASE se.slot {" ".join(f"WHEN '{s}' THEN c.{s}" for s in hourly_slot_names())} END AS BIGINT) AS v
+  FROM one c CROSS JOIN {_slot_end_values()})
+SELECT segment_id, road, fromroad, toroad, direction, hour, count(*) AS days, avg(v) AS mean_volume,
+       max(v) AS peak_volume
+FROM long WHERE v IS NOT NULL GROUP BY ALL
+"""
