@@ -200,18 +200,20 @@ def segments_upsert(spark: SparkSession, data_dir: str, before: str = "03/15/202
 def segment_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles per segment and date, a repeated source row (same id) counted once.
 
-    Each row's 24 cells are summed inside the row (no reshaping), then rows are summed
-    per segment and date with a map-side partial aggregation.
+    Each row's cells are summed inside the row first (no reshaping), so the shuffle
+    that drops repeated ids carries the key, date and two numbers instead of every
+    cell; rows are then summed per segment and date with a map-side partial step.
     """
-    wide = counts_wide(spark, data_dir).dropDuplicates(["id"])
+    wide = counts_wide(spark, data_dir)
     slots = slot_columns(wide.columns)
     values = F.array(*[cell_long(F.col(s)) for s in slots])
     per_row = wide.select(
+        "id",
         *typed_segment_key(wide),
         parse_count_date(F.col("date")).alias("date"),
         F.aggregate(values, F.lit(0).cast("long"), lambda acc, v: acc + F.coalesce(v, F.lit(0))).alias("_sum"),
         F.size(F.filter(values, lambda v: v.isNotNull())).alias("_n"),
-    )
+    ).dropDuplicates(["id"])
     return per_row.groupBy(*SEGMENT_KEY, "date").agg(
         F.sum("_sum").cast("long").alias("volume"), F.sum("_n").cast("long").alias("slots")
     )

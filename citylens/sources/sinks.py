@@ -52,6 +52,7 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = join_path(self.root, "_commits")
+        self._latest: dict | None = None
 
     def _records(self) -> list[dict]:
         try:
@@ -63,8 +64,11 @@ class SnapshotStore:
             raise
 
     def latest(self) -> dict | None:
-        records = self._records()
-        return records[-1] if records else None
+        """The newest commit record; read once per store object (one writer is assumed)."""
+        if self._latest is None:
+            records = self._records()
+            self._latest = records[-1] if records else {}
+        return self._latest or None
 
     def has_load(self, load_key: str) -> bool:
         latest = self.latest()
@@ -110,6 +114,7 @@ class SnapshotStore:
             "version STRING, committed_at STRING, body STRING",
         )
         record.coalesce(1).write.mode("append").json(self.log)
+        self._latest = body
         return body
 
     def read(self, name: str) -> DataFrame:

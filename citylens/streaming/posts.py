@@ -1,35 +1,42 @@
 """Streaming jobs over the post feed: deduplication and per-zone hourly counts.
 
-The feed is read as a stream of Parquet files in delivery order.  The deduplicating
-stream recognizes a post delivered twice with keyed state (one entry per post) that
-expires :data:`STATE_HORIZON` after the post's own timestamp; deliveries arrive at most
-three days after posting, and the extra day absorbs clock skew between posting and
-delivery times.  The hourly zone counts keep no such state: they store every in-zone
-delivery and recount distinct posts, so a post counts however late it arrives.
-Progress and state live in each query's checkpoint folder; sinks commit each
-micro-batch once, so a stopped query resumes without loss or duplicates.
+The feed is read as a stream of Parquet files in delivery order.  Both jobs are
+``foreachBatch`` jobs whose state is the tables they write, so everything runs in the
+JVM and survives lost executors:
+
+* Deduplication keeps each post's earliest delivery within a micro-batch, then drops
+  posts already written.  A copy arrives at most :data:`MAX_LATENESS` after posting,
+  so the check reads only the written posts delivered since the batch's earliest
+  delivery minus that bound (plus a day of margin for clock skew): a partition-pruned
+  scan of one column.
+* The hourly zone counts store every in-zone post under its posting day and recount
+  distinct posts and posters of the days a micro-batch touched, so a post counts
+  however late it arrives.
+
+Each micro-batch writes its own folder, overwritten if the batch is replayed, and
+progress lives in the query's checkpoint folder, so a stopped query resumes without
+loss or duplicates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from citylens.plans.pings.posts import POST_COLUMNS, dedupe_points, points_in_zones, split_point, zones
+from citylens.plans.pings.posts import POST_COLUMNS, dedupe_points, dedupe_posts, points_in_zones, zones
 from citylens.sources.schemas import PINGS
-from citylens.workspace import join_path, job_folder, ship_package
+from citylens.workspace import join_path, job_folder
 
-STATE_HORIZON = "4 days"
-_HORIZON_MS = 4 * 24 * 3600 * 1000
+MAX_LATENESS = timedelta(days=3)
+SKEW_MARGIN = timedelta(days=1)
 
 DEDUPED_SCHEMA = (
     "ping_id long, user_id long, time timestamp_ntz, received timestamp_ntz, "
     "lon double, lat double, text string, source string"
 )
+_SINK_SCHEMA = DEDUPED_SCHEMA + ", batch long, received_day date"
 
 
 def read_feed(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
@@ -42,63 +49,51 @@ def read_feed(spark: SparkSession, folder: str, file_glob: str = "*.parquet", fi
     )
 
 
-def _first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a post the first time it is seen (its earliest delivery in that batch)."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    if rows.empty:
-        return
-    first = rows.sort_values("received", kind="stable").head(1)
-    state.update((True,))
-    state.setTimeoutTimestamp(int(first["_expire_ms"].iloc[0]))
-    yield first[POST_COLUMNS]
-
-
-def dedupe_stream(feed: DataFrame) -> DataFrame:
-    """Streaming deduplication: each post once, from its earliest delivery.
-
-    Within a micro-batch the earliest delivery of a post wins; in later micro-batches
-    its copies find the post's state and are skipped.  The watermark runs on the posting
-    time (cast to a zoned timestamp, which event time requires).
-    """
-    ship_package(feed.sparkSession)
-    points = (
-        split_point(feed)
-        .select(*POST_COLUMNS)
-        .withColumn("_event", F.col("time").cast("timestamp"))
-        .withColumn("_expire_ms", F.unix_millis("_event") + F.lit(_HORIZON_MS))
-    )
-    return (
-        points.withWatermark("_event", STATE_HORIZON)
-        .groupBy("ping_id")
-        .applyInPandasWithState(
-            _first_delivery,
-            outputStructType=DEDUPED_SCHEMA,
-            stateStructType="seen boolean",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-    )
+def _read_sink(spark: SparkSession, sink: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(_SINK_SCHEMA).parquet(sink)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+
+
+def _dedupe_writer(spark: SparkSession, sink: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = dedupe_posts(batch).persist()
+        try:
+            earliest = first.agg(F.min("received")).first()[0]
+            if earliest is None:
+                return
+            since = (earliest - MAX_LATENESS - SKEW_MARGIN).date()
+            written = _read_sink(spark, sink)
+            fresh = first
+            if written is not None:
+                seen = written.where((F.col("received_day") >= F.lit(since)) & (F.col("batch") != batch_id)).select("ping_id")
+                fresh = first.join(seen, "ping_id", "left_anti")
+            out = fresh.withColumn("received_day", F.to_date("received"))
+            out.write.mode("overwrite").partitionBy("received_day").parquet(join_path(sink, f"batch={batch_id}"))
+        finally:
+            first.unpersist()
+
+    return write
 
 
 def run_dedupe(spark: SparkSession, source: str, out_root: str, file_glob: str = "*.parquet") -> DataFrame:
-    """Run the deduplicating stream over all files available now; returns the sink."""
+    """Run the deduplicating stream over all files available now; returns the posts."""
     sink = join_path(out_root, "posts")
     query = (
-        dedupe_stream(read_feed(spark, source, file_glob))
-        .writeStream.format("parquet")
-        .option("path", sink)
+        read_feed(spark, source, file_glob)
+        .writeStream.foreachBatch(_dedupe_writer(spark, sink))
         .option("checkpointLocation", join_path(out_root, "_checkpoint"))
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(DEDUPED_SCHEMA).parquet(sink)
+    written = _read_sink(spark, sink)
+    if written is None:
+        return spark.createDataFrame([], DEDUPED_SCHEMA)
+    return written.select(*POST_COLUMNS)
 
 
 def pings_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
