@@ -38,8 +38,10 @@ def assign_dense_ids(
     spark = df.sparkSession
     shared_root(spark)
     sort_cols = _sort_columns(order)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartitionByRange(max(n, 1), *sort_cols).sortWithinPartitions(*sort_cols).checkpoint(eager=True)
+    # Without an explicit count, adaptive execution may merge small adjacent ranges,
+    # which keeps their order, so small inputs are not spread over many tiny files.
+    ranged = df.repartitionByRange(max(partitions, 1), *sort_cols) if partitions else df.repartitionByRange(*sort_cols)
+    laid_out = ranged.sortWithinPartitions(*sort_cols).checkpoint(eager=True)
     part = F.spark_partition_id()
     counts = dict(
         (r["p"], r["n"]) for r in laid_out.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()

@@ -20,7 +20,6 @@ from citylens.functions.slots import (
     parse_count_date,
     slot_columns,
     slot_end,
-    slot_timestamp,
 )
 from citylens.functions.streets import street_key
 from citylens.functions.text import strip_outer
@@ -43,24 +42,31 @@ def typed_segment_key(df: DataFrame) -> list[Column]:
     return [F.col("segment_id").try_cast("int").alias("segment_id"), "road", "fromroad", "toroad", "direction"]
 
 
-def unpivot_slots(wide: DataFrame, keep: list[str], slots: list[str] | None = None) -> DataFrame:
+def unpivot_slots(wide: DataFrame, keep: list, slots: list[str] | None = None) -> DataFrame:
     """One row per input row and slot: ``keep`` columns, slot name, end hour, end time, raw cell.
 
-    Repeated input rows give repeated output rows.
+    Per-row work (the ``keep`` expressions and parsing the date) is done once per wide
+    row, below the ``inline`` that fans each row out into its slots.  Repeated input rows
+    give repeated output rows.
     """
     slots = slots or slot_columns(wide.columns)
+    prepared = wide.select(*keep, parse_count_date(F.col("date")).alias("_day"), *[F.col(s) for s in slots])
+    names = prepared.columns[: len(keep)]
+    day = F.col("_day")
     cells = F.array(
         *[
             F.struct(
                 F.lit(s).alias("slot"),
                 F.lit(slot_end(s)[0]).alias("end_hour"),
-                slot_timestamp(F.col("date"), s).alias("datetime"),
+                F.make_timestamp_ntz(
+                    F.year(day), F.month(day), F.dayofmonth(day), F.lit(slot_end(s)[0]), F.lit(slot_end(s)[1]), F.lit(0)
+                ).alias("datetime"),
                 F.col(s).alias("cell"),
             )
             for s in slots
         ]
     )
-    return wide.select(*keep, F.inline(cells))
+    return prepared.select(*names, F.inline(cells))
 
 
 def slots_ending_at(at: datetime, slots: list[str]) -> list[str]:
@@ -250,7 +256,7 @@ def street_names_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return street_names(counts_wide(spark, data_dir)).select("raw_name", street_key(F.col("raw_name")).alias("street_key"))
 
 
-def road_volume_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+def road_volume_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 95th percentile of hourly counts per road street key.
 
     ``percentile_approx`` keeps a mergeable quantile summary per group, so a busy road

@@ -76,3 +76,19 @@ def test_overlap_join_matches_nested_loop(spark):
         .collect()
     )
     assert_same_rows(got, want)
+
+
+def test_not_in_is_null_aware(spark):
+    from citylens.operators.relational import not_in
+
+    left = spark.createDataFrame([(1,), (None,), (3,)], "k int")
+    right = spark.createDataFrame([(1,)], "k int")
+    assert [r.k for r in not_in(left, "k", right, "k").collect()] == [3]
+    with_null = spark.createDataFrame([(1,), (None,)], "k int")
+    assert not_in(left, "k", with_null, "k").count() == 0
+    empty = spark.createDataFrame([], "k int")
+    assert sorted((r.k is None, r.k or 0) for r in not_in(left, "k", empty, "k").collect()) == [
+        (False, 1),
+        (False, 3),
+        (True, 0),
+    ]
