@@ -1,7 +1,8 @@
 """One integrity report over the roster, catalog and traffic tables as built.
 
 Every rule is a single aggregate over its table (or an anti join for references), so
-the report is a union of small results however large the tables are.
+the report is a union of small results however large the tables are.  Derived tables
+that several rules read are materialized once with a reliable checkpoint.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from citylens.sources.tables import read_table
 
 
 def roster_checks(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    s = students(spark, data_dir)
+    s = students(spark, data_dir).checkpoint(eager=True)
     houses = assign_dense_ids(read_table(spark, data_dir, "houses"), ["house"])
     return [
         check_not_null(s, "students", ["last", "first"]),
@@ -33,6 +34,9 @@ def catalog_checks(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     flat = flat_catalog(spark, data_dir)
     a = build_model_a(flat)
     b = build_model_b(flat)
+    tracks = a.tracks.checkpoint(eager=True)
+    groups = a.artist_groups.checkpoint(eager=True)
+    album_genre = b.album_genre.checkpoint(eager=True)
     return [
         check_unique(a.artists, "artists", ["id"]),
         check_unique(a.artists, "artists", ["name", "type"]),
@@ -42,18 +46,18 @@ def catalog_checks(spark: SparkSession, data_dir: str) -> list[DataFrame]:
         check_not_null(a.albums, "albums", ["id", "title", "genre"]),
         check_foreign_key(a.albums, "albums", ["released_by"], a.artists, ["id"]),
         check_foreign_key(a.albums, "albums", ["published_by"], a.labels, ["id"]),
-        check_foreign_key(a.tracks, "tracks", ["is_on"], a.albums, ["id"]),
-        check_not_null(a.tracks, "tracks", ["name", "number"]),
-        check_foreign_key(a.artist_groups, "artist_groups", ["artist_id"], a.artists, ["id"]),
-        check_foreign_key(a.artist_groups, "artist_groups", ["group_id"], a.artists, ["id"]),
-        check_model_b(b.artist, b.album, b.genre, b.album_genre),
+        check_foreign_key(tracks, "tracks", ["is_on"], a.albums, ["id"]),
+        check_not_null(tracks, "tracks", ["name", "number"]),
+        check_foreign_key(groups, "artist_groups", ["artist_id"], a.artists, ["id"]),
+        check_foreign_key(groups, "artist_groups", ["group_id"], a.artists, ["id"]),
+        check_model_b(b.artist, b.album, b.genre, album_genre),
     ]
 
 
 def traffic_checks(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     wide = counts_wide(spark, data_dir)
     segments = build_segments(wide)
-    facts = volume_facts(wide, segments)
+    facts = volume_facts(wide, segments).checkpoint(eager=True)
     return [
         check_unique(segments, "segments", ["segment_key"]),
         check_unique(segments, "segments", SEGMENT_KEY),
