@@ -55,3 +55,9 @@ def cell_double(col: Column | str) -> Column:
     """A count cell as a number; null or non-numeric text gives null."""
     c = F.col(col) if isinstance(col, str) else col
     return c.try_cast("double")
+
+
+def hour_start(ts: Column | str) -> Column:
+    """A timestamp without zone truncated to its hour, without passing through a time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

@@ -84,7 +84,9 @@ def cells_at(wide: DataFrame, at: datetime, keep: list[str]) -> DataFrame:
     if not wanted:
         return unpivot_slots(wide.limit(0), keep, slot_columns(wide.columns)[:1])
     on_day = parse_count_date(F.col("date")) == F.lit(at.date())
-    return unpivot_slots(wide.where(on_day), keep, wanted).where(F.col("datetime") == F.lit(at))
+    # A zone-free literal: a Python datetime would be read in the process's time zone.
+    at_ntz = F.to_timestamp_ntz(F.lit(at.strftime("%Y-%m-%d %H:%M:%S")))
+    return unpivot_slots(wide.where(on_day), keep, wanted).where(F.col("datetime") == at_ntz)
 
 
 def volume_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citylens.functions.slots import hour_start
 from citylens.plans.pings.posts import POST_COLUMNS, dedupe_points, dedupe_posts, points_in_zones, zones
 from citylens.sources.schemas import PINGS
 from citylens.workspace import join_path, job_folder
@@ -122,7 +123,7 @@ def _hourly_updater(spark: SparkSession, zones_df: DataFrame, out_root: str):
     def update(batch: DataFrame, batch_id: int) -> None:
         inside = points_in_zones(dedupe_points(batch), zones_df).select(
             "zone_id",
-            F.date_trunc("hour", F.col("time")).cast("timestamp_ntz").alias("hour"),
+            hour_start("time").alias("hour"),
             "user_id",
             "ping_id",
             F.to_date("time").alias("day"),

@@ -2,7 +2,9 @@ import os
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from citylens.functions.slots import hour_start
 from citylens.plans.pings import posts as pp
 from citylens.plans.traffic import counts as tc
 from citylens.streaming import counts as sc
@@ -12,7 +14,7 @@ from conftest import assert_same_rows
 
 def _split_into_files(df, folder, order, parts):
     """Lay a table out as numbered files in delivery order (input for a stream test)."""
-    ranked = df.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql.window", fromlist=["Window"]).Window.orderBy(*order)))
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(*order)))
     paths = []
     for i in range(1, parts + 1):
         path = os.path.join(folder, f"staging-{i:03d}")
@@ -60,7 +62,7 @@ def test_zone_hourly_stream_counts_late_posts(spark, sf_dir):
     _arrive(spark, staged, landing, [1, 2])
     got = sp.run_zone_hourly(spark, landing, zones, out)
     inside = pp.posts_in_zones(spark, sf_dir)
-    want = inside.groupBy("zone_id", F.date_trunc("hour", "time").cast("timestamp_ntz").alias("hour")).agg(
+    want = inside.groupBy("zone_id", hour_start("time").alias("hour")).agg(
         F.count_distinct("ping_id").alias("pings"), F.count_distinct("user_id").alias("users")
     )
     assert_same_rows(got, want.collect())
@@ -88,3 +90,14 @@ def test_constraint_report_is_clean_on_built_tables(spark, sf_dir):
 
     rows = constraint_report(spark, sf_dir).collect()
     assert rows and all(r.violations == 0 for r in rows)
+
+
+def test_hour_start_ignores_session_time_zone(spark):
+    df = spark.createDataFrame([("2026-03-08 02:30:00",)], "t string").select(F.to_timestamp_ntz("t").alias("t"))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = df.select(hour_start("t").cast("string").alias("h")).first().h
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == "2026-03-08 02:00:00"
