@@ -72,6 +72,7 @@ def test_ids_do_not_depend_on_partitioning(spark, sf_dir):
 
 
 def test_shared_titles_share_tracks(spark):
+    # Made-up catalog rows for the test.
     flat = spark.createDataFrame(
         [
             ("X", "Person", None, None, None, "Same", Decimal(2000), "rock", "L", "C", "t1", "1"),
@@ -93,6 +94,7 @@ def test_track_numbers_sort_as_text(spark, sf_dir):
 
 
 def test_validation_rejects_whole_change(spark):
+    # Made-up catalog rows and edits for the test, some deliberately invalid.
     flat = spark.createDataFrame(
         [("A", "Person", None, None, None, "T", Decimal(2000), "rock", "L", "C", "t", "1")],
         "artist_name string, artist_type string, member_name string, member_begin_year decimal(4,0), "

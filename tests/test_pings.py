@@ -54,6 +54,7 @@ def test_trajectory_rules_on_hand_made_users(spark):
     ring = F.array(
         *[F.struct(F.lit(float(x)).alias("lon"), F.lit(float(y)).alias("lat")) for x, y in [(0, 0), (10, 0), (10, 10), (0, 10)]]
     )
+    # Made-up posts for the test: users 1-5 follow the in, out and stationary cases.
     rows = [
         (1, 1, "2026-03-01 00:00:01", 1.0, 1.0),
         (2, 1, "2026-03-01 00:00:02", 2.0, 2.0),

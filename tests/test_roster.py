@@ -39,6 +39,7 @@ def test_incomplete_plus_complete_is_all(spark, sf_dir):
 
 
 def test_review_rejects_conflicts_bad_houses_and_years(spark):
+    # Made-up roster rows for the test.
     raw = spark.createDataFrame(
         [
             ("A", "a", "Emberfal", "1990", "1997"),

@@ -24,6 +24,7 @@ def test_wide_csv_round_trip_keeps_padding(spark, sf_dir):
 
 def test_pair_csv_reads_padded_names(spark):
     folder = tempfile.mkdtemp(prefix="pairs-")
+    # Made-up street pairs for the test.
     with open(os.path.join(folder, "pairs.csv"), "w") as fh:
         fh.write("W 1 ST,  Garquocavven 5th Ave\nWest 2nd Street ,3 AVE\n")
     rows = sorted(tuple(r) for r in read_pair_csv(spark, folder).collect())
