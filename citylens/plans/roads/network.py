@@ -31,8 +31,8 @@ LONG_ROUTE_MIN_NODES = 11
 
 @dataclass
 class RoadGraph:
-    streets: DataFrame  # id, street_key
-    nodes: DataFrame  # id, a, b, street_a, street_b, lat, lon
+    streets: DataFrame | None  # id, street_key (built only when the tables are written)
+    nodes: DataFrame  # id, a, b, lat, lon, and street_a, street_b with streets
     edges: DataFrame  # src, dst
 
 
@@ -41,11 +41,13 @@ def located(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocoded(spark, data_dir).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
 
-def build_graph(located_df: DataFrame) -> RoadGraph:
-    """Streets, nodes and edges from located intersections in (road, crossroad) order.
+def build_graph(located_df: DataFrame, with_streets: bool = False) -> RoadGraph:
+    """Nodes and edges (and streets when asked) from located intersections in (road, crossroad) order.
 
     The sorted list gets dense positions once; consecutive rows are then an equi-join
     of position p with p + 1, so no window runs over the whole list in one task.
+    Route queries need no street ids, so the street table is numbered only when
+    ``with_streets`` is set.
     """
     keyed = located_df.select(
         "road", "crossroad", "lat", "lon", street_key(F.col("road")).alias("k_road"),
@@ -54,18 +56,15 @@ def build_graph(located_df: DataFrame) -> RoadGraph:
     a, b = unordered_pair(F.col("k_road"), F.col("k_cross"))
     ordered = assign_dense_ids(keyed.withColumn("a", a).withColumn("b", b), ["road", "crossroad"], id_col="pos")
     firsts = first_per_key(ordered, ["a", "b"], ["pos"], ["lat", "lon"])
-    streets = assign_dense_ids(
-        firsts.select(F.explode(F.array("a", "b")).alias("street_key")).distinct(), ["street_key"]
-    ).select("id", "street_key")
-    sa = streets.select(F.col("id").alias("street_a"), F.col("street_key").alias("a"))
-    sb = streets.select(F.col("id").alias("street_b"), F.col("street_key").alias("b"))
-    nodes = (
-        assign_dense_ids(firsts.select("a", "b", "lat", "lon"), ["a", "b"])
-        .join(sa, "a")
-        .join(sb, "b")
-        .select("id", "a", "b", "street_a", "street_b", "lat", "lon")
-        .checkpoint(eager=True)
-    )
+    nodes = assign_dense_ids(firsts.select("a", "b", "lat", "lon"), ["a", "b"]).select("id", "a", "b", "lat", "lon")
+    streets = None
+    if with_streets:
+        streets = assign_dense_ids(
+            firsts.select(F.explode(F.array("a", "b")).alias("street_key")).distinct(), ["street_key"]
+        ).select("id", "street_key")
+        sa = streets.select(F.col("id").alias("street_a"), F.col("street_key").alias("a"))
+        sb = streets.select(F.col("id").alias("street_b"), F.col("street_key").alias("b"))
+        nodes = nodes.join(sa, "a").join(sb, "b").select("id", "a", "b", "street_a", "street_b", "lat", "lon")
     here = ordered.select("pos", F.col("k_road").alias("k1"), F.col("a").alias("a1"), F.col("b").alias("b1"))
     after = ordered.select((F.col("pos") - 1).alias("pos"), F.col("k_road").alias("k2"), F.col("a").alias("a2"), F.col("b").alias("b2"))
     links = here.join(after, "pos").where(F.col("k1") == F.col("k2"))
@@ -81,8 +80,8 @@ def build_graph(located_df: DataFrame) -> RoadGraph:
     return RoadGraph(streets, nodes, edges)
 
 
-def road_graph(spark: SparkSession, data_dir: str) -> RoadGraph:
-    return build_graph(located(spark, data_dir))
+def road_graph(spark: SparkSession, data_dir: str, with_streets: bool = False) -> RoadGraph:
+    return build_graph(located(spark, data_dir), with_streets)
 
 
 def named_edges(graph: RoadGraph) -> DataFrame:
@@ -94,7 +93,7 @@ def named_edges(graph: RoadGraph) -> DataFrame:
 
 def road_graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the streets, nodes and edges tables; returns the named edges."""
-    g = road_graph(spark, data_dir)
+    g = road_graph(spark, data_dir, with_streets=True)
     store = SnapshotStore(spark, new_run_folder(spark, "road_graph_build"))
     version = store.new_version()
     store.commit(
