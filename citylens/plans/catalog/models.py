@@ -540,3 +540,18 @@ WITH artist AS ({ARTIST_B_SQL})
 SELECT n.name, (SELECT min(a.id) FROM artist a WHERE a.name = n.name) AS artist_id
 FROM (SELECT DISTINCT artist_name AS name FROM album_changes WHERE artist_name IS NOT NULL) n
 """
+
+CATALOG_NORMALIZE_A_SQL = f"""
+SELECT 'artists' AS table_name, (SELECT count(*) FROM ({ARTISTS_A_SQL})) AS rows
+UNION ALL SELECT 'labels', (SELECT count(*) FROM ({LABELS_A_SQL}))
+UNION ALL SELECT 'albums', (SELECT count(*) FROM ({ALBUMS_A_SQL}))
+UNION ALL SELECT 'tracks', (SELECT count(*) FROM ({TRACKS_A_SQL}))
+UNION ALL SELECT 'artist_groups', (SELECT count(*) FROM ({ARTIST_GROUPS_A_SQL}))
+"""
+
+CATALOG_NORMALIZE_B_SQL = f"""
+SELECT 'artist' AS table_name, (SELECT count(*) FROM ({ARTIST_B_SQL})) AS rows
+UNION ALL SELECT 'album', (SELECT count(*) FROM ({ALBUMS_B_SQL}))
+UNION ALL SELECT 'genre', (SELECT count(DISTINCT genre) FROM catalog_flat)
+UNION ALL SELECT 'album_genre', (SELECT count(*) FROM ({ALBUM_GENRE_B_SQL}))
+"""

@@ -378,3 +378,20 @@ SELECT segment_id, road, fromroad, toroad, direction, hour, count(*) AS days, av
        max(v) AS peak_volume
 FROM long WHERE v IS NOT NULL GROUP BY ALL
 """
+
+_SEGMENT_ORDER = "segment_id NULLS LAST, road, fromroad, toroad, direction"
+
+SEGMENTS_UPSERT_SQL = f"""
+WITH k AS (SELECT DISTINCT TRY_CAST(segment_id AS INTEGER) AS segment_id, road, fromroad, toroad, direction
+           FROM counts_wide),
+old AS (SELECT DISTINCT TRY_CAST(segment_id AS INTEGER) AS segment_id, road, fromroad, toroad, direction
+        FROM counts_wide WHERE try_strptime(date, '%m/%d/%Y') < TIMESTAMP '2026-03-15 00:00:00'),
+fresh AS (SELECT * FROM k EXCEPT SELECT * FROM old)
+SELECT CAST(row_number() OVER (ORDER BY {_SEGMENT_ORDER}) AS BIGINT) AS segment_key,
+       segment_id, road, fromroad, toroad, direction, false AS is_new
+FROM old
+UNION ALL
+SELECT CAST((SELECT count(*) FROM old) + row_number() OVER (ORDER BY {_SEGMENT_ORDER}) AS BIGINT),
+       segment_id, road, fromroad, toroad, direction, true
+FROM fresh
+"""

@@ -30,6 +30,8 @@ CASES = [
     ("album_changes_validate", ch.album_changes_validate, ch.ALBUM_CHANGES_VALIDATE_SQL, False),
     ("album_changes_apply", ch.album_changes_apply, ch.ALBUM_CHANGES_APPLY_SQL, False),
     ("album_genre_after_changes", ch.album_genre_after_changes, ch.ALBUM_GENRE_AFTER_CHANGES_SQL, False),
+    ("catalog_normalize_a", cat.catalog_normalize_a, cat.CATALOG_NORMALIZE_A_SQL, False),
+    ("catalog_normalize_b", cat.catalog_normalize_b, cat.CATALOG_NORMALIZE_B_SQL, False),
 ]
 
 

@@ -14,6 +14,7 @@ CASES = [
     ("volume_unpivot", tc.volume_unpivot, tc.VOLUME_UNPIVOT_SQL),
     ("segment_daily_volume", tc.segment_daily_volume, tc.SEGMENT_DAILY_VOLUME_SQL),
     ("edge_congestion", tc.edge_congestion, tc.EDGE_CONGESTION_SQL),
+    ("segments_upsert", tc.segments_upsert, tc.SEGMENTS_UPSERT_SQL),
     ("segment_hour_profile", tc.segment_hour_profile, tc.SEGMENT_HOUR_PROFILE_SQL),
     ("street_names_normalize", tc.street_names_normalize, tc.STREET_NAMES_NORMALIZE_SQL),
     ("traffic_snapshot", tm.traffic_snapshot, tm.TRAFFIC_SNAPSHOT_SQL),
