@@ -361,3 +361,8 @@ users AS (SELECT user_id FROM runs GROUP BY user_id HAVING count(*) >= 2 AND cou
 numbered AS (SELECT user_id, row_number() OVER (ORDER BY user_id) AS seq FROM users)
 SELECT CAST(n.seq AS BIGINT) AS seq, r.time, r.lon, r.lat FROM runs r JOIN numbered n ON n.user_id = r.user_id
 """
+
+ZONE_HOURLY_SQL = f"""
+SELECT zone_id, date_trunc('hour', time) AS hour, count(DISTINCT ping_id) AS pings, count(DISTINCT user_id) AS users
+FROM ({INSIDE_SQL}) GROUP BY 1, 2
+"""

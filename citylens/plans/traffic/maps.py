@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylens.functions.text import double_text, strip_outer, trim_spaces
+from citylens.functions.text import double_text, trim_spaces
 from citylens.operators.relational import first_per_key
 from citylens.plans.traffic.counts import (
     LONG_COUNTS_WITH_NULLS_SQL,
@@ -215,3 +215,10 @@ SELECT CAST(floor(lat / 0.01) AS BIGINT) AS cell_lat, CAST(floor(lon / 0.01) AS
        count(*) AS points, sum(weight) AS weight
 FROM ({HEAT_POINTS_SQL}) GROUP BY 1, 2
 """
+
+EXPORT_KEYED_COORDINATES_SQL = f"""
+SELECT chr(39) || road || ',' || crossroad || chr(39) || ': ' ||
+       CASE WHEN lat IS NULL OR lon IS NULL THEN '[]'
+            ELSE '[' || CAST(lat AS VARCHAR) || ', ' || CAST(lon AS VARCHAR) || ']' END AS line
+FROM ({GEOCODE_INTERSECTIONS_SQL})
+"""

@@ -101,3 +101,9 @@ def test_hour_start_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == "2026-03-08 02:00:00"
+
+
+def test_registered_zone_hourly_stream_matches_reference_sql(spark, small_dir):
+    from citylens.streaming.posts import zone_hourly_stream
+
+    assert_same_rows(zone_hourly_stream(spark, small_dir), pp.ZONE_HOURLY_SQL, small_dir)

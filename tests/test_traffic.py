@@ -22,6 +22,7 @@ CASES = [
     ("export_snapshot_csv", tm.export_snapshot_csv, tm.EXPORT_SNAPSHOT_CSV_SQL),
     ("intersections_extract", tm.intersections_extract, tm.INTERSECTIONS_EXTRACT_SQL),
     ("geocode_intersections", tm.geocode_intersections, tm.GEOCODE_INTERSECTIONS_SQL),
+    ("export_keyed_coordinates", tm.export_keyed_coordinates, tm.EXPORT_KEYED_COORDINATES_SQL),
     ("heat_points", tm.heat_points, tm.HEAT_POINTS_SQL),
     ("heat_density", tm.heat_density, tm.HEAT_DENSITY_SQL),
 ]
