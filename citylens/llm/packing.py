@@ -13,6 +13,8 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from struct import pack
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +51,10 @@ def text_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
     import tiktoken
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
+    @lru_cache
+    def tokenizer() -> Tokenizer:
+        return Tokenizer.from_file(tokenizer_file)
+
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = json.load(f)
     vocabulary = spec["model"].get("vocab", {})
@@ -61,7 +66,7 @@ def text_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
     split = spec.get("pre_tokenizer") or {}
 
     def whole(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return np.array(tokenizer().encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     if not in_rank_order or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or spec["normalizer"]:
         return whole
@@ -70,7 +75,8 @@ def text_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
     ordinary = tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def fresh(text: str) -> bytes:
-        return np.array(ordinary.encode_ordinary(text), dtype="<u4").tobytes()
+        ids = ordinary.encode_ordinary(text)
+        return pack(f"<{len(ids)}I", *ids)
 
     class Words(dict):
         def __missing__(self, word: str) -> bytes:
