@@ -14,6 +14,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``component`` is the smallest id of the node's component.  In each round every node
     merges into the neighbour (or itself) that comes first in a pseudo-random order, so
     the number of nodes falls by a constant factor whatever the shape of the graph.  All
+    Every other round goes by id instead, which
+    settles stars around their smallest node at once.  All
     work is grouping and equi-joins: groups are pre-aggregated, and the joins keep one
     row per node on one side, so a node with very many edges can be split between tasks.
     """
@@ -21,8 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select("a", "b").where("a <> b").distinct().checkpoint()
     steps: list[DataFrame] = []
     while not edges.isEmpty():
-        turn = F.lit(len(steps))
-        first = F.min(F.struct(F.xxhash64("near", turn), "near"))["near"]
+        rank = F.xxhash64("near", F.lit(len(steps))) if len(steps) % 2 else F.lit(0)
+        first = F.min(F.struct(rank, "near"))["near"]
         pairs = [("a", "b"), ("b", "a"), ("a", "a"), ("b", "b")]
         ends = edges.select(F.inline(F.array(*[F.struct(F.col(i).alias("id"), F.col(n).alias("near")) for i, n in pairs])))
         step = ends.groupBy("id").agg(first.alias("into")).checkpoint()
