@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +14,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``component`` is the smallest id of the node's component.  In each round every node
     merges into the neighbour (or itself) that comes first in a pseudo-random order, so
-    the number of nodes falls by a constant factor whatever the shape of the graph.  All
-    Every other round goes by id instead, which
-    settles stars around their smallest node at once.  All
-    work is grouping and equi-joins: groups are pre-aggregated, and the joins keep one
+    the number of nodes falls by a constant factor whatever the shape of the graph.  Every
+    other round goes by id instead, which settles stars around their smallest node at once.
+    All work is grouping and equi-joins: groups are pre-aggregated, and the joins keep one
     row per node on one side, so a node with very many edges can be split between tasks.
     """
     shared_root(edges.sparkSession)
@@ -45,3 +45,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         found = steps.pop().join(later, "into", "left").select("id", F.coalesce("root", "into").alias("into"))
     smallest = found.groupBy("into").agg(F.min("id").alias("component"))
     return found.join(smallest, "into").select("id", "component")
+
+
+def roots(parent: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The representatives of ``nodes`` in a forest of parent positions."""
+    found = parent[nodes]
+    while (found != parent[found]).any():
+        found = parent[found]
+    parent[nodes] = found
+    return found
+
+
+def merge(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the trees of each pair; the smallest position of a tree stays its root."""
+    while len(a):
+        u, v = roots(parent, a), roots(parent, b)
+        apart = u != v
+        a, b, u, v = a[apart], b[apart], u[apart], v[apart]
+        np.minimum.at(parent, np.maximum(u, v), np.minimum(u, v))

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylens.llm.components import connected_components
+from citylens.llm.components import connected_components, merge, roots
 from citylens.llm.vector_search import is_finite
 from citylens.workspace import shared_root
 
@@ -92,12 +92,6 @@ def _place(batches: Iterator, min_cosine: float, blocks: int, grid: int) -> Iter
                             )
 
 
-def _roots(parent, i):
-    while (parent[i] != parent[parent[i]]).any():
-        parent[i] = parent[parent[i]]
-    return parent[i]
-
-
 def _links(table, min_cosine: float, blocks: int):
     """Per vector of one cell: how many rows it links to, and one member of its component."""
     import numpy as np
@@ -134,15 +128,9 @@ def _links(table, min_cosine: float, blocks: int):
             p, q = p[linked], q[linked]
             np.add.at(links, p, copies[q])
             np.add.at(links, q, copies[p])
-            while len(p):
-                u, v = _roots(parent, p), _roots(parent, q)
-                open_ = u != v
-                p, q, u, v = p[open_], q[open_], u[open_], v[open_]
-                np.minimum.at(parent, np.maximum(u, v), np.minimum(u, v))
+            merge(parent, p, q)
     at = np.flatnonzero(links)
-    for _ in range(64):
-        parent = parent[parent]
-    return pa.table({"id": ids[at], "links": links[at], "root": ids[parent[at]]})
+    return pa.table({"id": ids[at], "links": links[at], "root": ids[roots(parent, at)]})
 
 
 def link_vectors(
