@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,7 @@ FEATURE_BITS = 18
 #: Features seen in fewer training documents are left out.
 MIN_DOCUMENTS = 3
 PASSES = 150
+FEATURES_AT_ONCE = 1_000_000
 PENALTY = 0.05
 #: Words whose features a task remembers.
 CACHED_WORDS = 300_000
@@ -118,30 +119,43 @@ def word_features(word: str, costs: np.ndarray) -> list[int]:
     return [zlib.crc32(p.encode()) >> (32 - FEATURE_BITS) for p in parts]
 
 
-def fit_weights(documents: Iterable[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, float]:
-    """Sparse logistic regression on the presence of features: weights and intercept."""
+def fit_weights(features: np.ndarray, sizes: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
+    """Sparse logistic regression on the presence of features: weights and intercept.
+
+    ``features`` holds the distinct features of one document after another, ``sizes`` their
+    numbers.  Documents are gone through a part at a time, which keeps memory small.
+    """
     weights = np.zeros(1 << FEATURE_BITS)
     share = np.clip(toxic.sum() / (len(toxic) + 1), 1e-6, 1 - 1e-6)
     intercept = float(np.log(share / (1 - share)))
-    documents = list(documents)
-    features = np.concatenate([*documents, np.zeros(0, np.int32)]).astype(np.int32)
-    row = np.repeat(np.arange(len(documents), dtype=np.int32), [len(d) for d in documents])
-    frequent = np.bincount(features, minlength=len(weights)) >= MIN_DOCUMENTS
-    row, features = row[frequent[features]], features[frequent[features]]
-    used, features = np.unique(features, return_inverse=True)
-    if not len(used) or toxic.min() == toxic.max():
+    if not len(toxic) or toxic.min() == toxic.max():
         return weights, intercept
-    w, squares, penalty = np.zeros(len(used)), np.full(len(used), 1e-8), PENALTY / np.sqrt(len(toxic))
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1] + FEATURES_AT_ONCE, FEATURES_AT_ONCE)).clip(max=len(sizes)))
+    times = np.zeros(len(weights), np.int64)
+    for lo, hi in zip(cuts, cuts[1:]):
+        times += np.bincount(features[ends[lo] : ends[hi]], minlength=len(weights))
+    used = np.flatnonzero(times >= MIN_DOCUMENTS)
+    place = np.full(len(weights), len(used), np.int32)  # one last place for all rare features
+    place[used] = np.arange(len(used))
+    w, squares, penalty = np.zeros(len(used) + 1), np.full(len(used) + 1, 1e-8), PENALTY / np.sqrt(len(toxic))
+    parts = []
+    for lo, hi in zip(cuts, cuts[1:]):
+        found, row = place[features[ends[lo] : ends[hi]]], np.repeat(np.arange(hi - lo, dtype=np.int32), sizes[lo:hi])
+        parts.append((toxic[lo:hi], found[found < len(used)], row[found < len(used)]))
     for _ in range(PASSES):
-        score = np.bincount(row, w[features], len(toxic)) + intercept
-        error = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - toxic
-        slope = np.bincount(features, error[row], len(used)) / len(toxic)
+        slope, off = np.zeros(len(w)), 0.0
+        for wanted, found, row in parts:
+            score = np.bincount(row, w[found], len(wanted)) + intercept
+            error = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - wanted
+            slope += np.bincount(found, error[row], len(w)) / len(toxic)
+            off += error.sum() / len(toxic)
         squares += slope**2
         step = 0.1 / np.sqrt(squares)
         w -= step * slope
         w = np.sign(w) * np.maximum(np.abs(w) - step * penalty, 0)
-        intercept -= 0.5 * error.mean()
-    weights[used] = w
+        intercept -= 0.5 * off
+    weights[used] = w[:-1]
     return weights, float(intercept)
 
 
@@ -179,7 +193,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
     sample = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic")
     fitted = sample.mapInArrow(features, "features array<int>, toxic int").toArrow()
     toxic = fitted["toxic"].to_numpy().astype(float)
-    weights, intercept = fit_weights((d.values.to_numpy() for d in fitted["features"]), toxic)
+    found = [c.flatten().to_numpy() for c in fitted["features"].chunks]
+    sizes = [c.value_lengths().to_numpy() for c in fitted["features"].chunks]
+    none = [np.zeros(0, np.int32)]
+    weights, intercept = fit_weights(np.concatenate(found + none), np.concatenate(sizes + none), toxic)
+    del fitted, found
     telling = {int(f): float(weights[f]) for f in np.flatnonzero(weights)}
 
     def score(batches: Iterator) -> Iterator:
