@@ -52,9 +52,12 @@ def cell_long(col: Column | str) -> Column:
 
 
 def cell_double(col: Column | str) -> Column:
-    """A count cell as a number; null or non-numeric text gives null."""
+    """A count cell as a number; null or non-numeric text gives null.
+
+    A cast alone would also take ``12d``, ``NaN`` and ``Infinity``.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast("double")
+    return F.when(c.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), c.try_cast("double"))
 
 
 def hour_start(ts: Column | str) -> Column:

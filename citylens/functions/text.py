@@ -33,9 +33,14 @@ def trim_spaces(col: Column | str) -> Column:
 
 
 def double_text(col: Column | str) -> Column:
-    """Shortest round-trip decimal text of a double, e.g. ``42.0`` or ``40.519959``."""
+    """Shortest round-trip decimal text of a double, e.g. ``42.0`` or ``0.0002``.
+
+    Only numbers beyond 18 decimals or 20 digits keep an exponent.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return c.cast("string")
+    text = c.cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E") & (plain.try_cast("double") == c), plain).otherwise(text)
 
 
 def album_line(album_id: Column, title: Column, year: Column, artist: Column) -> Column:

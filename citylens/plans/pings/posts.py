@@ -25,9 +25,6 @@ from citylens.workspace import join_path, new_run_folder
 POST_COLUMNS = ["ping_id", "user_id", "time", "received", "lon", "lat", "text", "source"]
 MIN_GRID_CELL = 0.01
 GRID_CELL_BUDGET = 100_000
-# Cell indexes are computed only for coordinates in this range; anything farther out
-# cannot lie in a zone of planar longitude/latitude.
-COORD_LIMIT = 1.0e6
 
 
 def raw_pings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +117,7 @@ def grid_cell_size(zones_df: DataFrame, budget: int = GRID_CELL_BUDGET, minimum:
 
 
 def _cell_index(c: Column, size: float) -> Column:
-    ok = c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(COORD_LIMIT))
+    ok = c.isNotNull() & ~F.isnan(c)
     return F.when(ok, F.floor(c / F.lit(size))).cast("long")
 
 

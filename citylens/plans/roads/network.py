@@ -26,7 +26,6 @@ from citylens.sources.sinks import SnapshotStore
 from citylens.sources.tables import read_table
 from citylens.workspace import new_run_folder
 
-LONG_ROUTE_MIN_NODES = 11
 
 
 @dataclass
@@ -190,16 +189,6 @@ def route_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def long_routes(spark: SparkSession, data_dir: str, min_nodes: int = LONG_ROUTE_MIN_NODES) -> DataFrame:
-    """Every (src, dst) whose greedy route from src visits at least ``min_nodes`` nodes."""
-    g = road_graph(spark, data_dir)
-    walks = greedy_walks(g.nodes, g.edges, g.nodes.select(F.col("id").alias("src")))
-    steps = walks.select("src", "costs", F.posexplode("path").alias("i", "dst"))
-    return steps.where(F.col("i") + 1 >= min_nodes).select(
-        "src", "dst", (F.col("i") + 1).cast("int").alias("nodes"), F.element_at("costs", F.col("i") + 1).alias("cost")
-    )
-
-
 def road_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's connected component (smallest member id) and its size."""
     g = road_graph(spark, data_dir)

@@ -176,14 +176,16 @@ def loaded_volume(store: SnapshotStore) -> DataFrame:
 def traffic_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the counts into segments and volume; returns the loaded facts with their keys.
 
-    The store lives in a folder tied to the input, so running the load again finds the
-    committed load and returns the same tables.
+    The store lives in a folder tied to the input files' names, sizes and times, so running
+    the load again finds the committed load, and changed input is loaded anew.
     """
     import hashlib
 
     source = table_path(data_dir, "counts_wide")
-    root = join_path(job_folder(spark, "traffic_load"), hashlib.sha1(source.encode()).hexdigest()[:16])
-    store = load_counts(spark, counts_wide(spark, data_dir), root, load_key=source)
+    file = F.concat_ws("|", "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = spark.read.parquet(source).agg(F.array_sort(F.collect_set(file)).cast("string")).first()[0]
+    key = hashlib.sha1(files.encode()).hexdigest()[:16]
+    store = load_counts(spark, counts_wide(spark, data_dir), join_path(job_folder(spark, "traffic_load"), key), load_key=key)
     return loaded_volume(store)
 
 

@@ -46,21 +46,6 @@ def traffic_snapshot(spark: SparkSession, data_dir: str, at: datetime | str = SN
     return t.select(trim_spaces("road").alias("road"), trim_spaces("fromroad").alias("fromroad"), "volume")
 
 
-def traffic_cross_snapshot(spark: SparkSession, data_dir: str, at: datetime | str = SNAPSHOT_AT) -> DataFrame:
-    """Every distinct (road, fromroad) of the segments against every distinct volume at ``at``.
-
-    The product is the defined result: its size is the number of road pairs times the
-    number of distinct volume values of one hour, a small domain of counts, which is
-    the side Spark broadcasts.
-    """
-    wide = counts_wide(spark, data_dir)
-    pairs = wide.select("road", "fromroad").distinct()
-    volumes = cells_at(wide, _at(at), []).select(cell_double(F.col("cell")).alias("volume")).distinct()
-    return pairs.crossJoin(F.broadcast(volumes)).select(
-        trim_spaces("road").alias("road"), trim_spaces("fromroad").alias("fromroad"), "volume"
-    )
-
-
 def snapshot_lines(snapshot: DataFrame) -> DataFrame:
     """``road,fromroad,volume`` lines: names unquoted, volume empty when null."""
     return snapshot.select(
@@ -176,12 +161,6 @@ WHERE datetime = TIMESTAMP '2026-03-10 08:00:00'
 
 TRAFFIC_SNAPSHOT_SQL = f"SELECT trim(road) AS road, trim(fromroad) AS fromroad, volume FROM ({_FACTS_AT_SQL})"
 
-TRAFFIC_CROSS_SNAPSHOT_SQL = f"""
-SELECT trim(p.road) AS road, trim(p.fromroad) AS fromroad, v.volume
-FROM (SELECT DISTINCT road, fromroad FROM counts_wide) p
-CROSS JOIN (SELECT DISTINCT volume FROM ({_FACTS_AT_SQL})) v
-"""
-
 EXPORT_SNAPSHOT_CSV_SQL = f"""
 SELECT concat_ws(',', road, fromroad, coalesce(CAST(volume AS VARCHAR), '')) AS line FROM ({TRAFFIC_SNAPSHOT_SQL})
 """

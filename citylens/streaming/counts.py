@@ -19,12 +19,11 @@ from citylens.streaming.posts import _folder_key
 from citylens.workspace import join_path, job_folder
 
 
-def read_counts_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+def read_counts_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
     """Count files arriving in ``folder`` as a stream, every cell as text."""
     return (
         spark.readStream.schema(COUNTS_WIDE)
         .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )
 

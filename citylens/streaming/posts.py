@@ -40,12 +40,11 @@ DEDUPED_SCHEMA = (
 _SINK_SCHEMA = DEDUPED_SCHEMA + ", batch long, received_day date"
 
 
-def read_feed(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
     """The post feed as a stream: files in ``folder`` matching ``file_glob``."""
     return (
         spark.readStream.schema(PINGS)
         .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )
 

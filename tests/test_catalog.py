@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from citylens.plans.catalog import changes as ch
 from citylens.plans.catalog import models as cat
-from conftest import assert_same_rows
+from row_comparison import assert_same_rows
 
 CASES = [
     ("catalog_a_artists", cat.catalog_a_artists, cat.ARTISTS_A_SQL, False),

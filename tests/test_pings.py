@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from citylens.functions.geometry import strictly_inside
 from citylens.plans.pings import posts as pp
-from conftest import assert_same_rows, duck_rows
+from row_comparison import assert_same_rows, duck_rows
 
 CASES = [
     ("pings_dedupe", pp.pings_dedupe, pp.POSTS_SQL),

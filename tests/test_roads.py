@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citylens.operators.graph import connected_components, fewest_hop_paths, greedy_walks
 from citylens.plans.roads import network as rn
-from conftest import assert_same_rows
+from row_comparison import assert_same_rows
 
 CASES = [
     ("road_graph_build", rn.road_graph_build, rn.ROAD_GRAPH_BUILD_SQL),
@@ -98,18 +98,6 @@ def test_greedy_routes_match_brute_force(spark, sf_dir):
         assert r.cost == pytest.approx(cost, abs=1e-12)
 
 
-def test_long_routes_match_brute_force(spark, sf_dir):
-    g, adj, coords = _graph(spark, sf_dir)
-    want = set()
-    for s in coords:
-        path, costs = _walk(adj, coords, s)
-        for i, v in enumerate(path):
-            if i + 1 > 10:
-                want.add((s, v, i + 1, round(costs[i], 9)))
-    got = {(r.src, r.dst, r.nodes, round(r.cost, 9)) for r in rn.long_routes(spark, sf_dir).collect()}
-    assert got == want
-
-
 def test_components_match_brute_force(spark, sf_dir):
     g, adj, coords = _graph(spark, sf_dir)
     comp = {}

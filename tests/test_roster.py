@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citylens.plans.roster import jobs as roster
-from conftest import assert_same_rows
+from row_comparison import assert_same_rows
 
 CASES = [
     ("roster_cohort", roster.roster_cohort, roster.ROSTER_COHORT_SQL, True),

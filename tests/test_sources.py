@@ -8,7 +8,7 @@ from citylens.plans.traffic import maps as tm
 from citylens.sources.schemas import COUNT_ID_COLUMNS
 from citylens.sources.sinks import SnapshotStore, write_lines
 from citylens.sources.tables import read_json_records, read_keyed_coordinates, read_pair_csv, read_wide_csv
-from conftest import assert_same_rows
+from row_comparison import assert_same_rows
 
 
 def test_wide_csv_round_trip_keeps_padding(spark, sf_dir):

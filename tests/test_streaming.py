@@ -9,7 +9,7 @@ from citylens.plans.pings import posts as pp
 from citylens.plans.traffic import counts as tc
 from citylens.streaming import counts as sc
 from citylens.streaming import posts as sp
-from conftest import assert_same_rows
+from row_comparison import assert_same_rows
 
 
 def _split_into_files(df, folder, order, parts):

@@ -8,7 +8,7 @@ from citylens.functions.streets import street_key
 from citylens.plans.traffic import counts as tc
 from citylens.plans.traffic import maps as tm
 from citylens.sources.schemas import hourly_slot_names
-from conftest import assert_same_rows, duck_rows
+from row_comparison import assert_same_rows, duck_rows
 
 CASES = [
     ("volume_unpivot", tc.volume_unpivot, tc.VOLUME_UNPIVOT_SQL),
@@ -18,7 +18,6 @@ CASES = [
     ("segment_hour_profile", tc.segment_hour_profile, tc.SEGMENT_HOUR_PROFILE_SQL),
     ("street_names_normalize", tc.street_names_normalize, tc.STREET_NAMES_NORMALIZE_SQL),
     ("traffic_snapshot", tm.traffic_snapshot, tm.TRAFFIC_SNAPSHOT_SQL),
-    ("traffic_cross_snapshot", tm.traffic_cross_snapshot, tm.TRAFFIC_CROSS_SNAPSHOT_SQL),
     ("export_snapshot_csv", tm.export_snapshot_csv, tm.EXPORT_SNAPSHOT_CSV_SQL),
     ("intersections_extract", tm.intersections_extract, tm.INTERSECTIONS_EXTRACT_SQL),
     ("geocode_intersections", tm.geocode_intersections, tm.GEOCODE_INTERSECTIONS_SQL),
