@@ -24,7 +24,7 @@ CAPACITY = 2048
 END_ID = 1
 MAX_PADDING = 0.03
 #: Entries a task keeps of the words it has encoded; later words are encoded each time.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 # How byte-level BPE vocabularies of this family cut text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -26,7 +26,7 @@ PASSES = 150
 FEATURES_AT_ONCE = 1_000_000
 PENALTY = 0.05
 #: Words whose features a task remembers.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 
 # Letters that a character may stand for.
 LOOKALIKES = {
