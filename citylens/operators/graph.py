@@ -16,53 +16,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylens.functions.geometry import planar_distance
-from citylens.workspace import join_path, new_run_folder, ship_package, shared_root
+from citylens.workspace import join_path, new_run_folder, shared_root
+
+#: Joins that an iterative search chains before it cuts its lineage.
+STEPS_PER_CHECKPOINT = 8
 
 
 def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bfs_rounds(edges: DataFrame, pairs: DataFrame, max_rounds: int = 100_000) -> DataFrame:
-    """For each (src, dst) of ``pairs``, the path with the fewest nodes, smallest first.
+def fewest_hop_paths(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For each (src, dst) of ``pairs``, the path with the fewest nodes, smallest ids first.
 
-    Multi-source breadth-first search: a frontier of (src, node, path) advances one hop
-    per round; a node seen before from the same source is dropped (anti join on the
-    visited set); among paths reaching a node in the same round the smallest id array
-    wins (``min`` per (src, node)), which gives the smallest shortest path overall.
-    Sources stop expanding once all their goals are found.  Returns (src, dst, path);
-    unreachable pairs are absent; src = dst gives a one-node path.
+    A search back from all goals at once notes only how many hops each node lies from a
+    goal; it ends when every start is reached or nothing new is found.  From there each
+    node's next one is its smallest neighbour one hop nearer, which makes the path the
+    smallest of the shortest, and paths are read off by following these.  Returns
+    (src, dst, path); unreachable pairs are absent; src = dst gives a one-node path.
     """
     spark = edges.sparkSession
-    shared_root(spark)
-    e = edges.select(F.col("src").alias("node"), F.col("dst").alias("next")).distinct()
-    wanted = pairs.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
-    frontier = _cut(wanted.select("src").distinct().select("src", F.col("src").alias("node"), F.array("src").alias("path")))
-    visited = frontier.select("src", "node")
-    found = frontier.join(wanted.select("src", F.col("dst").alias("node")), ["src", "node"], "left_semi")
-    found_parts = [found.select("src", F.col("node").alias("dst"), "path")]
-    pending = _cut(wanted.join(found_parts[0].select("src", "dst"), ["src", "dst"], "left_anti"))
-    rounds = 0
+    folder = join_path(new_run_folder(spark, "fewest_hops"), "hops")
+    links = edges.select(F.col("src").alias("node"), F.col("dst").alias("next")).distinct().checkpoint()
+    wanted = pairs.select("src", "dst").where("src is not null and dst is not null").distinct().checkpoint()
+    reached = spark.read.schema("dst long, node long, hops int")
+    level, pending, hops = wanted.select("dst", F.col("dst").alias("node")).distinct(), wanted, 0
     while True:
-        active = pending.select("src").distinct()
-        frontier = frontier.join(active, "src", "left_semi")
-        step = frontier.join(e, "node").select("src", F.col("next").alias("node"), F.concat("path", F.array("next")).alias("path"))
-        fresh = step.join(visited, ["src", "node"], "left_anti").groupBy("src", "node").agg(F.min("path").alias("path"))
-        frontier = _cut(fresh)
-        if frontier.isEmpty():
+        level.write.parquet(join_path(folder, f"hops={hops}"))
+        seen = reached.parquet(folder)
+        level = seen.where(F.col("hops") == hops).select("dst", "node")
+        pending = pending.join(level.withColumnRenamed("node", "src"), ["src", "dst"], "left_anti").checkpoint()
+        if level.isEmpty() or pending.isEmpty():
             break
-        rounds += 1
-        if rounds >= max_rounds:
-            raise RuntimeError(f"breadth-first search did not finish within {max_rounds} rounds")
-        visited = _cut(visited.unionByName(frontier.select("src", "node")))
-        hit = frontier.join(pending.select("src", F.col("dst").alias("node")), ["src", "node"], "left_semi")
-        hit = _cut(hit.select("src", F.col("node").alias("dst"), "path"))
-        found_parts.append(hit)
-        pending = _cut(pending.join(hit.select("src", "dst"), ["src", "dst"], "left_anti"))
-    out = found_parts[0]
-    for part in found_parts[1:]:
-        out = out.unionByName(part)
-    return out
+        back = links.select(F.col("next").alias("node"), F.col("node").alias("before"))
+        step = level.join(pending.select("dst").distinct(), "dst", "left_semi").join(back, "node")
+        fresh = step.select("dst", F.col("before").alias("node")).distinct()
+        level = fresh.join(seen.select("dst", "node"), ["dst", "node"], "left_anti")
+        hops += 1
+    nearer = seen.select("dst", F.col("node").alias("next"), (F.col("hops") + 1).alias("hops"))
+    toward = seen.join(links, "node").join(nearer, ["dst", "next", "hops"]).groupBy("dst", "node").agg(F.min("next").alias("next"))
+    toward = toward.checkpoint()
+    paths = wanted.join(pending, ["src", "dst"], "left_anti").select("src", "dst", F.col("src").alias("node"), F.array("src").alias("path"))
+    for done in range(1, hops + 1):
+        paths = paths.join(toward, ["dst", "node"], "left").select(
+            "src", "dst", F.col("next").alias("node"), F.concat("path", F.array_compact(F.array("next"))).alias("path")
+        )
+        if done % STEPS_PER_CHECKPOINT == 0:
+            paths = paths.checkpoint()
+    return paths.select("src", "dst", "path")
 
 
 def weighted_adjacency(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -79,49 +80,37 @@ def weighted_adjacency(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def greedy_walk_rounds(nodes: DataFrame, edges: DataFrame, sources: DataFrame, targets: DataFrame | None = None) -> DataFrame:
-    """Nearest-unvisited-neighbour walks, one per source: (src, path, costs).
+def greedy_walks(nodes: DataFrame, edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Nearest-unvisited-neighbour walks from ``src`` up to ``dst``: (src, dst, path, cost).
 
-    ``costs[i]`` is the length of the walk up to ``path[i]`` (``costs[0] = 0``).  A walk
-    ends when its node has no unvisited out-neighbour.  When ``targets(src, dst)`` is
-    given, a walk also stops once it has visited every target of its source, which is
-    all a route query needs.  Each round advances every live walk by one step with one
-    join against the adjacency table; finished walks are written out and leave the loop.
+    A walk ends at its goal or where its node has no unvisited out-neighbour; walks that
+    miss their goal are absent.  All walks advance together, one join with the adjacency
+    table a step and :data:`STEPS_PER_CHECKPOINT` steps a checkpoint; those that ended are
+    written out and leave the loop.
     """
     spark = nodes.sparkSession
-    out_dir = join_path(new_run_folder(spark, "greedy_walks"), "walks")
-    adj = _cut(weighted_adjacency(nodes, edges))
-    live = sources.select(F.col("src")).where(F.col("src").isNotNull()).distinct().select(
-        "src", F.col("src").alias("cur"), F.array("src").alias("path"), F.array(F.lit(0.0)).alias("costs")
-    )
-    if targets is not None:
-        goals = targets.groupBy("src").agg(F.collect_set("dst").alias("goals"))
-        live = live.join(goals, "src", "left")
-    else:
-        live = live.withColumn("goals", F.lit(None).cast("array<long>"))
-    live = _cut(live)
-    wrote = False
-    while not live.isEmpty():
-        stepped = live.join(adj, live["cur"] == adj["node"], "left").withColumn(
-            "_next", F.get(F.filter(F.coalesce("nbrs", F.array().cast("array<struct<dist:double,id:bigint>>")),
-                                    lambda x: ~F.array_contains(F.col("path"), x["id"])), 0)
-        )
-        goals_met = F.col("goals").isNotNull() & (F.size(F.array_except("goals", "path")) == 0)
-        done = stepped.where(F.col("_next").isNull() | goals_met).select("src", "path", "costs")
-        done.write.mode("append").parquet(out_dir)
-        wrote = True
-        live = _cut(
-            stepped.where(F.col("_next").isNotNull() & ~goals_met).select(
+    folder = join_path(new_run_folder(spark, "greedy_walks"), "walks")
+    near = weighted_adjacency(nodes, edges).checkpoint()
+    live = pairs.select("src", "dst").where("src is not null and dst is not null").distinct().select(
+        "src", "dst", F.when(F.col("src") != F.col("dst"), F.col("src")).alias("node"), F.array("src").alias("path"), F.lit(0.0).alias("cost")
+    ).checkpoint()
+    while True:
+        ended = live.where("node is null and element_at(path, -1) = dst")
+        ended.select("src", "dst", "path", "cost").write.mode("append").parquet(folder)
+        live = live.where("node is not null")
+        if live.isEmpty():
+            return spark.read.schema("src long, dst long, path array<long>, cost double").parquet(folder)
+        for _ in range(STEPS_PER_CHECKPOINT):
+            unvisited = F.filter("nbrs", lambda n: ~F.array_contains("path", n["id"]))
+            stepped = live.join(near, "node", "left").select("src", "dst", "path", "cost", F.get(unvisited, F.lit(0)).alias("to"))
+            live = stepped.select(
                 "src",
-                F.col("_next.id").alias("cur"),
-                F.concat("path", F.array("_next.id")).alias("path"),
-                F.concat("costs", F.array(F.element_at("costs", -1) + F.col("_next.dist"))).alias("costs"),
-                "goals",
+                "dst",
+                F.when(F.col("to.id") != F.col("dst"), F.col("to.id")).alias("node"),
+                F.concat("path", F.array_compact(F.array("to.id"))).alias("path"),
+                (F.col("cost") + F.coalesce("to.dist", F.lit(0.0))).alias("cost"),
             )
-        )
-    if not wrote:
-        return spark.createDataFrame([], "src long, path array<long>, costs array<double>")
-    return spark.read.parquet(out_dir)
+        live = live.checkpoint()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -147,186 +136,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if changed.isEmpty():
             return jumped.select("node", F.col("label").alias("component"))
         labels = jumped
-
-
-# ---------------------------------------------------------------- per-component work
-
-# Components up to this many nodes are solved inside one task each; larger ones run as
-# distributed rounds.  The bound keeps every group's memory fixed whatever the data.
-COMPONENT_TASK_NODES = 20_000
-
-WALK_SCHEMA = "src long, path array<long>, costs array<double>"
-PATH_SCHEMA = "src long, dst long, path array<long>"
-_GROUP_SCHEMA = "component long, kind string, a long, b long, lat double, lon double"
-
-
-def _component_rows(nodes: DataFrame, edges: DataFrame, comp: DataFrame, small: DataFrame, sources: DataFrame,
-                    targets: DataFrame | None) -> DataFrame:
-    """Nodes, edges, sources and targets of the small components as one tagged table."""
-    c = comp.join(small, "component").select(F.col("node"), "component")
-    node_rows = nodes.join(c, nodes["id"] == c["node"]).select(
-        "component", F.lit("n").alias("kind"), F.col("id").alias("a"), F.lit(None).cast("long").alias("b"), "lat", "lon"
-    )
-    edge_rows = edges.join(c, edges["src"] == c["node"]).select(
-        "component", F.lit("e").alias("kind"), F.col("src").alias("a"), F.col("dst").alias("b"),
-        F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lon"),
-    )
-    src_rows = sources.join(c, sources["src"] == c["node"]).select(
-        "component", F.lit("s").alias("kind"), F.col("src").alias("a"), F.lit(None).cast("long").alias("b"),
-        F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lon"),
-    )
-    rows = node_rows.unionByName(edge_rows).unionByName(src_rows)
-    if targets is not None:
-        rows = rows.unionByName(
-            targets.join(c, targets["src"] == c["node"]).select(
-                "component", F.lit("t").alias("kind"), F.col("src").alias("a"), F.col("dst").alias("b"),
-                F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lon"),
-            )
-        )
-    return rows
-
-
-def _split(comp: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("_n"))
-    small = _cut(sizes.where(F.col("_n") <= limit).select("component"))
-    large_nodes = comp.join(small, "component", "left_anti").select("node")
-    return small, large_nodes
-
-
-def _walk_group(pdf):
-    """Greedy walks from every source of one component (runs inside a Spark task)."""
-    import math
-
-    import pandas as pd
-
-    nodes = pdf[pdf["kind"] == "n"]
-    coords = dict(zip(nodes["a"], zip(nodes["lat"], nodes["lon"])))
-    adj: dict[int, list] = {}
-    for u, v in pdf.loc[pdf["kind"] == "e", ["a", "b"]].itertuples(index=False):
-        (la1, lo1), (la2, lo2) = coords[u], coords[v]
-        dlon, dlat = lo2 - lo1, la2 - la1
-        adj.setdefault(int(u), []).append((math.sqrt(dlon * dlon + dlat * dlat), int(v)))
-    for opts in adj.values():
-        opts.sort()
-    goals: dict[int, set] = {}
-    for u, v in pdf.loc[pdf["kind"] == "t", ["a", "b"]].itertuples(index=False):
-        goals.setdefault(int(u), set()).add(int(v))
-    out_src, out_path, out_costs = [], [], []
-    for s in sorted(set(int(x) for x in pdf.loc[pdf["kind"] == "s", "a"])):
-        path, costs, seen = [s], [0.0], {s}
-        wanted = goals.get(s)
-        while not (wanted is not None and wanted <= seen):
-            step = next(((d, v) for d, v in adj.get(path[-1], []) if v not in seen), None)
-            if step is None:
-                break
-            path.append(step[1])
-            seen.add(step[1])
-            costs.append(costs[-1] + step[0])
-        out_src.append(s)
-        out_path.append(path)
-        out_costs.append(costs)
-    return pd.DataFrame(
-        {
-            "src": pd.Series(out_src, dtype="int64"),
-            "path": pd.Series(out_path, dtype=object),
-            "costs": pd.Series(out_costs, dtype=object),
-        }
-    )
-
-
-def _bfs_group(pdf):
-    """Smallest fewest-node paths from every source of one component to its targets."""
-    import pandas as pd
-
-    adj: dict[int, list] = {}
-    for u, v in pdf.loc[pdf["kind"] == "e", ["a", "b"]].itertuples(index=False):
-        adj.setdefault(int(u), []).append(int(v))
-    goals: dict[int, set] = {}
-    for u, v in pdf.loc[pdf["kind"] == "t", ["a", "b"]].itertuples(index=False):
-        goals.setdefault(int(u), set()).add(int(v))
-    rows_src, rows_dst, rows_path = [], [], []
-    for s, wanted in sorted(goals.items()):
-        best = {s: [s]}
-        level = [s]
-        pending = set(wanted)
-        found = [(s, [s])] if s in pending else []
-        pending.discard(s)
-        while level and pending:
-            reached: dict[int, list] = {}
-            for u in level:
-                for v in adj.get(u, []):
-                    if v in best:
-                        continue
-                    cand = best[u] + [v]
-                    if v not in reached or cand < reached[v]:
-                        reached[v] = cand
-            best.update(reached)
-            found.extend((v, reached[v]) for v in pending & reached.keys())
-            pending -= reached.keys()
-            level = list(reached)
-        for v, path in found:
-            rows_src.append(s)
-            rows_dst.append(v)
-            rows_path.append(path)
-    return pd.DataFrame(
-        {
-            "src": pd.Series(rows_src, dtype="int64"),
-            "dst": pd.Series(rows_dst, dtype="int64"),
-            "path": pd.Series(rows_path, dtype=object),
-        }
-    )
-
-
-def greedy_walks(nodes: DataFrame, edges: DataFrame, sources: DataFrame, targets: DataFrame | None = None,
-                 component_task_nodes: int = COMPONENT_TASK_NODES) -> DataFrame:
-    """Nearest-unvisited-neighbour walks, one per source: (src, path, costs).
-
-    A walk never leaves its connected component, so components are labelled first.
-    Each component of at most ``component_task_nodes`` nodes is walked inside one task
-    (``applyInPandas`` grouped by component: its nodes, edges and sources arrive as one
-    Arrow batch); larger components run as distributed rounds
-    (:func:`greedy_walk_rounds`).  Both give the same walks.
-    """
-    ship_package(nodes.sparkSession)
-    srcs = sources.select("src").where(F.col("src").isNotNull()).distinct()
-    comp = connected_components(nodes, edges)
-    small, large_nodes = _split(comp, component_task_nodes)
-    rows = _component_rows(nodes, edges, comp, small, srcs, targets)
-    local = rows.groupBy("component").applyInPandas(_walk_group, WALK_SCHEMA)
-    big_srcs = srcs.join(large_nodes.withColumnRenamed("node", "src"), "src", "left_semi")
-    if big_srcs.isEmpty():
-        return local
-    big_nodes = nodes.join(large_nodes.withColumnRenamed("node", "id"), "id", "left_semi")
-    big_edges = edges.join(large_nodes.withColumnRenamed("node", "src"), "src", "left_semi")
-    big_targets = None if targets is None else targets.join(big_srcs, "src", "left_semi")
-    return local.unionByName(greedy_walk_rounds(big_nodes, big_edges, big_srcs, big_targets))
-
-
-def fewest_hop_paths(edges: DataFrame, pairs: DataFrame, nodes: DataFrame | None = None,
-                     component_task_nodes: int = COMPONENT_TASK_NODES) -> DataFrame:
-    """For each (src, dst) of ``pairs``, the fewest-node path with the smallest ids.
-
-    Pairs in different components have no path and are dropped at once; pairs inside a
-    component of at most ``component_task_nodes`` nodes are searched inside one task
-    per component; the rest run as distributed breadth-first rounds
-    (:func:`bfs_rounds`).  Returns (src, dst, path); unreachable pairs are absent.
-    """
-    ship_package(edges.sparkSession)
-    wanted = pairs.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
-    if nodes is None:
-        nodes = wanted.select(F.col("src").alias("id")).unionByName(wanted.select(F.col("dst").alias("id"))).unionByName(
-            edges.select(F.col("src").alias("id"))
-        ).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
-    ids = nodes.select("id").withColumn("lat", F.lit(None).cast("double")).withColumn("lon", F.lit(None).cast("double"))
-    comp = connected_components(ids, edges)
-    cs = comp.select(F.col("node").alias("src"), F.col("component").alias("_cs"))
-    cd = comp.select(F.col("node").alias("dst"), F.col("component").alias("_cd"))
-    same = wanted.join(cs, "src").join(cd, "dst").where(F.col("_cs") == F.col("_cd")).select("src", "dst")
-    small, large_nodes = _split(comp, component_task_nodes)
-    rows = _component_rows(ids, edges, comp, small, same.select("src").distinct(), same)
-    local = rows.groupBy("component").applyInPandas(_bfs_group, PATH_SCHEMA)
-    big = same.join(large_nodes.withColumnRenamed("node", "src"), "src", "left_semi")
-    if big.isEmpty():
-        return local
-    big_edges = edges.join(large_nodes.withColumnRenamed("node", "src"), "src", "left_semi")
-    return local.unionByName(bfs_rounds(big_edges, big))

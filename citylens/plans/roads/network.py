@@ -160,7 +160,7 @@ def route_fewest_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     g = road_graph(spark, data_dir)
     resolved = resolve_requests(route_requests(spark, data_dir), g.nodes).checkpoint(eager=True)
     pairs = resolved.select(F.col("from_node").alias("src"), F.col("to_node").alias("dst"))
-    paths = fewest_hop_paths(g.edges, pairs, g.nodes)
+    paths = fewest_hop_paths(g.edges, pairs)
     joined = resolved.join(
         paths, (resolved["from_node"] == paths["src"]) & (resolved["to_node"] == paths["dst"]), "left"
     )
@@ -176,16 +176,13 @@ def route_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request, the greedy walk from the start cut at the goal, with its length."""
     g = road_graph(spark, data_dir)
     resolved = resolve_requests(route_requests(spark, data_dir), g.nodes).checkpoint(eager=True)
-    wanted = resolved.where(F.col("from_node").isNotNull() & F.col("to_node").isNotNull())
-    targets = wanted.select(F.col("from_node").alias("src"), F.col("to_node").alias("dst")).distinct()
-    walks = greedy_walks(g.nodes, g.edges, targets.select("src"), targets)
-    joined = resolved.join(walks, resolved["from_node"] == walks["src"], "left")
-    pos = F.when(F.col("to_node").isNotNull() & F.col("path").isNotNull(), F.array_position("path", F.col("to_node")))
-    reached = F.coalesce(pos, F.lit(0)) > 0
+    pairs = resolved.select(F.col("from_node").alias("src"), F.col("to_node").alias("dst"))
+    walks = greedy_walks(g.nodes, g.edges, pairs)
+    joined = resolved.join(walks, (resolved["from_node"] == walks["src"]) & (resolved["to_node"] == walks["dst"]), "left")
     return joined.select(
         "request_id",
-        F.when(reached, F.slice("path", 1, pos.cast("int"))).otherwise(F.array().cast("array<bigint>")).alias("path"),
-        F.when(reached, F.element_at("costs", pos.cast("int"))).otherwise(F.lit(0.0)).alias("cost"),
+        F.coalesce("path", F.array().cast("array<bigint>")).alias("path"),
+        F.coalesce("cost", F.lit(0.0)).alias("cost"),
     )
 
 

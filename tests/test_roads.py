@@ -3,7 +3,6 @@ import math
 from collections import deque
 
 import pytest
-from pyspark.sql import functions as F
 
 from citylens.operators.graph import connected_components, fewest_hop_paths, greedy_walks
 from citylens.plans.roads import network as rn
@@ -126,24 +125,21 @@ def test_hand_made_graph_cases(spark):
     assert got == {(1, 4): [1, 2, 4], (1, 1): [1]}
     nodes = spark.createDataFrame([(1, 0.0, 0.0), (2, 0.0, 1.0), (3, 5.0, 0.0)], "id long, lat double, lon double")
     e2 = spark.createDataFrame([(1, 2), (2, 1), (1, 3), (3, 1)], "src long, dst long")
-    walks = {r.src: (list(r.path), list(r.costs)) for r in greedy_walks(nodes, e2, nodes.select(F.col("id").alias("src"))).collect()}
-    assert walks[1] == ([1, 2], [0.0, 1.0])
+    goals = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (3, 3), (2, None)], "src long, dst long")
+    walks = {(r.src, r.dst): (list(r.path), r.cost) for r in greedy_walks(nodes, e2, goals).collect()}
+    assert walks == {(1, 2): ([1, 2], 1.0), (2, 3): ([2, 1, 3], 6.0), (3, 3): ([3], 0.0)}
     comps = {r.node: r.component for r in connected_components(nodes, e2.limit(2)).collect()}
     assert comps == {1: 1, 2: 1, 3: 3}
 
 
-def test_distributed_rounds_agree_with_per_component_tasks(spark, sf_dir):
-    g = rn.road_graph(spark, sf_dir)
-    sources = g.nodes.select(F.col("id").alias("src"))
-    local = {r.src: (list(r.path), list(r.costs)) for r in greedy_walks(g.nodes, g.edges, sources).collect()}
-    rounds = {
-        r.src: (list(r.path), list(r.costs))
-        for r in greedy_walks(g.nodes, g.edges, sources, component_task_nodes=0).collect()
-    }
-    assert local == rounds
-    pairs = g.nodes.select(F.col("id").alias("src")).crossJoin(g.nodes.select(F.col("id").alias("dst"))).sample(
-        fraction=0.05, seed=3
-    )
-    a = {(r.src, r.dst): list(r.path) for r in fewest_hop_paths(g.edges, pairs, g.nodes).collect()}
-    b = {(r.src, r.dst): list(r.path) for r in fewest_hop_paths(g.edges, pairs, g.nodes, component_task_nodes=0).collect()}
-    assert a == b
+def test_routes_on_one_connected_grid(spark):
+    # Rows of five nodes: 1-5, 6-10, 11-15.  Steps along a row are shorter than between rows.
+    nodes = spark.createDataFrame([(5 * y + x + 1, 2.0 * y, 1.0 * x) for y in range(3) for x in range(5)], "id long, lat double, lon double")
+    links = [(n, n + 1) for n in range(1, 15) if n % 5] + [(n, n + 5) for n in range(1, 11)]
+    edges = spark.createDataFrame(links + [(b, a) for a, b in links], "src long, dst long")
+    pairs = spark.createDataFrame([(1, 15), (15, 1), (1, 6)], "src long, dst long")
+    hops = {(r.src, r.dst): list(r.path) for r in fewest_hop_paths(edges, pairs).collect()}
+    assert hops == {(1, 15): [1, 2, 3, 4, 5, 10, 15], (15, 1): [15, 10, 5, 4, 3, 2, 1], (1, 6): [1, 6]}
+    walks = {(r.src, r.dst): (list(r.path), r.cost) for r in greedy_walks(nodes, edges, pairs).collect()}
+    around = [1, 2, 3, 4, 5, 10, 9, 8, 7, 6, 11, 12, 13, 14, 15]
+    assert walks == {(1, 15): (around, 16.0), (15, 1): ([15, 14, 13, 12, 11, 6, 7, 8, 9, 10, 5, 4, 3, 2, 1], 16.0), (1, 6): (around[:10], 10.0)}
