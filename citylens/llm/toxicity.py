@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,8 +55,6 @@ def character_costs(texts: DataFrame) -> np.ndarray:
     """
 
     def count(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
         classes = np.zeros(256, np.int32)
         classes[128:] = 27
         classes[65:91] = classes[97:123] = np.arange(1, 27)
@@ -175,8 +174,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
     costs = character_costs(docs)
 
     def features(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
         for batch in batches:
             found = [
                 np.unique([f for w in distinct_words(t or "") for f in word_features(w, costs)]).astype(np.int32)
@@ -200,9 +197,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
     del fitted, found
     telling = {int(f): float(weights[f]) for f in np.flatnonzero(weights)}
 
-    def score(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         class Telling(dict):
             def __missing__(self, word: str) -> tuple[int, ...]:
                 found = tuple(f for f in word_features(word, costs) if f in telling)
@@ -211,17 +206,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
                 return found
 
         by_word = Telling()
-        for batch in batches:
+        for batch in texts:
             sums = [
-                intercept + sum(telling[f] for f in set().union(*map(by_word.__getitem__, distinct_words(t or ""))))
-                for t in batch.column(1).to_pylist()
+                intercept + sum(telling[f] for f in set().union(*map(by_word.__getitem__, distinct_words(t.as_py() or ""))))
+                for t in batch
             ]
-            scores = 1 / (1 + np.exp(-np.clip(sums, -500, 500)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["document", "toxicity"])
+            yield pa.array(1 / (1 + np.exp(-np.clip(sums, -500, 500))), pa.float64())
 
-    rows = docs.select(F.struct("*").alias("document"), "text")
-    kind = rows.schema["document"].dataType.simpleString()
-    return rows.mapInArrow(score, f"document {kind}, toxicity double")
+    # Only the text travels to Python.  Called nondeterministic so that a filter on the
+    # score doesn't compute it a second time.
+    toxicity = F.arrow_udf(score, "double").asNondeterministic()
+    return docs.select(F.struct("*").alias("document"), toxicity("text").alias("toxicity"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
