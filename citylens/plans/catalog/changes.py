@@ -23,9 +23,9 @@ from citylens.plans.catalog.models import (
     model_b,
 )
 from citylens.operators.constraints import assert_clean
-from citylens.sources.sinks import SnapshotStore
+from citylens.sources.sinks import SnapshotStore, write_parquet
 from citylens.sources.tables import read_table
-from citylens.workspace import new_run_folder
+from citylens.workspace import join_path, new_run_folder
 
 OPS = ["insert", "modify", "delete"]
 YEAR_TEXT = r"^[0-9]{1,4}$"
@@ -98,8 +98,9 @@ def album_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def album_changes_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each change with whether it is accepted and every reason it is not."""
-    reviewed = review_changes(album_changes(spark, data_dir), model_b(spark, data_dir))
+    """Each change with whether it is accepted and every reason it is not; rejected ones are also written apart."""
+    reviewed = review_changes(album_changes(spark, data_dir), model_b(spark, data_dir)).checkpoint()
+    write_parquet(reviewed.where(~F.col("accepted")), join_path(new_run_folder(spark, "album_changes_validate"), "rejected"))
     return reviewed.select("change_id", "accepted", "reasons")
 
 
@@ -136,21 +137,20 @@ def apply_changes(reviewed: DataFrame, model: ModelB) -> AppliedBatch:
 
 
 def run_batch(spark: SparkSession, data_dir: str, out_root: str) -> SnapshotStore:
-    """Validate and apply the change batch; publish albums and links together."""
+    """Validate and apply the change batch; publish albums and links together once they are checked."""
     model = model_b(spark, data_dir)
     reviewed = review_changes(album_changes(spark, data_dir), model).checkpoint(eager=True)
     applied = apply_changes(reviewed, model)
     store = SnapshotStore(spark, out_root)
     version = store.new_version()
-    store.commit(
-        version,
-        snapshots={
-            "album": store.stage(version, "album", applied.albums),
-            "album_genre": store.stage(version, "album_genre", applied.album_genre),
-            "rejected_changes": store.stage(version, "rejected_changes", applied.rejected),
-        },
-    )
-    assert_clean(check_model_b(model.artist, store.read("album"), model.genre, store.read("album_genre")))
+    staged = {
+        "album": store.stage(version, "album", applied.albums),
+        "album_genre": store.stage(version, "album_genre", applied.album_genre),
+        "rejected_changes": store.stage(version, "rejected_changes", applied.rejected),
+    }
+    album, album_genre = (spark.read.parquet(staged[name]) for name in ("album", "album_genre"))
+    assert_clean(check_model_b(model.artist, album, model.genre, album_genre))
+    store.commit(version, snapshots=staged)
     return store
 
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from citylens.functions.geometry import ring_bounds, strictly_inside
 from citylens.operators.keys import assign_dense_ids
 from citylens.operators.relational import first_per_key
-from citylens.sources.sinks import write_parquet
+from citylens.sources.sinks import write_lines, write_parquet
 from citylens.sources.tables import read_table
-from citylens.workspace import join_path, new_run_folder
+from citylens.workspace import join_path, new_run_folder, shared_root
 
 POST_COLUMNS = ["ping_id", "user_id", "time", "received", "lon", "lat", "text", "source"]
 MIN_GRID_CELL = 0.01
@@ -50,28 +50,32 @@ def dedupe_posts(pings: DataFrame) -> DataFrame:
     return split_point(first).select(*POST_COLUMNS)
 
 
-def dedupe_points(pings: DataFrame) -> DataFrame:
-    """(ping_id, user_id, time, received, lon, lat) of each post's earliest delivery.
+def earliest_points(points: DataFrame) -> DataFrame:
+    """Each post's earliest delivery of rows whose point is already split out."""
+    payload = [c for c in points.columns if c not in ("ping_id", "received")]
+    values = [F.min_by(c, "received").alias(c) for c in payload]
+    return points.groupBy("ping_id").agg(F.min("received").alias("received"), *values)
+
+
+def dedupe_points(pings: DataFrame, *more: str) -> DataFrame:
+    """(ping_id, user_id, time, received, lon, lat) of each post's earliest delivery, and ``more``.
 
     The lean form of :func:`dedupe_posts` for jobs that need no text: the point is split
     out before the shuffle and every value is taken with ``min_by(value, received)``,
     whose buffers are fixed-width, so the aggregation runs as a code-generated hash
     aggregate with a map-side partial step, and the post text is never read.
     """
-    points = split_point(pings.select("ping_id", "user_id", "time", "received", "loc"))
-    values = [F.min_by(c, "received").alias(c) for c in ("user_id", "time", "lon", "lat")]
-    return points.groupBy("ping_id").agg(F.min("received").alias("received"), *values).select(
-        "ping_id", "user_id", "time", "received", "lon", "lat"
-    )
+    points = split_point(pings.select("ping_id", "user_id", "time", "received", "loc", *more))
+    return earliest_points(points).select("ping_id", "user_id", "time", "received", "lon", "lat", *more)
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe_posts(raw_pings(spark, data_dir))
 
 
-def located_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def located_posts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     """Deduplicated posts whose earliest delivery has a point."""
-    return dedupe_points(raw_pings(spark, data_dir)).where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    return dedupe_points(raw_pings(spark, data_dir), *more).where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
 
 
 def pings_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,17 +222,20 @@ def moving_users(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def area_ring(zones_df: DataFrame, zone_id: int) -> Column:
-    """One zone's ring as a literal array, to test every post against it without a join.
+def inside_area(zones_df: DataFrame, zone_ids: list[int]) -> Column:
+    """Whether a post lies in at least one of the zones; without zones, every post does.
 
-    A ring is a handful of vertices; its size does not grow with the posts.
+    The rings of the named zones become literals, so posts are tested without a join.
+    A zone that doesn't exist holds no posts.
     """
-    rows = zones_df.where(F.col("zone_id") == zone_id).select("ring").collect()
-    if len(rows) != 1:
-        raise ValueError(f"zone {zone_id} must exist exactly once, found {len(rows)}")
-    ring = rows[0]["ring"] or []
-    vertices = [F.struct(F.lit(v["lon"]).cast("double").alias("lon"), F.lit(v["lat"]).cast("double").alias("lat")) for v in ring]
-    return F.array(*vertices) if vertices else F.array().cast("array<struct<lon:double,lat:double>>")
+    if not zone_ids:
+        return F.lit(True)
+    inside = F.lit(False)
+    for row in zones_df.where(F.col("zone_id").isin(zone_ids)).select("ring").collect():
+        corners = [F.struct(F.lit(v["lon"]).cast("double").alias("lon"), F.lit(v["lat"]).cast("double").alias("lat")) for v in row["ring"] or []]
+        if corners:
+            inside = inside | strictly_inside(F.col("lon"), F.col("lat"), F.array(*corners))
+    return inside
 
 
 def leading_inside_runs(located: DataFrame, inside: Column) -> DataFrame:
@@ -256,15 +263,32 @@ def moving_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def extract_trajectories(located: DataFrame, ring: Column) -> DataFrame:
-    """(seq, time, lon, lat) of kept users' leading runs inside ``ring``, users numbered by id."""
-    runs = leading_inside_runs(located, strictly_inside(F.col("lon"), F.col("lat"), ring))
+def extract_trajectories(located: DataFrame, inside: Column) -> DataFrame:
+    """(seq, time, lon, lat) of kept users' leading runs ``inside`` an area, users numbered by id."""
+    shared_root(located.sparkSession)
+    runs = leading_inside_runs(located, inside).select("user_id", "time", "lon", "lat").checkpoint()
     users = assign_dense_ids(moving_runs(runs), ["user_id"], id_col="seq")
     return runs.join(users, "user_id").select("seq", "time", "lon", "lat")
 
 
 def trajectories(spark: SparkSession, data_dir: str, zone_id: int = 1) -> DataFrame:
-    return extract_trajectories(located_posts(spark, data_dir), area_ring(zones(spark, data_dir), zone_id))
+    return extract_trajectories(located_posts(spark, data_dir), inside_area(zones(spark, data_dir), [zone_id]))
+
+
+def trajectories_filtered(spark: SparkSession, data_dir: str, zone_ids: tuple[int, ...] = (1, 3, 4),
+                          keep: str = "source IN ('android', 'iphone')") -> DataFrame:
+    """Anonymous trajectories within several zones, of the posts that pass the ``keep`` condition.
+
+    Other posts neither count nor cut a trajectory.  ``keep`` may name ping_id, user_id,
+    time, lon, lat and source.  The rows are also written as text lines
+    ``seq,time,lon,lat`` with five decimals, for tools that read plain files.
+    """
+    folder = new_run_folder(spark, "trajectories_filtered")
+    chosen = located_posts(spark, data_dir, "source").where(keep)
+    found = extract_trajectories(chosen, inside_area(zones(spark, data_dir), list(zone_ids)))
+    rows = spark.read.parquet(write_parquet(found, join_path(folder, "trajectories")))
+    write_lines(rows.select(F.format_string("%d,%s,%.5f,%.5f", "seq", F.col("time").cast("string"), "lon", "lat").alias("line")), join_path(folder, "lines"))
+    return rows
 
 
 def trajectory_extract(spark: SparkSession, data_dir: str, zone_id: int = 1) -> DataFrame:
@@ -343,12 +367,14 @@ FROM ({POSTS_SQL}) WHERE lon IS NOT NULL AND lat IS NOT NULL
 GROUP BY user_id HAVING count(*) >= 2 AND count(DISTINCT (lon, lat)) >= 2
 """
 
-TRAJECTORY_EXTRACT_SQL = f"""
+
+def _trajectories_sql(zone_ids: str, keep: str) -> str:
+    return f"""
 WITH p AS ({POSTS_SQL}),
 flag AS (
   SELECT p.*, coalesce(i.zone_id IS NOT NULL, false) AS inside
-  FROM p LEFT JOIN (SELECT ping_id, zone_id FROM ({INSIDE_SQL}) WHERE zone_id = 1) i ON i.ping_id = p.ping_id
-  WHERE p.lon IS NOT NULL AND p.lat IS NOT NULL),
+  FROM p LEFT JOIN (SELECT DISTINCT ping_id, 1 AS zone_id FROM ({INSIDE_SQL}) WHERE zone_id IN ({zone_ids})) i ON i.ping_id = p.ping_id
+  WHERE p.lon IS NOT NULL AND p.lat IS NOT NULL AND {keep}),
 ordered AS (
   SELECT *, bool_and(inside) OVER (PARTITION BY user_id ORDER BY time, lon, lat
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS keep
@@ -359,6 +385,10 @@ numbered AS (SELECT user_id, row_number() OVER (ORDER BY user_id) AS seq FROM us
 SELECT CAST(n.seq AS BIGINT) AS seq, r.time, r.lon, r.lat FROM runs r JOIN numbered n ON n.user_id = r.user_id
 """
 
+
+TRAJECTORY_EXTRACT_SQL = _trajectories_sql("1", "true")
+TRAJECTORIES_FILTERED_SQL = _trajectories_sql("1, 3, 4", "source IN ('android', 'iphone')")
+
 ZONE_HOURLY_SQL = f"""
 SELECT zone_id, date_trunc('hour', time) AS hour, count(DISTINCT ping_id) AS pings, count(DISTINCT user_id) AS users
 FROM ({INSIDE_SQL}) GROUP BY 1, 2

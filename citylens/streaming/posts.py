@@ -5,13 +5,11 @@ The feed is read as a stream of Parquet files in delivery order.  Both jobs are
 JVM and survives lost executors:
 
 * Deduplication keeps each post's earliest delivery within a micro-batch, then drops
-  posts already written.  A copy arrives at most :data:`MAX_LATENESS` after posting,
-  so the check reads only the written posts delivered since the batch's earliest
-  delivery minus that bound (plus a day of margin for clock skew): a partition-pruned
-  scan of one column.
-* The hourly zone counts store every in-zone post under its posting day and recount
-  distinct posts and posters of the days a micro-batch touched, so a post counts
-  however late it arrives.
+  posts already written.  All copies of a post carry its posting time, so written posts
+  lie under their posting day and only the days of the batch are looked at, however late
+  a copy arrives.
+* The hourly zone counts store every post under its posting day and recount the days a
+  micro-batch touched from each post's earliest delivery of all batches.
 
 Each micro-batch writes its own folder, overwritten if the batch is replayed, and
 progress lives in the query's checkpoint folder, so a stopped query resumes without
@@ -20,24 +18,19 @@ loss or duplicates.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylens.functions.slots import hour_start
-from citylens.plans.pings.posts import POST_COLUMNS, dedupe_points, dedupe_posts, points_in_zones, zones
+from citylens.plans.pings.posts import POST_COLUMNS, dedupe_points, dedupe_posts, earliest_points, points_in_zones, zones
 from citylens.sources.schemas import PINGS
 from citylens.workspace import join_path, job_folder
 
-MAX_LATENESS = timedelta(days=3)
-SKEW_MARGIN = timedelta(days=1)
-
 DEDUPED_SCHEMA = (
     "ping_id long, user_id long, time timestamp_ntz, received timestamp_ntz, "
     "lon double, lat double, text string, source string"
 )
-_SINK_SCHEMA = DEDUPED_SCHEMA + ", batch long, received_day date"
+_SINK_SCHEMA = DEDUPED_SCHEMA + ", batch long, day date"
 
 
 def read_feed(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
@@ -58,21 +51,22 @@ def _read_sink(spark: SparkSession, sink: str) -> DataFrame | None:
         raise
 
 
+def _of_days(posts: DataFrame, days_of: DataFrame) -> DataFrame:
+    """The ``posts`` of the days in ``days_of``, named one by one so that other days aren't read."""
+    days = [r["day"] for r in days_of.select("day").distinct().collect()]
+    return posts.where(F.col("day").isin(days))
+
+
 def _dedupe_writer(spark: SparkSession, sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        first = dedupe_posts(batch).persist()
+        first = dedupe_posts(batch).withColumn("day", F.to_date("time")).persist()
         try:
-            earliest = first.agg(F.min("received")).first()[0]
-            if earliest is None:
-                return
-            since = (earliest - MAX_LATENESS - SKEW_MARGIN).date()
             written = _read_sink(spark, sink)
             fresh = first
             if written is not None:
-                seen = written.where((F.col("received_day") >= F.lit(since)) & (F.col("batch") != batch_id)).select("ping_id")
+                seen = _of_days(written, first).where(F.col("batch") != batch_id).select("ping_id")
                 fresh = first.join(seen, "ping_id", "left_anti")
-            out = fresh.withColumn("received_day", F.to_date("received"))
-            out.write.mode("overwrite").partitionBy("received_day").parquet(join_path(sink, f"batch={batch_id}"))
+            fresh.write.mode("overwrite").partitionBy("day").parquet(join_path(sink, f"batch={batch_id}"))
         finally:
             first.unpersist()
 
@@ -111,31 +105,25 @@ def _folder_key(path: str) -> str:
 # ---------------------------------------------------------------- zone hourly counts
 
 
-_ZONE_POSTS_SCHEMA = "zone_id long, hour timestamp_ntz, user_id long, ping_id long, batch long, day date"
+_POINTS_SCHEMA = (
+    "ping_id long, user_id long, time timestamp_ntz, received timestamp_ntz, lon double, lat double, batch long, day date"
+)
 _HOURLY_SCHEMA = "zone_id long, hour timestamp_ntz, pings long, users long, day date"
 
 
 def _hourly_updater(spark: SparkSession, zones_df: DataFrame, out_root: str):
-    posts_dir = join_path(out_root, "zone_posts")
+    posts_dir = join_path(out_root, "posts")
     hourly_dir = join_path(out_root, "hourly")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        inside = points_in_zones(dedupe_points(batch), zones_df).select(
-            "zone_id",
-            hour_start("time").alias("hour"),
-            "user_id",
-            "ping_id",
-            F.to_date("time").alias("day"),
-        )
         # Each micro-batch writes its own folder; a replayed batch overwrites it.
         target = join_path(posts_dir, f"batch={batch_id}")
-        inside.write.mode("overwrite").partitionBy("day").parquet(target)
-        touched = spark.read.schema("zone_id long, day date").parquet(target).select("day").distinct()
-        if touched.isEmpty():
-            return
-        every = spark.read.schema(_ZONE_POSTS_SCHEMA).parquet(posts_dir).join(F.broadcast(touched), "day", "left_semi")
-        counts = every.groupBy("zone_id", "hour", "day").agg(
-            F.count_distinct("ping_id").alias("pings"), F.count_distinct("user_id").alias("users")
+        dedupe_points(batch).withColumn("day", F.to_date("time")).write.mode("overwrite").partitionBy("day").parquet(target)
+        stored = spark.read.schema(_POINTS_SCHEMA)
+        touched = _of_days(stored.parquet(posts_dir), stored.parquet(target))
+        inside = points_in_zones(earliest_points(touched), zones_df)
+        counts = inside.groupBy("zone_id", hour_start("time").alias("hour"), F.to_date("time").alias("day")).agg(
+            F.count(F.lit(1)).alias("pings"), F.count_distinct("user_id").alias("users")
         )
         counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(hourly_dir)
 
@@ -146,11 +134,10 @@ def run_zone_hourly(spark: SparkSession, source: str, zones_df: DataFrame, out_r
                     file_glob: str = "*.parquet") -> DataFrame:
     """Place streamed posts in zones and keep the hourly rows current.
 
-    Every micro-batch keeps each post's earliest delivery within the batch, appends
-    its in-zone posts under the day they were posted, then
-    recounts only the days it touched (partition pruning on ``day``) and overwrites
-    just those days of the hourly table.  Counts are of distinct posts and posters, so
-    a copy delivered in a later batch changes nothing, and a late post corrects its hour.
+    Every micro-batch stores its posts under the day they were posted, then recounts only
+    the days it touched and overwrites just those days of the hourly table.  A post counts
+    where its earliest delivery lies, so a copy in a later batch changes nothing, and a
+    late post corrects its hour.
     """
     query = (
         read_feed(spark, source, file_glob)

@@ -51,39 +51,3 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, for one run of ``job``."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return join_path(job_folder(spark, job), f"run-{stamp}-{uuid.uuid4().hex[:8]}")
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make ``citylens`` importable in Python workers for pandas-based steps.
-
-    A zip of the package is written once per application to the shared folder and
-    added with ``addPyFile``.  When the shared folder is remote storage, the package is
-    expected to be installed on the executors (for example with ``--py-files``).
-    """
-    import os
-    import zipfile
-
-    import citylens
-
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(citylens.__file__))
-    target = join_path(shared_root(spark), _ROOT_NAME, "_code", f"{app}-{uuid.uuid4().hex[:8]}")
-    local_target = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local_target:
-        _SHIPPED.add(app)
-        return
-    os.makedirs(local_target, exist_ok=True)
-    archive = os.path.join(local_target, "citylens.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(app)

@@ -12,6 +12,7 @@ CASES = [
     ("zone_user_counts", pp.zone_user_counts, pp.ZONE_USER_COUNTS_SQL),
     ("moving_users", pp.moving_users, pp.MOVING_USERS_SQL),
     ("trajectory_extract", pp.trajectory_extract, pp.TRAJECTORY_EXTRACT_SQL),
+    ("trajectories_filtered", pp.trajectories_filtered, pp.TRAJECTORIES_FILTERED_SQL),
 ]
 
 
@@ -72,7 +73,7 @@ def test_trajectory_rules_on_hand_made_users(spark):
     df = spark.createDataFrame(rows, "ping_id long, user_id long, t string, lon double, lat double").withColumn(
         "time", F.to_timestamp_ntz("t")
     )
-    got = sorted((r.seq, r.lon) for r in pp.extract_trajectories(df, ring).collect())
+    got = sorted((r.seq, r.lon) for r in pp.extract_trajectories(df, strictly_inside(F.col("lon"), F.col("lat"), ring)).collect())
     assert got == [(1, 1.0), (1, 2.0), (2, 1.0), (2, 5.0)]
 
 

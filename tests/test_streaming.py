@@ -1,5 +1,6 @@
 import os
 import tempfile
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -9,6 +10,7 @@ from citylens.plans.pings import posts as pp
 from citylens.plans.traffic import counts as tc
 from citylens.streaming import counts as sc
 from citylens.streaming import posts as sp
+from citylens.sources.schemas import PINGS
 from row_comparison import assert_same_rows
 
 
@@ -50,6 +52,28 @@ def test_registered_stream_dedupe_matches_batch(spark, small_dir):
     assert_same_rows(got, pp.posts(spark, small_dir).collect())
 
 
+def test_late_copy_is_no_second_post(spark):
+    # Made-up posts: the copy comes ten days late and names another place, inside the zone.
+    work = tempfile.mkdtemp(prefix="stream-late-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    sent = datetime(2026, 3, 1, 9, 30)
+    for i, (days, place) in enumerate([(0, 50.0), (10, 5.0)]):
+        row = (7, 1, sent, sent + timedelta(days=days), {"type": "Point", "coordinates": [place, place]}, "made up", "web")
+        values = dict(zip(["ping_id", "user_id", "time", "received", "loc", "text", "source"], row))
+        frame = spark.createDataFrame([tuple(values.get(c) for c in PINGS.names)], PINGS)
+        frame.coalesce(1).write.parquet(os.path.join(work, f"staging-{i}"))
+    staged = [os.path.join(work, f"staging-{i}") for i in range(2)]
+    ring = [(0.0, 0.0), (10.0, 0.0), (10.0, 10.0), (0.0, 10.0)]
+    zones = spark.createDataFrame([(1, ring)], "zone_id long, ring array<struct<lon: double, lat: double>>")
+    for i in range(2):
+        _arrive(spark, staged, landing, [i])
+        posts = sp.run_dedupe(spark, landing, os.path.join(work, "posts"))
+        hourly = sp.run_zone_hourly(spark, landing, zones, os.path.join(work, "zones"))
+    assert [(r.ping_id, r.lon) for r in posts.collect()] == [(7, 50.0)]
+    assert hourly.collect() == []
+
+
 def test_zone_hourly_stream_counts_late_posts(spark, sf_dir):
     work = tempfile.mkdtemp(prefix="stream-zones-")
     landing = os.path.join(work, "landing")
