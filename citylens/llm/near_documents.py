@@ -27,7 +27,7 @@ COORDINATES = BANDS * BAND_ROWS
 MIN_AGREEMENT = 0.74
 #: Agreement of a pair can exceed what the triangle inequality allows by this much.
 NOISE = 0.1
-WORDS_AT_ONCE = 1 << 19
+WORDS_AT_ONCE = 1 << 18
 #: A bucket with more open members is split, and its parts are compared pair by pair.
 ROWS_PER_PART = 2048
 
@@ -85,7 +85,7 @@ def _sign(batches: Iterator) -> Iterator:
 
     for batch in batches:
         sizes = batch.column(1).value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-        words = batch.column(1).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+        words = batch.column(1).flatten().to_numpy(zero_copy_only=False).view(np.uint32)
         ends = np.concatenate([[0], np.cumsum(sizes)])
         lo = 0
         while lo < len(sizes):
@@ -103,9 +103,12 @@ def _sign(batches: Iterator) -> Iterator:
 
 
 def _hashed_words(text: Column) -> Column:
-    """Hashes of the lower-case words of a text; none for null and blank texts."""
+    """Hashes of the lower-case words of a text; none for null and blank texts.
+
+    32 bits a word halve what a task holds; a shingle mixes five of them into 64 bits.
+    """
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"\s+", " ")), " ")
-    return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
+    return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.hash(w))
 
 
 def _agreement(pairs: Iterator) -> Iterator:
