@@ -8,6 +8,7 @@ album-genre table, written side by side and published together.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +26,7 @@ from citylens.plans.catalog.models import (
 from citylens.operators.constraints import assert_clean
 from citylens.sources.sinks import SnapshotStore, write_parquet
 from citylens.sources.tables import read_table
-from citylens.workspace import join_path, new_run_folder
+from citylens.workspace import job_folder, join_path, new_run_folder
 
 OPS = ["insert", "modify", "delete"]
 YEAR_TEXT = r"^[0-9]{1,4}$"
@@ -142,27 +143,27 @@ def run_batch(spark: SparkSession, data_dir: str, out_root: str) -> SnapshotStor
     reviewed = review_changes(album_changes(spark, data_dir), model).checkpoint(eager=True)
     applied = apply_changes(reviewed, model)
     store = SnapshotStore(spark, out_root)
-    version = store.new_version()
-    staged = {
-        "album": store.stage(version, "album", applied.albums),
-        "album_genre": store.stage(version, "album_genre", applied.album_genre),
-        "rejected_changes": store.stage(version, "rejected_changes", applied.rejected),
-    }
-    album, album_genre = (spark.read.parquet(staged[name]) for name in ("album", "album_genre"))
-    assert_clean(check_model_b(model.artist, album, model.genre, album_genre))
-    store.commit(version, snapshots=staged)
+    store.publish(
+        {"album": applied.albums, "album_genre": applied.album_genre, "rejected_changes": applied.rejected},
+        lambda t: assert_clean(check_model_b(model.artist, t["album"], model.genre, t["album_genre"])),
+    )
     return store
 
 
+def album_store_root(spark: SparkSession, data_dir: str) -> str:
+    """The folder whose newest commit names the current album tables of one catalog."""
+    return join_path(job_folder(spark, "albums"), hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16])
+
+
 def album_changes_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The album table after the accepted changes of the batch."""
-    store = run_batch(spark, data_dir, new_run_folder(spark, "album_changes_apply"))
+    store = run_batch(spark, data_dir, album_store_root(spark, data_dir))
     return store.read("album").select("id", "artist_id", "title", "year")
 
 
 def album_genre_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The album-genre links after the accepted changes of the batch."""
-    store = run_batch(spark, data_dir, new_run_folder(spark, "album_genre_after_changes"))
+    store = run_batch(spark, data_dir, album_store_root(spark, data_dir))
     return store.read("album_genre").select("album_id", "genre")
 
 

@@ -41,7 +41,15 @@ def flat_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- model A
 
 
-def artists_a(flat: DataFrame) -> DataFrame:
+def _identified(rows: DataFrame, order: list, key: list[str], numbered: bool) -> DataFrame:
+    """``rows`` with an ``id``: dense numbers in ``order``, or just the natural key as a struct.
+
+    The struct serves joins as well and spares queries that show no ids the numbering.
+    """
+    return assign_dense_ids(rows, order) if numbered else rows.withColumn("id", F.struct(*key))
+
+
+def artists_a(flat: DataFrame, numbered: bool = True) -> DataFrame:
     """Releasing artists (ids 1..n by name, type), then members who release nothing.
 
     Members whose name equals no releasing artist's name are added as persons with ids
@@ -57,20 +65,21 @@ def artists_a(flat: DataFrame) -> DataFrame:
         .select("name", F.lit(PERSON).alias("type"))
     )
     both = releasing.withColumn("_group", F.lit(0)).unionByName(members.withColumn("_group", F.lit(1)))
-    return assign_dense_ids(both, ["_group", "name", "type"]).select("id", "name", "type")
+    return _identified(both, ["_group", "name", "type"], ["name", "type"], numbered).select("id", "name", "type")
 
 
-def labels_a(flat: DataFrame) -> DataFrame:
+def labels_a(flat: DataFrame, numbered: bool = True) -> DataFrame:
     """One label per distinct (label, headquarters) with a label name."""
     distinct = (
         flat.where(F.col("label").isNotNull())
         .select(F.col("label").alias("name"), F.col("headquarters").alias("location"))
         .distinct()
     )
-    return assign_dense_ids(distinct, ["name", F.col("location").asc_nulls_last()]).select("id", "name", "location")
+    order = ["name", F.col("location").asc_nulls_last()]
+    return _identified(distinct, order, ["name", "location"], numbered).select("id", "name", "location")
 
 
-def albums_a(flat: DataFrame, artists: DataFrame, labels: DataFrame) -> DataFrame:
+def albums_a(flat: DataFrame, artists: DataFrame, labels: DataFrame, numbered: bool = True) -> DataFrame:
     """One album row per distinct (title, year, genre, artist, label), with ids.
 
     A flat row joins every artist of its name and every label of its name; a row whose
@@ -90,10 +99,10 @@ def albums_a(flat: DataFrame, artists: DataFrame, labels: DataFrame) -> DataFram
         "artist_type",
         "label",
         "location",
-    ).dropDuplicates(["title", "year", "genre", "released_by", "published_by"])
-    return assign_dense_ids(
-        distinct, ["title", F.col("year").asc_nulls_last(), "genre", "released_by", "published_by"]
     )
+    key = ["title", "year", "genre", "released_by", "published_by"]
+    order = [F.col(c).asc_nulls_last() for c in key]
+    return _identified(distinct.dropDuplicates(key), order, key, numbered)
 
 
 def tracks_a(flat: DataFrame, albums: DataFrame) -> DataFrame:
@@ -130,19 +139,36 @@ class ModelA:
     artist_groups: DataFrame
 
 
-def build_model_a(flat: DataFrame) -> ModelA:
-    artists = artists_a(flat)
-    labels = labels_a(flat)
-    albums = albums_a(flat, artists, labels)
+def build_model_a(flat: DataFrame, numbered: bool = True) -> ModelA:
+    artists = artists_a(flat, numbered)
+    labels = labels_a(flat, numbered)
+    albums = albums_a(flat, artists, labels, numbered)
     return ModelA(artists, labels, albums, tracks_a(flat, albums), artist_groups_a(flat, artists))
 
 
-def model_a(spark: SparkSession, data_dir: str) -> ModelA:
-    return build_model_a(flat_catalog(spark, data_dir))
+def model_a(spark: SparkSession, data_dir: str, numbered: bool = True) -> ModelA:
+    return build_model_a(flat_catalog(spark, data_dir), numbered)
+
+
+def check_model_a(t: dict[str, DataFrame]) -> DataFrame:
+    return union_reports(
+        [
+            check_unique(t["artists"], "artists", ["id"]),
+            check_unique(t["artists"], "artists", ["name", "type"]),
+            check_unique(t["labels"], "labels", ["id"]),
+            check_unique(t["albums"], "albums", ["id"]),
+            check_not_null(t["albums"], "albums", ["id", "title", "genre"]),
+            check_foreign_key(t["albums"], "albums", ["released_by"], t["artists"], ["id"]),
+            check_foreign_key(t["albums"], "albums", ["published_by"], t["labels"], ["id"]),
+            check_foreign_key(t["tracks"], "tracks", ["is_on"], t["albums"], ["id"]),
+            check_foreign_key(t["artist_groups"], "artist_groups", ["artist_id"], t["artists"], ["id"]),
+            check_foreign_key(t["artist_groups"], "artist_groups", ["group_id"], t["artists"], ["id"]),
+        ]
+    )
 
 
 def normalize_a(spark: SparkSession, data_dir: str, out_root: str) -> SnapshotStore:
-    """Write the five model-A tables as one snapshot, then check keys and references."""
+    """Write the five model-A tables as one snapshot, once their keys and references are checked."""
     m = model_a(spark, data_dir)
     tables = {
         "artists": m.artists,
@@ -152,25 +178,7 @@ def normalize_a(spark: SparkSession, data_dir: str, out_root: str) -> SnapshotSt
         "artist_groups": m.artist_groups.select("artist_id", "group_id", "begin_year", "end_year"),
     }
     store = SnapshotStore(spark, out_root)
-    version = store.new_version()
-    store.commit(version, snapshots={n: store.stage(version, n, df) for n, df in tables.items()})
-    r = store.read
-    assert_clean(
-        union_reports(
-            [
-                check_unique(r("artists"), "artists", ["id"]),
-                check_unique(r("artists"), "artists", ["name", "type"]),
-                check_unique(r("labels"), "labels", ["id"]),
-                check_unique(r("albums"), "albums", ["id"]),
-                check_not_null(r("albums"), "albums", ["id", "title", "genre"]),
-                check_foreign_key(r("albums"), "albums", ["released_by"], r("artists"), ["id"]),
-                check_foreign_key(r("albums"), "albums", ["published_by"], r("labels"), ["id"]),
-                check_foreign_key(r("tracks"), "tracks", ["is_on"], r("albums"), ["id"]),
-                check_foreign_key(r("artist_groups"), "artist_groups", ["artist_id"], r("artists"), ["id"]),
-                check_foreign_key(r("artist_groups"), "artist_groups", ["group_id"], r("artists"), ["id"]),
-            ]
-        )
-    )
+    store.publish(tables, lambda t: assert_clean(check_model_a(t)))
     return store
 
 
@@ -200,28 +208,28 @@ def catalog_a_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_a_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Albums of model A, one row per album and genre, shown with artist and label."""
-    return model_a(spark, data_dir).albums.select(
+    return model_a(spark, data_dir, numbered=False).albums.select(
         "title", "year", "genre", "artist_name", "artist_type", "label", "location"
     )
 
 
 def catalog_a_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks of model A, attached to every album row sharing the title."""
-    return model_a(spark, data_dir).tracks.select(
+    return model_a(spark, data_dir, numbered=False).tracks.select(
         "name", "number", "title", "year", "genre", "artist_name", "label", "location"
     )
 
 
 def catalog_a_artist_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group memberships of model A with years."""
-    return model_a(spark, data_dir).artist_groups.select(
+    return model_a(spark, data_dir, numbered=False).artist_groups.select(
         "member_name", "member_type", "group_name", "group_type", "begin_year", "end_year"
     )
 
 
 def catalog_group_members(spark: SparkSession, data_dir: str, group: str = "Assorted Performers") -> DataFrame:
     """Members of the group(s) named ``group``, by begin year then name."""
-    g = model_a(spark, data_dir).artist_groups
+    g = model_a(spark, data_dir, numbered=False).artist_groups
     return (
         g.where(F.col("group_name") == group)
         .select(F.col("member_name").alias("name"), "begin_year", "end_year")
@@ -231,7 +239,7 @@ def catalog_group_members(spark: SparkSession, data_dir: str, group: str = "Asso
 
 def catalog_member_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every membership stint as (person, group)."""
-    g = model_a(spark, data_dir).artist_groups
+    g = model_a(spark, data_dir, numbered=False).artist_groups
     return g.select(F.col("member_name").alias("person"), F.col("group_name").alias("group"))
 
 
@@ -249,19 +257,19 @@ def _album_cols() -> list[str]:
 
 def catalog_discography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per artist, distinct albums released alone or by any group it was ever in."""
-    rows = artist_album_rows(model_a(spark, data_dir))
+    rows = artist_album_rows(model_a(spark, data_dir, numbered=False))
     return rows.select("artist", "title", "year", F.col("artist_name").alias("released_by"), "label").distinct()
 
 
 def catalog_artist_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per artist, distinct genres of its own and its groups' albums."""
-    rows = artist_album_rows(model_a(spark, data_dir))
+    rows = artist_album_rows(model_a(spark, data_dir, numbered=False))
     return rows.select("artist", "genre").distinct()
 
 
 def catalog_genre_albums(spark: SparkSession, data_dir: str, genre: str = "jazz") -> DataFrame:
     """Album rows in exactly ``genre``, by year (nulls last) then artist."""
-    a = model_a(spark, data_dir).albums
+    a = model_a(spark, data_dir, numbered=False).albums
     return (
         a.where(F.col("genre") == genre)
         .select("artist_name", "title", "year")
@@ -271,13 +279,13 @@ def catalog_genre_albums(spark: SparkSession, data_dir: str, genre: str = "jazz"
 
 def catalog_track_list(spark: SparkSession, data_dir: str, artist: str = "Assorted Performers") -> DataFrame:
     """Tracks of the artist's album rows, by title, number as text, then name."""
-    t = model_a(spark, data_dir).tracks
+    t = model_a(spark, data_dir, numbered=False).tracks
     return t.where(F.col("artist_name") == artist).select("title", "name", "number").orderBy("title", "number", "name")
 
 
 def catalog_label_location(spark: SparkSession, data_dir: str, location: str = "Port Aldren") -> DataFrame:
     """Album rows published by labels based in ``location``."""
-    a = model_a(spark, data_dir).albums
+    a = model_a(spark, data_dir, numbered=False).albums
     return a.where(F.col("location") == location).select("artist_name", "title", "year", "label")
 
 
@@ -342,7 +350,7 @@ def check_model_b(artist: DataFrame, album: DataFrame, genre: DataFrame, album_g
 
 
 def normalize_b(spark: SparkSession, data_dir: str, out_root: str) -> SnapshotStore:
-    """Write the four model-B tables as one snapshot, then check keys and references."""
+    """Write the four model-B tables as one snapshot, once their keys and references are checked."""
     m = model_b(spark, data_dir)
     tables = {
         "artist": m.artist,
@@ -351,10 +359,7 @@ def normalize_b(spark: SparkSession, data_dir: str, out_root: str) -> SnapshotSt
         "album_genre": m.album_genre,
     }
     store = SnapshotStore(spark, out_root)
-    version = store.new_version()
-    store.commit(version, snapshots={n: store.stage(version, n, df) for n, df in tables.items()})
-    r = store.read
-    assert_clean(check_model_b(r("artist"), r("album"), r("genre"), r("album_genre")))
+    store.publish(tables, lambda t: assert_clean(check_model_b(t["artist"], t["album"], t["genre"], t["album_genre"])))
     return store
 
 
@@ -418,7 +423,7 @@ def lookup_artist_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     names = read_table(spark, data_dir, "album_changes").where(F.col("artist_name").isNotNull()).select(
         F.col("artist_name").alias("name")
     ).distinct()
-    ids = model_b(spark, data_dir).artist.groupBy("name").agg(F.min("id").alias("artist_id"))
+    ids = artist_b(flat_catalog(spark, data_dir)).groupBy("name").agg(F.min("id").alias("artist_id"))
     return names.join(ids, "name", "left").select("name", "artist_id")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citylens.functions.geometry import ring_bounds, strictly_inside
@@ -206,6 +206,50 @@ def zone_distinct_users_approx(spark: SparkSession, data_dir: str, rsd: float =
     )
 
 
+def dwell_sessions(located: DataFrame, zones_df: DataFrame, max_gap: str = "1 hour") -> DataFrame:
+    """Runs of a user's successive posts inside one zone, none more than ``max_gap`` after the last.
+
+    Posts are put in order by user and day, so that a busy account is spread over many
+    tasks.  Only sessions that hold a day's first or last post can go on across midnight;
+    those, at most two per zone and day, are joined in a second step.  ``max_gap`` is at
+    most a day.
+    """
+    gap = F.expr(f"INTERVAL {max_gap}")
+    day = Window.partitionBy("user_id", "day").orderBy("time", "lon", "lat", "ping_id")
+    placed = located.select("ping_id", "user_id", "time", "lon", "lat", F.to_date("time").alias("day")).select(
+        "*", F.row_number().over(day).alias("n"), F.lead("time").over(day).isNull().alias("is_last")
+    )
+    inside = points_in_zones(placed, zones_df)
+    zone_day = Window.partitionBy("user_id", "zone_id", "day").orderBy("n")
+    goes_on = (F.lag("n").over(zone_day) == F.col("n") - 1) & (F.col("time") <= F.lag("time").over(zone_day) + gap)
+    within_day = (
+        inside.withColumn("starts", F.when(goes_on, 0).otherwise(1))
+        .withColumn("run", F.sum("starts").over(zone_day))
+        .groupBy("user_id", "zone_id", "day", "run")
+        .agg(
+            F.min("time").alias("entry_time"), F.max("time").alias("exit_time"), F.count("*").alias("posts"),
+            (F.min("n") == 1).alias("opens_day"), F.max("is_last").alias("closes_day"),
+        )
+    )
+    columns = ["user_id", "zone_id", "entry_time", "exit_time", "posts"]
+    at_edge = F.col("opens_day") | F.col("closes_day")
+    days = Window.partitionBy("user_id", "zone_id").orderBy("day", "run")
+    carried = F.col("opens_day") & F.lag("closes_day").over(days) & (F.col("entry_time") <= F.lag("exit_time").over(days) + gap)
+    across = (
+        within_day.where(at_edge)
+        .withColumn("starts", F.when(carried, 0).otherwise(1))
+        .withColumn("session", F.sum("starts").over(days))
+        .groupBy("user_id", "zone_id", "session")
+        .agg(F.min("entry_time").alias("entry_time"), F.max("exit_time").alias("exit_time"), F.sum("posts").alias("posts"))
+    )
+    return within_day.where(~at_edge).select(*columns).unionByName(across.select(*columns))
+
+
+def zone_dwell_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long users stay in each zone: entry, exit and number of posts of every session."""
+    return dwell_sessions(located_posts(spark, data_dir), zones(spark, data_dir))
+
+
 # ---------------------------------------------------------------- users and trajectories
 
 
@@ -393,3 +437,19 @@ ZONE_HOURLY_SQL = f"""
 SELECT zone_id, date_trunc('hour', time) AS hour, count(DISTINCT ping_id) AS pings, count(DISTINCT user_id) AS users
 FROM ({INSIDE_SQL}) GROUP BY 1, 2
 """
+
+ZONE_DWELL_SESSIONS_SQL = f"""
+WITH ordered AS (
+  SELECT ping_id, row_number() OVER (PARTITION BY user_id ORDER BY time, lon, lat, ping_id) AS n
+  FROM ({POSTS_SQL}) WHERE lon IS NOT NULL AND lat IS NOT NULL),
+placed AS (
+  SELECT i.user_id, i.zone_id, i.time, o.n, lag(o.n) OVER w AS last_n, lag(i.time) OVER w AS last_time
+  FROM ({INSIDE_SQL}) i JOIN ordered o USING (ping_id)
+  WINDOW w AS (PARTITION BY i.user_id, i.zone_id ORDER BY o.n)),
+numbered AS (
+  SELECT *, sum(CASE WHEN n = last_n + 1 AND time <= last_time + INTERVAL 1 HOUR THEN 0 ELSE 1 END)
+            OVER (PARTITION BY user_id, zone_id ORDER BY n) AS session
+  FROM placed)
+SELECT user_id, zone_id, min(time) AS entry_time, max(time) AS exit_time, count(*) AS posts
+FROM numbered GROUP BY user_id, zone_id, session
+"""

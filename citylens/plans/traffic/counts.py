@@ -111,13 +111,14 @@ def build_segments(wide: DataFrame) -> DataFrame:
 def volume_facts(wide: DataFrame, segments: DataFrame) -> DataFrame:
     """(segment_key, datetime, volume) for every input row and slot.
 
-    Rows find their segment with a null-safe join, so a station number that is not an
+    Rows find their segment before they fan out into slots, with a null-safe join, so a station number that is not an
     integer still lands on its (null-numbered) segment.
     """
-    long = unpivot_slots(wide, [*typed_segment_key(wide)])
+    rows = wide.select(*typed_segment_key(wide), "date", *slot_columns(wide.columns))
     seg = segments.select("segment_key", *[F.col(c).alias(f"_seg_{c}") for c in SEGMENT_KEY])
-    cond = [long[c].eqNullSafe(seg[f"_seg_{c}"]) for c in SEGMENT_KEY]
-    return long.join(seg, cond).select("segment_key", "datetime", cell_double(F.col("cell")).alias("volume"))
+    keyed = rows.join(seg, [rows[c].eqNullSafe(seg[f"_seg_{c}"]) for c in SEGMENT_KEY])
+    long = unpivot_slots(keyed, ["segment_key"], slot_columns(wide.columns))
+    return long.select("segment_key", "datetime", cell_double(F.col("cell")).alias("volume"))
 
 
 def load_problems(wide: DataFrame) -> DataFrame:
@@ -159,7 +160,7 @@ def load_counts(spark: SparkSession, wide: DataFrame, store_root: str, load_key:
     version = store.new_version()
     seg_path = store.stage(version, "segments", segments)
     facts = volume_facts(wide, spark.read.parquet(seg_path)).withColumn("day", F.to_date("datetime"))
-    store.stage_append(version, "volume", facts, partition_by=["day"])
+    store.stage_append(version, "volume", facts.hint("rebalance", "day"), partition_by=["day"])
     store.stage_append(version, "load_problems", load_problems(wide))
     store.commit(version, snapshots={"segments": seg_path}, appends=["volume", "load_problems"], load_key=load_key)
     return store

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,20 +55,17 @@ class SnapshotStore:
         self.log = join_path(self.root, "_commits")
         self._latest: dict | None = None
 
-    def _records(self) -> list[dict]:
-        try:
-            rows = self.spark.read.schema("version STRING, committed_at STRING, body STRING").json(self.log)
-            return [json.loads(r.body) for r in rows.orderBy("version").collect()]
-        except Exception as err:  # no commit yet
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return []
-            raise
-
     def latest(self) -> dict | None:
         """The newest commit record; read once per store object (one writer is assumed)."""
         if self._latest is None:
-            records = self._records()
-            self._latest = records[-1] if records else {}
+            try:
+                log = self.spark.read.schema("version STRING, committed_at STRING, body STRING").json(self.log)
+                newest = log.orderBy(F.desc("version")).first()
+                self._latest = json.loads(newest["body"]) if newest else {}
+            except Exception as err:  # no commit yet
+                if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+                    raise
+                self._latest = {}
         return self._latest or None
 
     def has_load(self, load_key: str) -> bool:
@@ -117,6 +115,16 @@ class SnapshotStore:
         self._latest = body
         return body
 
+    def publish(self, tables: dict[str, DataFrame], check: Callable[[dict[str, DataFrame]], None]) -> None:
+        """Write new snapshot tables together; readers switch to them once ``check`` accepts them as written.
+
+        If ``check`` raises, readers keep the snapshot they had.
+        """
+        version = self.new_version()
+        staged = {name: self.stage(version, name, df) for name, df in tables.items()}
+        check({name: self.spark.read.parquet(path) for name, path in staged.items()})
+        self.commit(version, snapshots=staged)
+
     def read(self, name: str) -> DataFrame:
         latest = self.latest()
         if not latest or name not in latest["tables"]:

@@ -10,6 +10,7 @@ CASES = [
     ("pings_bad_locations", pp.pings_bad_locations, pp.PINGS_BAD_LOCATIONS_SQL),
     ("pings_within_zones", pp.pings_within_zones, pp.PINGS_WITHIN_ZONES_SQL),
     ("zone_user_counts", pp.zone_user_counts, pp.ZONE_USER_COUNTS_SQL),
+    ("zone_dwell_sessions", pp.zone_dwell_sessions, pp.ZONE_DWELL_SESSIONS_SQL),
     ("moving_users", pp.moving_users, pp.MOVING_USERS_SQL),
     ("trajectory_extract", pp.trajectory_extract, pp.TRAJECTORY_EXTRACT_SQL),
     ("trajectories_filtered", pp.trajectories_filtered, pp.TRAJECTORIES_FILTERED_SQL),
@@ -94,3 +95,26 @@ def test_sample_trajectory_users_keeps_rows_unchanged(spark, sf_dir):
     full = pp.trajectories(spark, sf_dir)
     assert sample.select("seq").distinct().count() == min(5, full.select("seq").distinct().count())
     assert sample.join(full, ["seq", "time", "lon", "lat"], "left_anti").count() == 0
+
+
+def test_dwell_sessions_end_at_gaps_and_posts_outside(spark):
+    zones = spark.createDataFrame(
+        [(1, [(0.0, 0.0), (2.0, 0.0), (2.0, 2.0), (0.0, 2.0)])], "zone_id long, ring array<struct<lon: double, lat: double>>"
+    )
+    posts = [
+        ("03-01 10:00:00", 1.0), ("03-01 11:00:00", 1.0),  # exactly an hour goes on
+        ("03-01 12:00:01", 1.0),  # a second more does not
+        ("03-01 12:10:00", 5.0),  # outside
+        ("03-01 12:20:00", 1.0),
+        ("03-01 23:40:00", 1.0), ("03-02 00:20:00", 1.0), ("03-02 01:00:00", 1.5),  # across midnight
+        ("03-02 23:50:00", 1.0), ("03-03 00:10:00", 5.0), ("03-03 00:20:00", 1.0),
+    ]
+    rows = [(i, 7, f"2026-{at}", x, 1.0) for i, (at, x) in enumerate(posts)]
+    located = spark.createDataFrame(rows, "ping_id long, user_id long, time string, lon double, lat double").withColumn(
+        "time", F.col("time").cast("timestamp_ntz")
+    )
+    got = pp.dwell_sessions(located, zones).orderBy("entry_time").collect()
+    assert [(f"{r.entry_time:%d %H:%M}", f"{r.exit_time:%d %H:%M}", r.posts) for r in got] == [
+        ("01 10:00", "01 11:00", 2), ("01 12:00", "01 12:00", 1), ("01 12:20", "01 12:20", 1),
+        ("01 23:40", "02 01:00", 3), ("02 23:50", "02 23:50", 1), ("03 00:20", "03 00:20", 1),
+    ]

@@ -58,3 +58,8 @@ def test_located_posts_never_read_text(spark, sf_dir):
 def test_search_plans_broadcast_small_sides_only(spark, sf_dir):
     plan = _plan(cat.search_by_genre(spark, sf_dir))
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+@pytest.mark.parametrize("fn", [cat.catalog_discography, cat.catalog_track_list, cat.catalog_label_location], ids=lambda f: f.__name__)
+def test_catalog_queries_without_ids_number_nothing(spark, sf_dir, fn):
+    assert "ExistingRDD" not in _plan(fn(spark, sf_dir))

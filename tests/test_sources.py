@@ -1,6 +1,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from citylens.functions.text import album_line, coordinate_text
@@ -67,3 +68,14 @@ def test_snapshot_store_publishes_together(spark):
     store.stage_append(v4, "facts", spark.range(5))  # a load that stopped before its commit
     assert store.read("facts").count() == 2
     assert store.has_load("first") and not store.has_load("second")
+
+
+def test_failed_check_leaves_the_old_snapshot(spark, tmp_path):
+    def refuse(tables):
+        raise ValueError("refused")
+
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    store.publish({"t": spark.range(3)}, lambda tables: None)
+    with pytest.raises(ValueError, match="refused"):
+        store.publish({"t": spark.range(5)}, refuse)
+    assert SnapshotStore(spark, store.root).read("t").count() == 3
