@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 
 # A slot column: _<h1>_<m1>_<h2>_<m2><am|pm>, the suffix belonging to the slot's end.
 SLOT_NAME = re.compile(r"^_(\d{1,2})_(\d{2})_(\d{1,2})_(\d{2})(am|pm)$")
+# The same slot in the header of a delivered file: 11:00-12:00 PM.
+SLOT_HEADER = re.compile(r"^\s*(\d{1,2}):(\d{2})\s*-\s*(\d{1,2}):(\d{2})\s*([AP]M)\s*$", re.I)
+
+
+def slot_name(header: str) -> str:
+    """The slot column that a file's header names; other headers stay as they are."""
+    match = SLOT_HEADER.match(header)
+    return f"_{'_'.join(match.groups()[:4])}{match[5].lower()}" if match else header
 
 
 def is_slot(name: str) -> bool:

@@ -9,6 +9,7 @@ when the plan is built, never per row in Python.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,13 +21,14 @@ from citylens.functions.slots import (
     parse_count_date,
     slot_columns,
     slot_end,
+    slot_name,
 )
 from citylens.functions.streets import street_key
 from citylens.functions.text import strip_outer
 from citylens.operators.keys import assign_dense_ids, upsert_keys
-from citylens.sources.schemas import hourly_slot_names
+from citylens.sources.schemas import COUNT_ID_COLUMNS, hourly_slot_names
 from citylens.sources.sinks import SnapshotStore, write_parquet
-from citylens.sources.tables import read_table, table_path
+from citylens.sources.tables import read_table, read_wide_csv, table_path
 from citylens.workspace import job_folder, join_path, new_run_folder
 
 SEGMENT_KEY = ["segment_id", "road", "fromroad", "toroad", "direction"]
@@ -174,22 +176,34 @@ def loaded_volume(store: SnapshotStore) -> DataFrame:
     )
 
 
+def _files_key(rows: DataFrame) -> str:
+    """A key for the files beneath ``rows`` by their names, sizes and modification times."""
+    file = F.concat_ws("|", "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = rows.agg(F.array_sort(F.collect_set(file)).cast("string")).first()[0]
+    return hashlib.sha1(files.encode()).hexdigest()[:16]
+
+
 def traffic_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the counts into segments and volume; returns the loaded facts with their keys.
 
-    The store lives in a folder tied to the input files' names, sizes and times, so running
-    the load again finds the committed load, and changed input is loaded anew.
+    The store lives in a folder tied to the input files, so running the load again finds the
+    committed load, and changed input is loaded anew.
     """
-    import hashlib
-
-    source = table_path(data_dir, "counts_wide")
-    file = F.concat_ws("|", "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    files = spark.read.parquet(source).agg(F.array_sort(F.collect_set(file)).cast("string")).first()[0]
-    key = hashlib.sha1(files.encode()).hexdigest()[:16]
+    key = _files_key(spark.read.parquet(table_path(data_dir, "counts_wide")))
     store = load_counts(spark, counts_wide(spark, data_dir), join_path(job_folder(spark, "traffic_load"), key), load_key=key)
     return loaded_volume(store)
 
 
+def load_counts_csv(spark: SparkSession, folder: str, store_root: str) -> DataFrame:
+    """Load headed comma-separated count files into the store at ``store_root``; returns its facts.
+
+    A file has the seven identity columns, then a column per slot, such as ``11:00-12:00 PM``.
+    """
+    wide = read_wide_csv(spark, folder, COUNT_ID_COLUMNS)
+    wide = wide.withColumnsRenamed({c: slot_name(c) for c in wide.columns})
+    return loaded_volume(load_counts(spark, wide, store_root, load_key=_files_key(spark.read.text(folder))))
+
+
 def segments_upsert(spark: SparkSession, data_dir: str, before: str = "03/15/2026") -> DataFrame:
     """Find or create segment ids for all rows against the dimension of earlier rows.
 

@@ -24,15 +24,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
     return spark.read.schema(schema or TABLES[name]).parquet(table_path(data_dir, name))
 
 
+#: Stands for an empty cell while a file is read, to tell it from quoted empty text.
+NO_CELL = "\0"
+
+
 def read_wide_csv(spark: SparkSession, path: str, id_columns: list[str]) -> DataFrame:
     """Read a headed counts CSV with any number of slot columns, every cell as text.
 
     The first ``len(id_columns)`` columns are renamed by position; the remaining header
-    names are the slot names.  Nothing is trimmed.
+    names are the slot names.  Nothing is trimmed, quoted cells may hold line breaks, and
+    an empty cell is null unless it is quoted.
     """
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("multiLine", True)
+        .option("lineSep", "\n")
+        .option("escape", '"')
+        .option("nullValue", NO_CELL)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -7,7 +7,7 @@ from citylens.functions.slots import slot_end
 from citylens.functions.streets import street_key
 from citylens.plans.traffic import counts as tc
 from citylens.plans.traffic import maps as tm
-from citylens.sources.schemas import hourly_slot_names
+from citylens.sources.schemas import COUNT_ID_COLUMNS, hourly_slot_names
 from row_comparison import assert_same_rows, duck_rows
 
 CASES = [
@@ -102,3 +102,20 @@ def test_quantiles_within_rank_error(spark, sf_dir):
             lo = sum(1 for x in vs if x < v) + 1
             hi = sum(1 for x in vs if x <= v)
             assert lo - tol <= target <= hi + tol
+
+
+def test_csv_load_keeps_names_exactly(spark, tmp_path):
+    # Made-up street names with every kind of mark that text files must quote.
+    names = [' A  "B", C ', "back\\slash\\", "two\nlines", "carriage\r\nreturn", "Été", "", "\\\"", "plain"]
+    rows = [(str(i), "7", n, "x", "y", "NB", "03/05/2026", "12", None if i else "-") for i, n in enumerate(names)]
+    columns = [*COUNT_ID_COLUMNS, "11:00-12:00 PM", "11:00-12:00 AM"]
+    folder = str(tmp_path / "files")
+    quoted = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"'
+    (tmp_path / "files").mkdir()
+    for part in (0, 1):
+        lines = [columns, *rows[part::2]]
+        text = "".join(",".join(map(quoted, line)) + "\n" for line in lines)
+        (tmp_path / "files" / f"{part}.csv").write_bytes(text.encode())
+    loaded = tc.load_counts_csv(spark, folder, str(tmp_path / "store")).collect()
+    assert sorted((r.road, f"{r.datetime:%d %H}", r.volume) for r in loaded if r.volume) == sorted((n, "05 12", 12.0) for n in names)
+    assert len(loaded) == 2 * len(names) and {r.datetime.hour for r in loaded} == {0, 12}
