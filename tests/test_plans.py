@@ -1,6 +1,5 @@
 """Physical plans stay Spark-native: no row-at-a-time Python, no nested-loop or Cartesian
-joins (except the one query whose result is a product), no global single-task windows,
-and scans read only the columns a job needs."""
+joins, no global single-task windows, and scans read only the columns a job needs."""
 
 import pytest
 
