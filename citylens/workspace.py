@@ -27,9 +27,9 @@ def shared_root(spark: SparkSession) -> str:
             raise ValueError(
                 "spark.checkpoint.dir is not set; name a folder on shared storage for this cluster"
             )
-        base = tempfile.mkdtemp(prefix="citylens-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="citylens-"))
+        base = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
     return base.rstrip("/")
 
