@@ -6,6 +6,8 @@ of the signature's coordinates.  The earliest dart of a coordinate is its value,
 documents agree in a coordinate with the probability of their weighted Jaccard similarity.
 Throwing stops at a time by which a document has hit nearly all coordinates, so the work
 follows its length, not its length times the signature's.
+
+Signatures only propose pairs.  A pair is linked by the similarity of its shingles themselves.
 """
 
 from __future__ import annotations
@@ -23,13 +25,13 @@ from citylens.workspace import shared_root
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 6
 COORDINATES = BANDS * BAND_ROWS
-#: Agreement that counts as similar: 0.8, less two standard deviations of the estimate.
-MIN_AGREEMENT = 0.74
-#: Agreement of a pair can exceed what the triangle inequality allows by this much.
-NOISE = 0.1
+#: Weighted Jaccard similarity from which documents are near duplicates.
+MIN_SIMILARITY = 0.8
+#: Agreement from which a pair's shingles are compared: 3.5 standard deviations below that.
+MIN_AGREEMENT = 0.7
 WORDS_AT_ONCE = 1 << 18
-#: A bucket with more open members is split, and its parts are compared pair by pair.
-ROWS_PER_PART = 2048
+#: A bucket with more open members, or longer ones, is split, and its parts are compared pair by pair.
+ROWS_PER_PART, WORDS_PER_PART = 2048, 1 << 22
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -80,12 +82,40 @@ def signatures(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return earliest.astype(np.uint32).reshape(-1, COORDINATES)
 
 
+def similarities(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """Weighted Jaccard similarity of the shingles of each document in ``a`` and its partner in ``b``."""
+    sizes = np.array([*map(len, a), *map(len, b)])
+    ends = np.cumsum(sizes[: len(a)] + sizes[len(a) :])
+    found, lo = [np.zeros(0)], 0
+    while lo < len(a):
+        hi = max(lo + 1, int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + WORDS_AT_ONCE, "right")))
+        unit, doc = _units(np.concatenate(a[lo:hi] + b[lo:hi]), np.concatenate([sizes[lo:hi], sizes[len(a) + lo : len(a) + hi]]))
+        pair = doc % (hi - lo)
+        key = _mixed(unit + pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        order = np.argsort(key)
+        key = key[order]
+        common = np.bincount(pair[order[1:]][key[1:] == key[:-1]], minlength=hi - lo)
+        found.append(common / (np.bincount(pair, minlength=hi - lo) - common))
+        lo = hi
+    return np.concatenate(found)
+
+
+def _flat(column) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed words of all documents of an Arrow column, and their numbers."""
+    sizes = column.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    return column.flatten().to_numpy(zero_copy_only=False).view(np.uint32), sizes
+
+
+def _each(column) -> list[np.ndarray]:
+    words, sizes = _flat(column)
+    return np.split(words, np.cumsum(sizes)[:-1]) if len(sizes) else []
+
+
 def _sign(batches: Iterator) -> Iterator:
     import pyarrow as pa
 
     for batch in batches:
-        sizes = batch.column(1).value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-        words = batch.column(1).flatten().to_numpy(zero_copy_only=False).view(np.uint32)
+        words, sizes = _flat(batch.column(1))
         ends = np.concatenate([[0], np.cumsum(sizes)])
         lo = 0
         while lo < len(sizes):
@@ -111,25 +141,41 @@ def _hashed_words(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.hash(w))
 
 
-def _agreement(pairs: Iterator) -> Iterator:
+def _compare(pairs: Iterator) -> Iterator:
     import pyarrow as pa
 
     for batch in pairs:
-        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, COORDINATES) for c in (2, 3))
-        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array((a == b).mean(1))], ["id", "center", "alike"])
+        alike = similarities(_each(batch.column(2)), _each(batch.column(3)))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(alike)], ["id", "center", "alike"])
 
 
 def _stars(group: list) -> tuple[np.ndarray, np.ndarray]:
-    """Links among the members of one bucket, each to the smallest member it leads to."""
-    ids, parts, across = np.array([r[0] for r in group]), np.array([r[1] for r in group]), group[0][2]
+    """Links among the members of one bucket, each to the smallest member it leads to.
+
+    Members are ``id, part, settled, signature, words``, and the settled ones belong together.
+    """
+    ids, parts, settled = (np.array([r[k] for r in group]) for k in range(3))
     rows = np.frombuffer(b"".join(r[3] for r in group), np.uint32).reshape(len(ids), -1)
+    words, across = [r[4] for r in group], len(set(parts)) > 1
     parent, step = np.arange(len(ids)), max(1, (1 << 22) // (len(ids) * COORDINATES))
-    for lo in range(0, len(ids), step):
-        near = (rows[lo : lo + step, None] == rows[None, lo:]).mean(2) >= MIN_AGREEMENT
+    joined, single = np.flatnonzero(settled), np.flatnonzero(~settled)
+    merge(parent, joined[1:], joined[:-1])
+    for lo in range(0, len(single), step):
+        left = single[lo : lo + step]
+        agreement = (rows[left, None] == rows[None]).mean(2)
+        near = (agreement >= MIN_AGREEMENT) & (settled | (left[:, None] < np.arange(len(ids))))
         if across:
-            near &= parts[lo : lo + step, None] != parts[None, lo:]
+            near &= parts[left, None] != parts
         a, b = np.nonzero(near)
-        merge(parent, a + lo, b + lo)
+        # The likeliest pairs come first: most others are then connected and need no comparison.
+        order = np.argsort(-agreement[a, b])
+        a, b, take = left[a[order]], b[order], len(left)
+        while len(a):
+            alike = similarities([words[k] for k in a[:take]], [words[k] for k in b[:take]]) >= MIN_SIMILARITY
+            merge(parent, a[:take][alike], b[:take][alike])
+            a, b, take = a[take:], b[take:], 2 * take
+            apart = roots(parent, a) != roots(parent, b)
+            a, b = a[apart], b[apart]
     root = roots(parent, np.arange(len(ids)))
     linked = root != np.arange(len(ids))
     return ids[linked], ids[root[linked]]
@@ -141,16 +187,17 @@ def _bucket_links(batches: Iterator) -> Iterator:
 
     import pyarrow as pa
 
-    rows = (r for b in batches for r in zip(*[c.to_pylist() for c in b.columns]))
+    rows = (r for b in batches for r in zip(*[c.to_pylist() for c in b.columns[:-1]], _each(b.columns[-1])))
     for _, group in itertools.groupby(rows, key=lambda r: r[:3]):
-        a, b = _stars([(r[3], r[4], r[1] != r[2], r[5]) for r in group])
+        a, b = _stars([r[3:] for r in group])
         if len(a):
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
-def similar_pairs(signed: DataFrame) -> DataFrame:
-    """Links ``a, b`` that connect all ``id`` whose signatures share a band and agree.
+def similar_pairs(signed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a, b`` that connect all ``id`` whose signatures share a band and whose texts are similar.
 
+    ``signed`` has ``id, signature, bands`` and ``texts`` the ``text`` of each ``id``.
     Every bucket compares its members with its smallest one, which settles it when all are
     similar to that, however many they are.  Members that aren't stay open, with those that
     the triangle inequality doesn't keep from being similar to them; the open ones are
@@ -159,27 +206,32 @@ def similar_pairs(signed: DataFrame) -> DataFrame:
     banded = signed.select("id", F.explode("bands").alias("key"))
     centers = banded.groupBy("key").agg(F.min("id").alias("center"), F.max("id").alias("last")).where("center <> last")
     members = banded.join(if_small(centers.select("key", "center").checkpoint()), "key").where("id <> center").checkpoint()
-    signature = signed.select("id", "signature")
+    met = members.select(F.explode(F.array("id", "center")).alias("id")).distinct().checkpoint()
+    words = texts.join(if_small(met), "id").select("id", _hashed_words(F.col("text")).alias("words")).checkpoint()
     compared = (
-        members.select("id", "center").distinct().join(signature, "id")
-        .join(signature.select(F.col("id").alias("center"), F.col("signature").alias("other")), "center")
-        .select("id", "center", "signature", "other")
-        .mapInArrow(_agreement, "id long, center long, alike double")
+        members.select("id", "center").distinct().join(words, "id")
+        .join(words.select(F.col("id").alias("center"), F.col("words").alias("other")), "center")
+        .select("id", "center", "words", "other")
+        .mapInArrow(_compare, "id long, center long, alike double")
         .checkpoint()
     )
-    settled = compared.where(F.col("alike") >= MIN_AGREEMENT).select(F.col("id").alias("a"), F.col("center").alias("b"))
+    similar = F.col("alike") >= MIN_SIMILARITY
+    settled = compared.where(similar).select(F.col("id").alias("a"), F.col("center").alias("b"))
     judged = members.join(compared, ["id", "center"])
-    far = judged.where(F.col("alike") < MIN_AGREEMENT).groupBy("key").agg(F.max("alike").alias("nearest"))
-    reach = 1 - MIN_AGREEMENT + NOISE
-    rest = judged.join(far, "key").where((F.col("alike") < MIN_AGREEMENT) | (F.col("alike") <= F.col("nearest") + reach))
-    sizes = rest.groupBy("key").count().where("count > 1")
+    far = judged.where(~similar).groupBy("key").agg(F.max("alike").alias("nearest"))
+    reach = 1 - MIN_SIMILARITY + 1e-9
+    rest = judged.join(far, "key").where(~similar | (F.col("alike") <= F.col("nearest") + reach))
+    rest = rest.select("key", "id", similar.alias("settled")).join(words.select("id", F.size("words").alias("n")), "id").checkpoint()
+    sizes = rest.groupBy("key").agg(F.count("*").alias("count"), F.sum("n").alias("volume")).where("count > 1")
+    parts = F.ceil(F.greatest(F.col("count") / ROWS_PER_PART, F.col("volume") / WORDS_PER_PART))
     open_members = (
-        rest.select("key", "id").join(sizes, "key")
-        .withColumn("parts", F.ceil(F.col("count") / ROWS_PER_PART).cast("int"))
+        rest.join(sizes, "key")
+        .withColumn("parts", parts.cast("int"))
         .withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .join(signature, "id")
-        .select("key", F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j"), "id", "part", "signature")
+        .join(signed.select("id", "signature"), "id")
+        .join(words, "id")
+        .select("key", F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j"), "id", "part", "settled", "signature", "words")
     )
     dealt = open_members.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
     return settled.union(dealt.mapInArrow(_bucket_links, "a long, b long"))
@@ -188,14 +240,15 @@ def similar_pairs(signed: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, class_id, kept`` for every row of ``docs`` (``doc_id`` long, and ``text``).
 
-    A class joins documents that are linked by similarities of 0.8 or more; ``class_id`` is
+    A class joins documents that are linked by similarities of 0.8 or more, computed exactly; ``class_id`` is
     its smallest ``doc_id``, whose row is ``kept``.  Case and white space don't count, and
     documents of the same words are compared once.  Null, empty and blank texts equal each
     other.  Rows with one ``doc_id`` count as one document (by the first of its classes), and
     rows without one are left out.
     """
     shared_root(docs.sparkSession)
-    worded = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), _hashed_words(F.col("text")).alias("words"))
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
+    worded = texts.select("id", _hashed_words(F.col("text")).alias("words"))
     content = [F.xxhash64("words").alias("content"), F.coalesce(F.size("words"), F.lit(0)).alias("n")]
     copies = worded.select("id", *content).checkpoint()
     first = copies.groupBy("content", "n").agg(F.min("id").alias("first"))
@@ -204,7 +257,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = worded.where(F.size("words") > 0).join(once, "id").select("id", "words").mapInArrow(
         _sign, "id long, signature binary, bands array<long>"
     )
-    classes = connected_components(similar_pairs(signed.checkpoint()))
+    classes = connected_components(similar_pairs(signed.checkpoint(), texts))
     found = members.join(classes.select(F.col("id").alias("first"), "component"), "first", "left")
     class_id = F.min(F.coalesce("component", "first")).alias("class_id")
     return found.groupBy(F.col("id").alias("doc_id")).agg(class_id).withColumn("kept", F.col("doc_id") == F.col("class_id"))

@@ -59,5 +59,21 @@ def test_classes_of_copies(spark, monkeypatch, part):
         assert kept.columns == df.columns and {r.doc_id for r in kept.collect()} == set(first.values())
 
 
+@pytest.mark.parametrize("changed, alike", [(43, True), (46, False), (50, False)])
+def test_links_follow_the_texts_not_the_estimate(spark, changed, alike):
+    rng = np.random.default_rng(7)
+    texts = []
+    for _ in range(40):
+        base = rng.integers(0, 100_000, 400).astype(str)
+        far, near = base.copy(), base.copy()
+        far[-80:] = "far"  # similar to neither, but often the first of their bucket
+        near[:changed] = rng.integers(0, 100_000, changed).astype(str)
+        texts += [" ".join(x) for x in (far, base, near)]
+    assert all((similarity(*texts[i + 1 : i + 3]) >= 0.8) == alike for i in range(0, 120, 3))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates(df).collect()}
+    assert got == {i: i - (alike and i % 3 == 2) for i in range(120)}
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
