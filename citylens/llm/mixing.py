@@ -129,11 +129,25 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars:
     return placed.select("document", slot.alias("slot"), (slot / total).alias("progress"), "volume_before")
 
 
+def with_mixed_place(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``mixed_place``, from which :func:`by_mixed_place` restores the mixed order."""
+    return mix_sources(docs).select("document.*", F.struct("progress", "slot", "volume_before").alias("mixed_place"))
+
+
+def by_mixed_place(placed: DataFrame) -> DataFrame:
+    """Rows with a ``mixed_place``, laid out in the mixed order from partition to partition.
+
+    Files don't keep an order among themselves when they are read, so readers of a stored
+    table call this again.
+    """
+    partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid = placed.repartitionById(partitions, F.floor(F.col("mixed_place.progress") * partitions).cast("int"))
+    return laid.sortWithinPartitions("mixed_place.slot", "mixed_place.volume_before")
+
+
 def in_mixed_order(docs: DataFrame) -> DataFrame:
     """``docs`` with its own columns, laid out in the mixed order from partition to partition."""
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    mixed = mix_sources(docs).repartitionById(partitions, F.floor(F.col("progress") * partitions).cast("int"))
-    return mixed.sortWithinPartitions("slot", "volume_before").select("document.*")
+    return by_mixed_place(with_mixed_place(docs)).drop("mixed_place")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,13 +30,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Lay the documents out so that sources follow balanced weights throughout."""
-    return mixing.in_mixed_order(docs)
+    """Give each document its place in an order in which sources follow balanced weights throughout."""
+    return mixing.with_mixed_place(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into training sequences."""
-    return packing.pack_documents(docs, packing.default_tokenizer_file())
+    """Tokenize the documents in their mixed order and pack them into training sequences."""
+    return packing.pack_documents(mixing.by_mixed_place(docs), packing.default_tokenizer_file())
 
 
 STAGES = [
