@@ -37,20 +37,16 @@ def genre_items(genres: Column) -> Column:
     return F.transform(F.split(genres, ","), lambda g: F.trim(g))
 
 
-def review_changes(changes: DataFrame, model: ModelB) -> DataFrame:
-    """One row per change: its parsed values, ``reasons`` (sorted) and ``accepted``."""
+def check_values(changes: DataFrame, model: ModelB) -> DataFrame:
+    """``changes`` with the values they ask for, and ``faults``: what is wrong whatever state the albums are in.
+
+    Adds ``artist_id``, ``new_year`` and ``genre_items``.
+    """
     op = F.col("op")
     is_edit = op.isin("modify", "delete")
     writes = op.isin("insert", "modify")
     artist_ids = model.artist.groupBy(F.col("name").alias("_artist")).agg(F.min("id").alias("artist_id"))
-    album_ids = model.album.select(F.col("id").alias("_album"))
     genres = model.genre.select(F.col("genre").alias("_item"))
-
-    named = (
-        changes.where(is_edit & F.col("album_id").isNotNull())
-        .groupBy(F.col("album_id").alias("_named"))
-        .agg(F.count(F.lit(1)).alias("_times"))
-    )
     items = changes.select("change_id", F.posexplode(genre_items(F.col("genres"))).alias("_pos", "_item"))
     per_change_items = (
         items.join(genres.withColumn("_known", F.lit(True)), "_item", "left")
@@ -61,12 +57,7 @@ def review_changes(changes: DataFrame, model: ModelB) -> DataFrame:
             (F.count(F.lit(1)) - F.count_distinct("_item")).alias("_repeats"),
         )
     )
-    j = (
-        changes.join(artist_ids, F.col("artist_name") == F.col("_artist"), "left")
-        .join(album_ids, F.col("album_id") == F.col("_album"), "left")
-        .join(named, F.col("album_id") == F.col("_named"), "left")
-        .join(per_change_items, "change_id", "left")
-    )
+    j = changes.join(artist_ids, F.col("artist_name") == F.col("_artist"), "left").join(per_change_items, "change_id", "left")
     year_text = F.trim(F.col("year"))
     bad_genres = (
         F.col("genres").isNull() | (F.col("_empty") > 0) | (F.col("_unknown") > 0) | (F.col("_repeats") > 0)
@@ -74,23 +65,47 @@ def review_changes(changes: DataFrame, model: ModelB) -> DataFrame:
     checks = [
         F.when(~op.isin(*OPS) | op.isNull(), F.lit("bad_op")),
         F.when(is_edit & F.col("album_id").isNull(), F.lit("no_album")),
-        F.when((op == "modify") & F.col("album_id").isNotNull() & F.col("_album").isNull(), F.lit("unknown_album")),
-        F.when(is_edit & (F.col("_times") > 1), F.lit("conflict")),
         F.when(writes & (F.col("title").isNull() | (F.col("title") == "")), F.lit("empty_title")),
         F.when(writes & F.col("artist_id").isNull(), F.lit("unknown_artist")),
         F.when(writes & (year_text.isNull() | ~year_text.rlike(YEAR_TEXT)), F.lit("bad_year")),
         F.when(writes & bad_genres, F.lit("bad_genres")),
     ]
-    reasons = F.array_sort(F.filter(F.array(*checks), lambda r: r.isNotNull()))
+    return j.select(
+        *[j[c] for c in changes.columns],
+        "artist_id",
+        F.when(year_text.rlike(YEAR_TEXT), year_text.cast("int")).alias("new_year"),
+        genre_items(F.col("genres")).alias("genre_items"),
+        F.array_compact(F.array(*checks)).alias("faults"),
+    )
+
+
+def review_changes(changes: DataFrame, model: ModelB) -> DataFrame:
+    """One row per change: its parsed values, ``reasons`` (sorted) and ``accepted``."""
+    is_edit = F.col("op").isin("modify", "delete")
+    album_ids = model.album.select(F.col("id").alias("_album"))
+    named = (
+        changes.where(is_edit & F.col("album_id").isNotNull())
+        .groupBy(F.col("album_id").alias("_named"))
+        .agg(F.count(F.lit(1)).alias("_times"))
+    )
+    j = (
+        check_values(changes, model)
+        .join(album_ids, F.col("album_id") == F.col("_album"), "left")
+        .join(named, F.col("album_id") == F.col("_named"), "left")
+    )
+    of_albums = F.array(
+        F.when((F.col("op") == "modify") & F.col("album_id").isNotNull() & F.col("_album").isNull(), F.lit("unknown_album")),
+        F.when(is_edit & (F.col("_times") > 1), F.lit("conflict")),
+    )
     return j.select(
         "change_id",
         "op",
         "album_id",
         "title",
         "artist_id",
-        F.when(year_text.rlike(YEAR_TEXT), year_text.cast("int")).alias("year"),
-        genre_items(F.col("genres")).alias("genre_items"),
-        reasons.alias("reasons"),
+        F.col("new_year").alias("year"),
+        "genre_items",
+        F.array_sort(F.concat("faults", F.array_compact(of_albums))).alias("reasons"),
     ).withColumn("accepted", F.size("reasons") == 0)
 
 

@@ -211,6 +211,11 @@ _KEYED_SQL = f"""
 SELECT *, least(k_road, k_cross) AS a, greatest(k_road, k_cross) AS b FROM ({_ORDERED_SQL})
 """
 
+NODES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY a, b) AS BIGINT) AS id, * FROM (
+  SELECT a, b, arg_min(lat, pos) AS lat, arg_min(lon, pos) AS lon FROM ({_KEYED_SQL}) GROUP BY a, b)
+"""
+
 ROAD_GRAPH_BUILD_SQL = f"""
 WITH o AS ({_KEYED_SQL}),
 l AS (SELECT x.a AS a1, x.b AS b1, y.a AS a2, y.b AS b2 FROM o x JOIN o y ON y.pos = x.pos + 1
