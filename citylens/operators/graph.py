@@ -26,91 +26,105 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def fewest_hop_paths(edges: DataFrame, pairs: DataFrame) -> DataFrame:
-    """For each (src, dst) of ``pairs``, the path with the fewest nodes, smallest ids first.
+def cheapest_fewest_hops(links: DataFrame, trips: DataFrame) -> DataFrame:
+    """For each trip the path with the fewest nodes; among those the cheapest, then the smallest by its ids.
+
+    ``links`` has ``src, dst, costs``, both ways, with one cost for each layer (such as an hour
+    of the day); ``trips`` has ``src, dst, layer``.  Returns ``src, dst, layer, path, cost``;
+    unreachable trips are absent; src = dst gives a one-node path.
 
-    A search back from all goals at once notes only how many hops each node lies from a
-    goal; it ends when every start is reached or nothing new is found.  From there each
-    node's next one is its smallest neighbour one hop nearer, which makes the path the
-    smallest of the shortest, and paths are read off by following these.  Returns
-    (src, dst, path); unreachable pairs are absent; src = dst gives a one-node path.
+    A search back from all goals at once notes for each node its next one on the way.  It ends
+    when every start is reached or nothing new is found.  As links go both ways, only the last
+    two rounds can hold a node that turns up again.
     """
-    spark = edges.sparkSession
+    spark = links.sparkSession
     folder = join_path(new_run_folder(spark, "fewest_hops"), "hops")
-    links = edges.select(F.col("src").alias("node"), F.col("dst").alias("next")).distinct().checkpoint()
-    wanted = pairs.select("src", "dst").where("src is not null and dst is not null").distinct().checkpoint()
-    reached = spark.read.schema("dst long, node long, hops int")
-    level, pending, hops = wanted.select("dst", F.col("dst").alias("node")).distinct(), wanted, 0
+    ahead = links.select(F.col("dst").alias("node"), F.col("src").alias("before"), "costs").checkpoint()
+    cost_type = ahead.schema["costs"].dataType.elementType.simpleString()
+    wanted = trips.select("src", "dst", "layer").where("src IS NOT NULL AND dst IS NOT NULL").distinct().checkpoint()
+    goal = ["dst", "layer"]
+    reader = spark.read.schema(f"dst long, layer int, node long, next long, cost {cost_type}")
+    start = [F.col("dst").alias("node"), F.lit(None).cast("long").alias("next"), F.lit(0).cast(cost_type).alias("cost")]
+    level, last, pending, hops = wanted.select(*goal, *start).distinct(), None, wanted, 0
     while True:
         level.write.parquet(join_path(folder, f"hops={hops}"))
-        seen = reached.parquet(folder)
-        level = seen.where(F.col("hops") == hops).select("dst", "node")
-        pending = pending.join(level.withColumnRenamed("node", "src"), ["src", "dst"], "left_anti").checkpoint()
+        level = reader.parquet(join_path(folder, f"hops={hops}"))
+        pending = pending.join(level.select(*goal, F.col("node").alias("src")), ["src", *goal], "left_anti").checkpoint()
         if level.isEmpty() or pending.isEmpty():
             break
-        back = links.select(F.col("next").alias("node"), F.col("node").alias("before"))
-        step = level.join(pending.select("dst").distinct(), "dst", "left_semi").join(back, "node")
-        fresh = step.select("dst", F.col("before").alias("node")).distinct()
-        level = fresh.join(seen.select("dst", "node"), ["dst", "node"], "left_anti")
+        step = level.join(pending.select(*goal).distinct(), goal, "left_semi").join(ahead, "node")
+        cost = (F.col("cost") + F.get("costs", F.col("layer"))).alias("cost")
+        best = F.min(F.struct(cost, F.col("node").alias("next"))).alias("best")
+        fresh = step.groupBy(*goal, F.col("before").alias("node")).agg(best).select(*goal, "node", "best.next", "best.cost")
+        known = level.select(*goal, "node") if last is None else level.select(*goal, "node").unionByName(last.select(*goal, "node"))
+        level, last = fresh.join(known, [*goal, "node"], "left_anti"), level
         hops += 1
-    nearer = seen.select("dst", F.col("node").alias("next"), (F.col("hops") + 1).alias("hops"))
-    toward = seen.join(links, "node").join(nearer, ["dst", "next", "hops"]).groupBy("dst", "node").agg(F.min("next").alias("next"))
-    toward = toward.checkpoint()
-    paths = wanted.join(pending, ["src", "dst"], "left_anti").select("src", "dst", F.col("src").alias("node"), F.array("src").alias("path"))
-    for done in range(1, hops + 1):
-        paths = paths.join(toward, ["dst", "node"], "left").select(
-            "src", "dst", F.col("next").alias("node"), F.concat("path", F.array_compact(F.array("next"))).alias("path")
+    toward = reader.parquet(folder).select(*goal, "node", "next", F.col("cost").alias("rest"))
+    paths = wanted.join(toward.withColumnRenamed("node", "src"), ["src", *goal]).select(
+        "src", *goal, F.col("next").alias("node"), F.array_compact(F.array("src", "next")).alias("path"), F.col("rest").alias("cost")
+    )
+    for done in range(1, hops):
+        paths = paths.join(toward, [*goal, "node"], "left").select(
+            "src", *goal, F.col("next").alias("node"), F.concat("path", F.array_compact(F.array("next"))).alias("path"), "cost"
         )
         if done % STEPS_PER_CHECKPOINT == 0:
             paths = paths.checkpoint()
-    return paths.select("src", "dst", "path")
+    return paths.select("src", *goal, "path", "cost")
 
 
-def weighted_adjacency(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per node, its out-neighbours as ``array<struct<dist, id>>`` sorted nearest first.
-
-    Ties in distance go to the smaller id because the struct sorts by (dist, id).
-    """
-    a = nodes.select(F.col("id").alias("src"), F.col("lat").alias("lat1"), F.col("lon").alias("lon1"))
-    b = nodes.select(F.col("id").alias("dst"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))
-    weighted = edges.select("src", "dst").distinct().join(a, "src").join(b, "dst")
-    dist = planar_distance(F.col("lon1"), F.col("lat1"), F.col("lon2"), F.col("lat2"))
-    return weighted.groupBy(F.col("src").alias("node")).agg(
-        F.array_sort(F.collect_list(F.struct(dist.alias("dist"), F.col("dst").alias("id")))).alias("nbrs")
-    )
+def fewest_hop_paths(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For each (src, dst) of ``pairs``, the path with the fewest nodes, smallest ids first: (src, dst, path)."""
+    free = edges.select("src", "dst").distinct().withColumn("costs", F.array(F.lit(0).cast("long")))
+    return cheapest_fewest_hops(free, pairs.withColumn("layer", F.lit(0))).select("src", "dst", "path")
 
 
-def greedy_walks(nodes: DataFrame, edges: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Nearest-unvisited-neighbour walks from ``src`` up to ``dst``: (src, dst, path, cost).
+def cheapest_walks(links: DataFrame, trips: DataFrame) -> DataFrame:
+    """Walks that always take the cheapest link to an unvisited node, cut where they reach a trip's goal.
 
-    A walk ends at its goal or where its node has no unvisited out-neighbour; walks that
-    miss their goal are absent.  All walks advance together, one join with the adjacency
-    table a step and :data:`STEPS_PER_CHECKPOINT` steps a checkpoint; those that ended are
-    written out and leave the loop.
+    Takes and returns the same columns as :func:`cheapest_fewest_hops`; ties go to the smaller
+    id, and trips whose walk misses the goal are absent.  The goal never steers a walk, so all
+    trips from one start share it.  All walks advance together, one join with the adjacency
+    table a step and :data:`STEPS_PER_CHECKPOINT` steps a checkpoint, until no goal is left or
+    no node unvisited.
     """
-    spark = nodes.sparkSession
-    folder = join_path(new_run_folder(spark, "greedy_walks"), "walks")
-    near = weighted_adjacency(nodes, edges).checkpoint()
-    live = pairs.select("src", "dst").where("src is not null and dst is not null").distinct().select(
-        "src", "dst", F.when(F.col("src") != F.col("dst"), F.col("src")).alias("node"), F.array("src").alias("path"), F.lit(0.0).alias("cost")
-    ).checkpoint()
+    spark = links.sparkSession
+    folder = join_path(new_run_folder(spark, "cheapest_walks"), "walks")
+    near = links.groupBy(F.col("src").alias("node")).agg(F.collect_list(F.struct("dst", "costs")).alias("nbrs")).checkpoint()
+    cost_type = links.schema["costs"].dataType.elementType.simpleString()
+    wanted = trips.select("src", "dst", "layer").where("src IS NOT NULL AND dst IS NOT NULL").distinct().checkpoint()
+    start = ["src", "layer"]
+    live = wanted.select(*start).distinct().select(
+        *start, F.col("src").alias("node"), F.array("src").alias("path"), F.array(F.lit(0).cast(cost_type)).alias("spent")
+    )
     while True:
-        ended = live.where("node is null and element_at(path, -1) = dst")
-        ended.select("src", "dst", "path", "cost").write.mode("append").parquet(folder)
-        live = live.where("node is not null")
+        live = live.checkpoint()
+        arrived = wanted.join(live, start).withColumn("n", F.array_position("path", F.col("dst")).cast("int")).where("n > 0")
+        arrived = arrived.select(*start, "dst", F.slice("path", F.lit(1), F.col("n")).alias("path"), F.get("spent", F.col("n") - 1).alias("cost"))
+        arrived.write.mode("append").parquet(folder)
+        wanted = wanted.join(arrived.select(*start, "dst"), [*start, "dst"], "left_anti").checkpoint()
+        live = live.where("node IS NOT NULL").join(wanted.select(*start).distinct(), start, "left_semi")
         if live.isEmpty():
-            return spark.read.schema("src long, dst long, path array<long>, cost double").parquet(folder)
+            return spark.read.schema(f"src long, layer int, dst long, path array<long>, cost {cost_type}").parquet(folder)
         for _ in range(STEPS_PER_CHECKPOINT):
-            unvisited = F.filter("nbrs", lambda n: ~F.array_contains("path", n["id"]))
-            stepped = live.join(near, "node", "left").select("src", "dst", "path", "cost", F.get(unvisited, F.lit(0)).alias("to"))
+            unvisited = F.filter("nbrs", lambda n: ~F.array_contains("path", n["dst"]))
+            offers = F.transform(unvisited, lambda n: F.struct(F.get(n["costs"], F.col("layer")).alias("cost"), n["dst"].alias("id")))
+            stepped = live.join(near, "node", "left").select(*start, "path", "spent", F.array_min(offers).alias("to"))
+            spent = F.when(F.col("to").isNotNull(), F.element_at("spent", -1) + F.col("to.cost"))
             live = stepped.select(
-                "src",
-                "dst",
-                F.when(F.col("to.id") != F.col("dst"), F.col("to.id")).alias("node"),
+                *start,
+                F.col("to.id").alias("node"),
                 F.concat("path", F.array_compact(F.array("to.id"))).alias("path"),
-                (F.col("cost") + F.coalesce("to.dist", F.lit(0.0))).alias("cost"),
+                F.concat("spent", F.array_compact(F.array(spent))).alias("spent"),
             )
-        live = live.checkpoint()
+
+
+def greedy_walks(nodes: DataFrame, edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Nearest-unvisited-neighbour walks from ``src`` up to ``dst``: (src, dst, path, cost) by planar distance."""
+    a = nodes.select(F.col("id").alias("src"), F.col("lat").alias("lat1"), F.col("lon").alias("lon1"))
+    b = nodes.select(F.col("id").alias("dst"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))
+    dist = planar_distance(F.col("lon1"), F.col("lat1"), F.col("lon2"), F.col("lat2"))
+    links = edges.select("src", "dst").distinct().join(a, "src").join(b, "dst").select("src", "dst", F.array(dist).alias("costs"))
+    return cheapest_walks(links, pairs.withColumn("layer", F.lit(0))).select("src", "dst", "path", "cost")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -18,6 +18,20 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str], payload: lis
     return df.groupBy(*keys).agg(first).select(*keys, *[F.col("_first")[c].alias(c) for c in order + payload])
 
 
+def distinct_rows(df: DataFrame, keep: list[Column | str]) -> DataFrame:
+    """``keep`` of each distinct row of ``df``; a row that repeats in all columns counts once.
+
+    Rows are told apart by two 64-bit hashes of all their values, so only those and ``keep``
+    are shuffled, not the whole width of the table.
+    """
+    values = [F.col(c) for c in df.columns]
+    # Hashing skips nulls, so where they stand is hashed too.
+    nulls = F.concat(*[v.isNull().cast("int").cast("string") for v in values])
+    prints = [F.xxhash64(F.lit(seed), nulls, *values).alias(f"_print{seed}") for seed in (1, 2)]
+    names = [f"_print{seed}" for seed in (1, 2)]
+    return df.select(*keep, *prints).dropDuplicates(names).drop(*names)
+
+
 def _years(lo: Column, hi: Column) -> Column:
     """Whole years lo..hi; empty when the range is reversed or a bound is null."""
     return F.when(lo.isNotNull() & hi.isNotNull() & (lo <= hi), F.sequence(lo, hi)).otherwise(

@@ -22,10 +22,9 @@ from citylens.operators.relational import first_per_key
 from citylens.plans.traffic.counts import counts_wide
 from citylens.plans.traffic.maps import GEOCODE_INTERSECTIONS_SQL, geocoded
 from citylens.plans.traffic.counts import STREET_KEY_SQL_EXPR
-from citylens.sources.sinks import SnapshotStore
-from citylens.sources.tables import read_table
-from citylens.workspace import new_run_folder
-
+from citylens.sources.sinks import SnapshotStore, write_lines, write_parquet
+from citylens.sources.tables import read_keyed_coordinates, read_table
+from citylens.workspace import join_path, new_run_folder
 
 
 @dataclass
@@ -114,6 +113,27 @@ def graph_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.nodes.agg(F.count(F.lit(1)).alias("nodes")).select("nodes", edges.alias("edges"))
 
 
+def import_road_graph(spark: SparkSession, lines: str) -> DataFrame:
+    """Nodes of the road graph from keyed coordinate lines in the files at ``lines``, with their number of neighbours.
+
+    Lines that don't have the form are written apart, and so are the nodes and edges.
+    """
+    read = read_keyed_coordinates(spark, lines).checkpoint()
+    folder = new_run_folder(spark, "road_graph_import")
+    write_lines(read.where("road IS NULL").select("line"), join_path(folder, "set_aside"))
+    # A key that was written twice has one place, whatever order its lines are read in.
+    place = F.min(F.struct("lat", "lon")).alias("place")
+    located_once = read.where("road IS NOT NULL AND lat IS NOT NULL").groupBy("road", "crossroad").agg(place)
+    g = build_graph(located_once.select("road", "crossroad", "place.lat", "place.lon"))
+    nodes = spark.read.parquet(write_parquet(g.nodes, join_path(folder, "nodes")))
+    edges = spark.read.parquet(write_parquet(g.edges, join_path(folder, "edges")))
+    linked = edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("neighbours"))
+    return nodes.join(linked, "id", "left").select(
+        F.col("id").alias("node_id"), F.col("a").alias("street_a"), F.col("b").alias("street_b"), "lat", "lon",
+        F.coalesce("neighbours", F.lit(0)).alias("neighbours"),
+    )
+
+
 def edges_from_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both-way edges between each counted segment's from-corner and to-corner."""
     wide = counts_wide(spark, data_dir)
@@ -130,12 +150,12 @@ def edges_from_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- requests and routes
 
 
-def resolve_requests(requests: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(request_id, from_node, to_node); a corner naming no node, or one street twice, is null."""
+def resolve_requests(requests: DataFrame, nodes: DataFrame, *more: str) -> DataFrame:
+    """(request_id, from_node, to_node) and ``more``; a corner naming no node, or one street twice, is null."""
     req = requests.dropDuplicates(["request_id"])
     fa, fb = unordered_pair(street_key(F.col("from_street")), street_key(F.col("from_cross")))
     ta, tb = unordered_pair(street_key(F.col("to_street")), street_key(F.col("to_cross")))
-    r = req.select("request_id", fa.alias("fa"), fb.alias("fb"), ta.alias("ta"), tb.alias("tb"))
+    r = req.select("request_id", *more, fa.alias("fa"), fb.alias("fb"), ta.alias("ta"), tb.alias("tb"))
     fn = nodes.select(F.col("id").alias("from_node"), F.col("a").alias("fa"), F.col("b").alias("fb"))
     tn = nodes.select(F.col("id").alias("to_node"), F.col("a").alias("ta"), F.col("b").alias("tb"))
     out = r.join(fn, ["fa", "fb"], "left").join(tn, ["ta", "tb"], "left")
@@ -143,6 +163,7 @@ def resolve_requests(requests: DataFrame, nodes: DataFrame) -> DataFrame:
         "request_id",
         F.when(F.col("fa") != F.col("fb"), F.col("from_node")).alias("from_node"),
         F.when(F.col("ta") != F.col("tb"), F.col("to_node")).alias("to_node"),
+        *more,
     )
 
 
@@ -225,6 +246,13 @@ UNION
 SELECT a2, b2, a1, b1 FROM l
 """
 
+# If every exported line can be read back.
+ROAD_GRAPH_IMPORT_SQL = f"""
+WITH e AS (SELECT src_a AS a, src_b AS b, count(*) AS neighbours FROM ({ROAD_GRAPH_BUILD_SQL}) GROUP BY 1, 2)
+SELECT id AS node_id, a AS street_a, b AS street_b, lat, lon, coalesce(neighbours, 0) AS neighbours
+FROM ({NODES_SQL}) LEFT JOIN e USING (a, b)
+"""
+
 GRAPH_SIZE_SQL = f"""
 SELECT (SELECT count(*) FROM (SELECT DISTINCT a, b FROM ({_KEYED_SQL}))) AS nodes,
        (SELECT count(*) FROM ({ROAD_GRAPH_BUILD_SQL})) AS edges

@@ -26,6 +26,7 @@ from citylens.functions.slots import (
 from citylens.functions.streets import street_key
 from citylens.functions.text import strip_outer
 from citylens.operators.keys import assign_dense_ids, upsert_keys
+from citylens.operators.relational import distinct_rows
 from citylens.sources.schemas import COUNT_ID_COLUMNS, hourly_slot_names
 from citylens.sources.sinks import SnapshotStore, write_parquet
 from citylens.sources.tables import read_table, read_wide_csv, table_path
@@ -244,24 +245,26 @@ def segment_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def complete_record(wide: DataFrame) -> Column:
+    """True for rows without a null in any column whose slot cells are all whole numbers."""
+    complete = F.lit(True)
+    for c in wide.columns:
+        complete = complete & F.col(c).isNotNull()
+    for s in slot_columns(wide.columns):
+        complete = complete & cell_long(F.col(s)).isNotNull()
+    return complete
+
+
 def edge_congestion(spark: SparkSession, data_dir: str, slot: str = "_9_00_10_00pm") -> DataFrame:
     """Vehicles in one slot per road stretch over all dates and directions.
 
     Exact repeated rows count once; rows with any null column or any cell that is not a
     whole number are dropped.  Names are grouped after trimming outer white space.
     """
-    wide = counts_wide(spark, data_dir).distinct()
-    slots = slot_columns(wide.columns)
-    complete = F.lit(True)
-    for c in wide.columns:
-        complete = complete & F.col(c).isNotNull()
-    for s in slots:
-        complete = complete & cell_long(F.col(s)).isNotNull()
-    return (
-        wide.where(complete)
-        .groupBy(*[strip_outer(F.col(c)).alias(c) for c in NAME_COLUMNS])
-        .agg(F.sum(cell_long(F.col(slot))).cast("long").alias("volume"))
-    )
+    wide = counts_wide(spark, data_dir)
+    names = [strip_outer(F.col(c)).alias(c) for c in NAME_COLUMNS]
+    once = distinct_rows(wide.where(complete_record(wide)), [*names, cell_long(F.col(slot)).alias("vehicles")])
+    return once.groupBy(*NAME_COLUMNS).agg(F.sum("vehicles").cast("long").alias("volume"))
 
 
 def street_names(wide: DataFrame) -> DataFrame:
@@ -360,10 +363,14 @@ SELECT segment_id, road, fromroad, toroad, direction, date, CAST(coalesce(sum(v)
 FROM long GROUP BY ALL
 """
 
+def complete_record_sql() -> str:
+    known = [f"{c} IS NOT NULL" for c in COUNT_ID_COLUMNS]
+    return " AND ".join([*known, *[f"TRY_CAST({s} AS BIGINT) IS NOT NULL" for s in hourly_slot_names()]])
+
+
 EDGE_CONGESTION_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM counts_wide),
-ok AS (SELECT * FROM d WHERE {" AND ".join(f"{c} IS NOT NULL" for c in ["id", "segment_id", "road", "fromroad", "toroad", "direction", "date"])}
-       AND {" AND ".join(f"TRY_CAST({s} AS BIGINT) IS NOT NULL" for s in hourly_slot_names())})
+ok AS (SELECT * FROM d WHERE {complete_record_sql()})
 SELECT regexp_replace(road, '^\\s+|\\s+$', '', 'g') AS road,
        regexp_replace(fromroad, '^\\s+|\\s+$', '', 'g') AS fromroad,
        regexp_replace(toroad, '^\\s+|\\s+$', '', 'g') AS toroad,

@@ -63,25 +63,25 @@ def read_pair_csv(spark: SparkSession, path: str, names: tuple[str, str] = ("roa
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType | str, multiline: bool = False) -> DataFrame:
-    """Read JSON records with an explicit schema and drop exact repeats."""
-    return spark.read.schema(schema).option("multiLine", multiline).json(path).distinct()
+    """Read JSON records with an explicit schema; a missing field is null."""
+    return spark.read.schema(schema).option("multiLine", multiline).json(path)
 
 
 def read_keyed_coordinates(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``'road,cross': [lat, lon]`` lines back into (road, crossroad, lat, lon).
+    """Read ``'road,crossroad': [lat, lon]`` lines as ``line, road, crossroad, lat, lon``.
 
-    The key splits at its first comma; ``[]`` or a list with fewer than two numbers
-    gives null coordinates.
+    The key ends at the last ``': ``.  Empty brackets give null coordinates.  A line of any
+    other form, or whose key doesn't hold exactly one comma, has a null road.
     """
     line = F.col("value")
-    pattern = r"^'([^,]*),(.*)': \[(.*)\]$"
-    numbers = F.split(F.regexp_extract(line, pattern, 3), r",\s*")
-    ok = F.size(F.filter(numbers, lambda n: n != "")) >= 2
-    return spark.read.text(path).select(
-        F.regexp_extract(line, pattern, 1).alias("road"),
-        F.regexp_extract(line, pattern, 2).alias("crossroad"),
-        F.when(ok, F.get(numbers, 0).try_cast("double")).alias("lat"),
-        F.when(ok, F.get(numbers, 1).try_cast("double")).alias("lon"),
+    number = r"([-+]?[0-9.]+(?:[eE][-+]?[0-9]+)?)"
+    pattern = rf"(?s)\A'([^,]*),([^,]*)': \[(?:{number}, {number})?\]\z"
+    part = lambda i: F.regexp_extract(line, pattern, i)
+    lat, lon = part(3).try_cast("double"), part(4).try_cast("double")
+    fits = line.rlike(pattern) & ((part(3) == "") | (lat.isNotNull() & lon.isNotNull()))
+    return spark.read.option("lineSep", "\n").text(path).select(
+        line.alias("line"), F.when(fits, part(1)).alias("road"), F.when(fits, part(2)).alias("crossroad"),
+        F.when(fits, lat).alias("lat"), F.when(fits, lon).alias("lon"),
     )
 
 
