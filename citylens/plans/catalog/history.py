@@ -92,5 +92,5 @@ def album_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every album after all submitted changes; rejected ones are written apart."""
     history = replay_changes(album_changes(spark, data_dir), model_b(spark, data_dir))
     store = SnapshotStore(spark, new_run_folder(spark, "album_history"))
-    store.publish({"album_versions": history.versions, "rejected_changes": history.rejected}, check=lambda tables: None)
+    store.publish({"album_versions": history.versions, "rejected_changes": history.rejected})
     return store.read("album_versions")

@@ -63,7 +63,7 @@ def congestion_links(spark: SparkSession, records: str) -> DataFrame:
     """Build and write the graph from JSON count records in the files at ``records``; one row per link and slot."""
     graph = build_congestion_graph(read_json_records(spark, records, COUNTS_WIDE))
     store = SnapshotStore(spark, new_run_folder(spark, "congestion_graph"))
-    store.publish({"streets": graph.streets, "corners": graph.corners, "links": graph.links}, check=lambda tables: None)
+    store.publish({"streets": graph.streets, "corners": graph.corners, "links": graph.links})
     slots = F.arrays_zip(F.array(*map(F.lit, hourly_slot_names())).alias("slot"), F.col("volumes").alias("volume"))
     return store.read("links").select(*LINK, F.inline(slots)).toDF(*LINK, "slot", "volume")
 

@@ -9,7 +9,6 @@ when the plan is built, never per row in Python.
 
 from __future__ import annotations
 
-import hashlib
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +28,7 @@ from citylens.operators.keys import assign_dense_ids, upsert_keys
 from citylens.operators.relational import distinct_rows
 from citylens.sources.schemas import COUNT_ID_COLUMNS, hourly_slot_names
 from citylens.sources.sinks import SnapshotStore, write_parquet
-from citylens.sources.tables import read_table, read_wide_csv, table_path
+from citylens.sources.tables import files_key, read_table, read_wide_csv, table_path
 from citylens.workspace import job_folder, join_path, new_run_folder
 
 SEGMENT_KEY = ["segment_id", "road", "fromroad", "toroad", "direction"]
@@ -169,28 +168,29 @@ def load_counts(spark: SparkSession, wide: DataFrame, store_root: str, load_key:
     return store
 
 
+LOADED_SCHEMA = (
+    "segment_key long, segment_id int, road string, fromroad string, toroad string, direction string, "
+    "datetime timestamp_ntz, volume double"
+)
+
+
 def loaded_volume(store: SnapshotStore) -> DataFrame:
-    """The volume fact with each segment's natural key."""
+    """The volume fact with each segment's natural key; no rows if nothing was loaded yet."""
+    if not store.has_table("volume"):
+        return store.spark.createDataFrame([], LOADED_SCHEMA)
     vol = store.read("volume").select("segment_key", "datetime", "volume")
     return vol.join(store.read("segments"), "segment_key").select(
         "segment_key", *SEGMENT_KEY, "datetime", "volume"
     )
 
 
-def _files_key(rows: DataFrame) -> str:
-    """A key for the files beneath ``rows`` by their names, sizes and modification times."""
-    file = F.concat_ws("|", "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    files = rows.agg(F.array_sort(F.collect_set(file)).cast("string")).first()[0]
-    return hashlib.sha1(files.encode()).hexdigest()[:16]
-
-
 def traffic_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the counts into segments and volume; returns the loaded facts with their keys.
 
     The store lives in a folder tied to the input files, so running the load again finds the
     committed load, and changed input is loaded anew.
     """
-    key = _files_key(spark.read.parquet(table_path(data_dir, "counts_wide")))
+    key = files_key(spark, table_path(data_dir, "counts_wide"))
     store = load_counts(spark, counts_wide(spark, data_dir), join_path(job_folder(spark, "traffic_load"), key), load_key=key)
     return loaded_volume(store)
 
@@ -202,7 +202,7 @@ def load_counts_csv(spark: SparkSession, folder: str, store_root: str) -> DataFr
     """
     wide = read_wide_csv(spark, folder, COUNT_ID_COLUMNS)
     wide = wide.withColumnsRenamed({c: slot_name(c) for c in wide.columns})
-    return loaded_volume(load_counts(spark, wide, store_root, load_key=_files_key(spark.read.text(folder))))
+    return loaded_volume(load_counts(spark, wide, store_root, load_key=files_key(spark, folder)))
 
 
 def segments_upsert(spark: SparkSession, data_dir: str, before: str = "03/15/2026") -> DataFrame:

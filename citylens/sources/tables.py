@@ -24,6 +24,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
     return spark.read.schema(schema or TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A pattern that names one table's file or folder alone, which is what a file stream can read in either form."""
+    return join_path(data_dir, f"{{{name}.parquet}}")
+
+
+def files_key(spark: SparkSession, path: str) -> str:
+    """A short key of the files at ``path``, another one once any is added, removed or replaced.
+
+    Files are listed by Spark, not opened, and only two numbers reach the driver.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    marks = F.xxhash64("path", "length", F.unix_micros("modificationTime"))
+    n, mark = files.agg(F.count("*"), F.bit_xor(marks)).first()
+    return f"{n}-{(mark or 0) & (2**64 - 1):016x}"
+
+
 #: Stands for an empty cell while a file is read, to tell it from quoted empty text.
 NO_CELL = "\0"
 

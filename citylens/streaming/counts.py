@@ -15,21 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from citylens.plans.traffic.counts import load_counts, loaded_volume
 from citylens.sources.schemas import COUNTS_WIDE
 from citylens.sources.sinks import SnapshotStore
-from citylens.streaming.posts import _folder_key
+from citylens.sources.tables import files_key, stream_path, table_path
 from citylens.workspace import join_path, job_folder
 
 
-def read_counts_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
-    """Count files arriving in ``folder`` as a stream, every cell as text."""
-    return (
-        spark.readStream.schema(COUNTS_WIDE)
-        .option("pathGlobFilter", file_glob)
-        .parquet(folder)
-    )
-
-
-def run_counts_stream(spark: SparkSession, source: str, out_root: str, file_glob: str = "*.parquet") -> SnapshotStore:
-    """Load every count file available now, one committed load per micro-batch."""
+def run_counts_stream(spark: SparkSession, source: str, out_root: str) -> SnapshotStore:
+    """Load every count file now in the folder ``source``, one committed load per micro-batch."""
     store_root = join_path(out_root, "store")
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
@@ -40,7 +31,8 @@ def run_counts_stream(spark: SparkSession, source: str, out_root: str, file_glob
             rows.unpersist()
 
     query = (
-        read_counts_stream(spark, source, file_glob)
+        spark.readStream.schema(COUNTS_WIDE)
+        .parquet(source)
         .writeStream.foreachBatch(load_batch)
         .option("checkpointLocation", join_path(out_root, "_checkpoint"))
         .trigger(availableNow=True)
@@ -51,7 +43,10 @@ def run_counts_stream(spark: SparkSession, source: str, out_root: str, file_glob
 
 
 def traffic_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the counts into segments and volume; returns the loaded facts with keys."""
-    out_root = join_path(job_folder(spark, "traffic_load_stream"), _folder_key(data_dir))
-    store = run_counts_stream(spark, data_dir, out_root, file_glob="counts_wide.parquet")
+    """Stream the counts into segments and volume; returns the loaded facts with keys.
+
+    Progress belongs to the table's present files: a stopped run goes on, a changed table starts anew.
+    """
+    key = files_key(spark, table_path(data_dir, "counts_wide"))
+    store = run_counts_stream(spark, stream_path(data_dir, "counts_wide"), join_path(job_folder(spark, "traffic_load_stream"), key))
     return loaded_volume(store)

@@ -109,6 +109,39 @@ def test_counts_stream_equals_batch_load_after_restart(spark, sf_dir):
     assert keys.count() == keys.select("segment_key").distinct().count()
 
 
+def test_streams_read_tables_in_any_form(spark, small_dir, tmp_path):
+    """A table may be one file or a folder of many, be empty, or be replaced where it lies."""
+    folder = str(tmp_path)
+    pp.zones(spark, small_dir).write.parquet(f"{folder}/zones.parquet")
+    volume = ["segment_id", "road", "fromroad", "toroad", "direction", "datetime", "volume"]
+    tables = pp.raw_pings(spark, small_dir), tc.counts_wide(spark, small_dir)
+    for share in (0.5, 1.0, 0.0):
+        for name, rows in zip(("pings", "counts_wide"), tables):
+            part = rows.where(F.rand(1) < share)
+            part.repartition(3).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+        for _ in range(2):  # the second run finds the state of the first
+            assert_same_rows(sp.pings_stream_dedupe(spark, folder), pp.posts(spark, folder).collect())
+            hourly = spark.createDataFrame(sp.zone_hourly_stream(spark, folder).collect(), "zone_id long, hour timestamp_ntz, pings long, users long")
+            inside = pp.posts_in_zones(spark, folder)
+            assert hourly.agg(F.sum("pings")).first()[0] == (inside.count() or None)
+            loaded = sc.traffic_load_stream(spark, folder)
+            assert_same_rows(loaded.select(*volume), tc.traffic_load(spark, folder).select(*volume).collect())
+        assert loaded.isEmpty() == (share == 0)
+
+
+def test_day_that_loses_its_last_post_in_a_zone(spark, tmp_path):
+    # Made-up posts: an earlier delivery arrives second and lies outside the zone.
+    sent = datetime(2026, 3, 1, 9, 30)
+    ring = [(0.0, 0.0), (10.0, 0.0), (10.0, 10.0), (0.0, 10.0)]
+    zones = spark.createDataFrame([(1, ring)], "zone_id long, ring array<struct<lon: double, lat: double>>")
+    sizes = []
+    for minutes, place in ((5, 5.0), (1, 50.0)):
+        row = (7, 1, sent, sent + timedelta(minutes=minutes), ("Point", [place, place]), "made up", "web")
+        spark.createDataFrame([row], PINGS).write.mode("append").parquet(str(tmp_path / "landing"))
+        sizes.append(sp.run_zone_hourly(spark, str(tmp_path / "landing"), zones, str(tmp_path / "out")).count())
+    assert sizes == [1, 0]
+
+
 def test_constraint_report_is_clean_on_built_tables(spark, sf_dir):
     from citylens.plans.integrity.report import constraint_report
 
