@@ -1,9 +1,10 @@
 """Spelling variants of frequent words, found with blocked Gram matrices.
 
 One inserted, deleted or replaced letter changes a word's letter counts by a squared
-distance of at most two, and its length by at most one.  So words are cut into blocks of
-about equal length, the distances of all words of two blocks come from one matrix product
-of their letter counts, and only pairs that are close enough are compared letter by letter.
+distance of at most two, and its length by at most one.  So words are put into blocks by
+length and by how many vowels and frequent consonants they have, the distances of all words
+of two adjacent blocks come from one matrix product of their letter counts, and only pairs
+that are close enough are compared letter by letter.
 """
 
 from __future__ import annotations
@@ -20,9 +21,14 @@ from citylens.workspace import shared_root
 
 RUN = re.compile("[a-zÀ-ÿ]+")
 #: Words that meet in one task: this many of each of two blocks, on average.
-WORDS_PER_BLOCK = 4096
+WORDS_PER_BLOCK = 8192
 ROWS_PER_PRODUCT = 512
 COUNTED_WORDS = 500_000
+#: Letters that are counted apart to tell blocks of one length from each other.
+LETTER_GROUPS = ["aeiou", "nrstl"]
+# How a block's length and two group counts change with one letter more, or another letter.
+LONGER = [(1, 0, 0), (1, 1, 0), (1, 0, 1)]
+OTHER_LETTER = [(0, 0, 0), (0, 1, 0), (0, 0, 1), (0, 1, -1)]
 
 
 def count_letter_runs(docs: DataFrame, min_length: int, slip_every: int | None = None) -> DataFrame:
@@ -99,7 +105,7 @@ def _near_in_blocks(left, right):
     schema = pa.schema([("word", pa.string()), ("near", pa.int64()), ("form", pa.string()), ("form_n", pa.int64())])
     if not len(left) or not len(right):
         return schema.empty_table()
-    same = left["block"][0] == right["block"][0]
+    same = left["i"][0].as_py() == left["j"][0].as_py()
     sides = []
     for table in (left, right):
         words, n = table["word"].to_pylist(), table["n"].to_numpy()
@@ -109,14 +115,15 @@ def _near_in_blocks(left, right):
     (a_words, a_n, a), (b_words, b_n, b) = sides
     alphabet = np.union1d(a, b)
     x, y = _letter_counts(a, alphabet), _letter_counts(b, alphabet)
-    x_size, y_size = (x**2).sum(1), (y**2).sum(1)
+    # With their own squares and ones beside them, the product gives squared distances at once.
+    square = lambda m: (m**2).sum(1, keepdims=True)
+    x = np.concatenate([-2 * x, square(x), np.ones((len(x), 1), x.dtype)], 1)
+    y = np.ascontiguousarray(np.concatenate([y, np.ones((len(y), 1), y.dtype), square(y)], 1).T)
     # Words are sorted by frequency, so the best form has the lowest place.
     near = [np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)]
     form = [np.full(len(a), len(b)), np.full(len(b), len(a))]
     for lo in range(0, len(a), ROWS_PER_PRODUCT):
-        part = slice(lo, lo + ROWS_PER_PRODUCT)
-        close = x_size[part, None] + y_size[None, :] - 2 * (x[part] @ y.T) <= 2
-        i, j = np.nonzero(close)
+        i, j = np.divmod(np.flatnonzero(x[lo : lo + ROWS_PER_PRODUCT] @ y <= 2), len(b))
         i += lo
         for at in range(0, len(i), 1 << 18):
             p, q = i[at : at + (1 << 18)], j[at : at + (1 << 18)]
@@ -135,32 +142,37 @@ def _near_in_blocks(left, right):
     return pa.table([pa.array(c, t) for c, t in zip(list(zip(*found)) or [()] * 4, schema.types)], schema=schema)
 
 
+def _adjacent(words: DataFrame, sizes: DataFrame, sign: int) -> DataFrame:
+    """Each word once for every block that it meets, with ``sign`` 1 as the left side and -1 as the right.
+
+    Blocks are (cell, number); ``i`` is the left one of each pair and ``j`` the right one.
+    """
+    steps = F.array(*[F.array(*[F.lit(sign * d) for d in step]) for step in OTHER_LETTER + LONGER])
+    met = words.withColumn("step", F.explode(steps)).withColumn("other", F.zip_with("cell", "step", lambda c, d: c + d))
+    met = met.join(sizes.select(F.col("cell").alias("other"), F.col("blocks").alias("others")), "other")
+    met = met.withColumn("o", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
+    own, other = F.struct("cell", "b").alias("own"), F.struct(F.col("other").alias("cell"), F.col("o").alias("b")).alias("met")
+    # Blocks of one cell meet once, the smaller number on the left.
+    once = (F.col("other") != F.col("cell")) | (sign * (F.col("o") - F.col("b")) >= 0)
+    sides = ("own", "met") if sign > 0 else ("met", "own")
+    names = dict(zip(("word", "n", *sides), ("word", "n", "i", "j")))
+    # New columns throughout, so that the two sides share none.
+    return met.where(once).select("word", "n", own, other).select(*[F.col(c).alias(name) for c, name in names.items()])
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """``word, n_near, near_word, near_n``: how many words are one edit away, and the most frequent of them.
 
     ``words`` has distinct non-empty ``word`` and ``n``.  Of equally frequent near words the
-    first by code points counts.  Words without near ones have no row.  A length with many
-    words is cut into blocks, which are compared in pairs, and each pair returns at most one
-    row per word.
+    first by code points counts.  Words without near ones have no row.  A crowded cell is cut
+    into several blocks.  Each pair of blocks returns at most one row per word.
     """
-    sized = words.withColumn("length", F.length("word"))
-    lengths = sized.groupBy("length").agg(F.ceil(F.count("*") / WORDS_PER_BLOCK).cast("int").alias("blocks"))
-    longer = lengths.select((F.col("length") - 1).alias("length"), F.col("blocks").alias("longer"))
-    shorter = lengths.select((F.col("length") + 1).alias("length"), F.col("blocks").alias("shorter"))
-    lengths = lengths.join(longer, "length", "left").join(shorter, "length", "left").na.fill(0)
-    dealt = sized.join(lengths, "length").withColumn("b", F.pmod(F.xxhash64("word"), "blocks").cast("int")).checkpoint()
-    block = F.struct("length", "b")
-    numbered = lambda n: F.when(F.col(n) > 0, F.sequence(F.lit(0), F.col(n) - 1)).otherwise(F.array().cast("array<int>"))
-    other = lambda length, b: F.struct(length.cast("int").alias("length"), b.cast("int").alias("b"))
-    # As the left side, a block meets itself, later blocks of its length and all of the next one.
-    later = F.transform(F.filter(numbered("blocks"), lambda i: i >= F.col("b")), lambda i: other(F.col("length"), i))
-    above = F.transform(numbered("longer"), lambda i: other(F.col("length") + 1, i))
-    earlier = F.transform(F.filter(numbered("blocks"), lambda i: i <= F.col("b")), lambda i: other(F.col("length"), i))
-    below = F.transform(numbered("shorter"), lambda i: other(F.col("length") - 1, i))
-    left = dealt.select("word", "n", block.alias("block"), block.alias("i"), F.explode(F.concat(later, above)).alias("j"))
-    right = dealt.select("word", "n", block.alias("block"), F.explode(F.concat(earlier, below)).alias("i"), block.alias("j"))
-    pairs = left.groupBy("i", "j").cogroup(right.groupBy("i", "j"))
-    found = pairs.applyInArrow(_near_in_blocks, "word string, near long, form string, form_n long")
+    grouped = [F.length("word") - F.length(F.translate("word", letters, "")) for letters in LETTER_GROUPS]
+    placed = words.select("word", "n", F.array(F.length("word"), *grouped).alias("cell"))
+    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / WORDS_PER_BLOCK).cast("int").alias("blocks")).checkpoint()
+    dealt = placed.join(sizes, "cell").withColumn("b", F.pmod(F.xxhash64("word"), "blocks").cast("int")).drop("blocks").checkpoint()
+    left, right = (_adjacent(dealt, sizes, sign).groupBy("i", "j") for sign in (1, -1))
+    found = left.cogroup(right).applyInArrow(_near_in_blocks, "word string, near long, form string, form_n long")
     best = F.min(F.struct((-F.col("form_n")).alias("n"), F.col("form").alias("word"))).alias("best")
     return found.groupBy("word").agg(F.sum("near").alias("n_near"), best).select(
         "word", "n_near", F.col("best.word").alias("near_word"), (-F.col("best.n")).alias("near_n")
