@@ -33,10 +33,11 @@ class SortedLists:
 
         order = np.argsort(ids, kind="stable")
         self.ids, self.labels, self.vectors = ids[order], labels[order], vectors[order]
-        self.lists = np.argsort(self.vectors, axis=0, kind="stable")
-        self.values = np.take_along_axis(self.vectors, self.lists, axis=0)
+        columns = np.ascontiguousarray(self.vectors.T)
+        self.lists = np.argsort(columns, kind="stable")
+        self.values = np.take_along_axis(columns, self.lists, axis=1)
 
-    def best(self, anchor_id: int, anchor, allowed, windows: list[tuple[float, float]], k: int) -> list[tuple]:
+    def best(self, anchor, allowed, windows: list[tuple[float, float]], k: int) -> list[tuple]:
         """Per window of scores, its ``k`` highest (candidate, score); ties go to the smaller id."""
         import numpy as np
 
@@ -47,14 +48,13 @@ class SortedLists:
         depth, reached = 0, FIRST_DEPTH
         while depth < rows:
             reached = min(reached, rows)
-            near_end = self.lists[rows - reached : rows - depth, used[falling]]
-            near_start = self.lists[depth:reached, used[~falling]]
-            new = np.unique(np.concatenate([near_end.ravel(), near_start.ravel()])) if len(used) else np.arange(rows)
-            new = new[~met[new]]
-            met[new] = True
-            new = new[allowed[new] & (self.ids[new] != anchor_id)]
+            seen = met.copy() if len(used) else np.ones(rows, bool)
+            seen[self.lists[used[falling], rows - reached : rows - depth]] = True
+            seen[self.lists[used[~falling], depth:reached]] = True
+            new = np.flatnonzero((seen > met) & allowed)
+            met = seen
             places, scores = np.concatenate([places, new]), np.concatenate([scores, self.vectors[new] @ anchor])
-            last = np.where(falling, self.values[rows - reached, used], self.values[reached - 1, used])
+            last = np.where(falling, self.values[used, rows - reached], self.values[used, reached - 1])
             bound = last @ anchor[used]
             depth, reached = reached, 2 * reached
             if not len(used) or all(bound < self._needed(scores, low, high, k) for low, high in windows):
@@ -89,14 +89,18 @@ def _best_of_block(anchors, candidates, k: int, same_label: bool):
     found: list[tuple] = []
     if len(anchors) and len(candidates):
         dims = anchors["dims"][0].as_py()
-        block = SortedLists(
-            candidates["vec_id"].to_numpy(), candidates["label"].to_numpy(), _matrix(candidates["vector"], dims)
-        )
+        ids, labels, vectors = candidates["vec_id"].to_numpy(), candidates["label"].to_numpy(), _matrix(candidates["vector"], dims)
+        # Where only an anchor's own label counts, each label has lists of its own.
+        parts = {label: labels == label for label in np.unique(labels)} if same_label else {None: np.ones(len(ids), bool)}
+        blocks = {label: SortedLists(ids[rows], labels[rows], vectors[rows]) for label, rows in parts.items()}
         columns = [anchors[c].to_pylist() for c in ("vec_id", "label", "windows")]
         for anchor_id, label, windows, anchor in zip(*columns, _matrix(anchors["vector"], dims)):
-            allowed = (block.labels == label) == same_label
+            block = blocks.get(label if same_label else None)
+            if block is None:
+                continue
+            allowed = block.ids != anchor_id if same_label else block.labels != label
             limits = [(-np.inf if w["low"] is None else w["low"], np.inf if w["high"] is None else w["high"]) for w in windows]
-            for w, (ids, scores) in zip(windows, block.best(anchor_id, anchor, allowed, limits, k)):
+            for w, (ids, scores) in zip(windows, block.best(anchor, allowed, limits, k)):
                 found += [(anchor_id, w["low"], w["high"], i, s) for i, s in zip(ids.tolist(), scores.tolist())]
     names = ("anchor_id", "low", "high", "vec_id", "score")
     columns = list(zip(*found)) or [()] * 5
