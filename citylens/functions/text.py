@@ -6,18 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def like_term_pattern(term: str) -> str:
-    """A LIKE pattern finding ``term`` anywhere; ``%`` and ``_`` in it stay wildcards.
+def matches_ci(col: Column | str, term: Column | str) -> Column:
+    """Case-insensitive LIKE match of ``term`` (text or a column) anywhere in ``col``.
 
-    A backslash is the LIKE escape character, so a literal one is doubled.
+    ``%`` and ``_`` in the term stay wildcards; a backslash, the LIKE escape character, is
+    doubled and so stands for itself.
     """
-    return "%" + term.replace("\\", "\\\\") + "%"
-
-
-def matches_ci(col: Column | str, term: str) -> Column:
-    """Case-insensitive LIKE match of ``term`` anywhere in ``col``."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.like(F.lower(c), F.lower(F.lit(like_term_pattern(term))))
+    wanted = F.lit(term) if isinstance(term, str) else term
+    return F.like(F.lower(c), F.lower(F.concat(F.lit("%"), F.replace(wanted, F.lit("\\"), F.lit("\\\\")), F.lit("%"))))
 
 
 def strip_outer(col: Column | str) -> Column:

@@ -14,7 +14,7 @@ from citylens.operators.constraints import check_foreign_key, check_not_null, ch
 from citylens.operators.keys import assign_dense_ids
 from citylens.plans.catalog.models import build_model_a, build_model_b, check_model_b, flat_catalog
 from citylens.plans.roster.jobs import students
-from citylens.plans.traffic.counts import SEGMENT_KEY, build_segments, counts_wide, volume_facts
+from citylens.plans.traffic.counts import SEGMENT_KEY, loaded_counts
 from citylens.sources.tables import read_table
 
 
@@ -55,9 +55,8 @@ def catalog_checks(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def traffic_checks(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    wide = counts_wide(spark, data_dir)
-    segments = build_segments(wide)
-    facts = volume_facts(wide, segments).checkpoint(eager=True)
+    store = loaded_counts(spark, data_dir)
+    segments, facts = store.read("segments"), store.read("volume")
     return [
         check_unique(segments, "segments", ["segment_key"]),
         check_unique(segments, "segments", SEGMENT_KEY),

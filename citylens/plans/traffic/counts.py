@@ -85,7 +85,8 @@ def cells_at(wide: DataFrame, at: datetime, keep: list[str]) -> DataFrame:
     wanted = slots_ending_at(at, slot_columns(wide.columns))
     if not wanted:
         return unpivot_slots(wide.limit(0), keep, slot_columns(wide.columns)[:1])
-    on_day = parse_count_date(F.col("date")) == F.lit(at.date())
+    # The day as text, so that the Parquet reader can skip other days.
+    on_day = F.col("date") == at.strftime("%m/%d/%Y")
     # A zone-free literal: a Python datetime would be read in the process's time zone.
     at_ntz = F.to_timestamp_ntz(F.lit(at.strftime("%Y-%m-%d %H:%M:%S")))
     return unpivot_slots(wide.where(on_day), keep, wanted).where(F.col("datetime") == at_ntz)
@@ -184,15 +185,18 @@ def loaded_volume(store: SnapshotStore) -> DataFrame:
     )
 
 
-def traffic_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the counts into segments and volume; returns the loaded facts with their keys.
+def loaded_counts(spark: SparkSession, data_dir: str) -> SnapshotStore:
+    """The store that holds the counts of ``data_dir`` as segments and volume, loaded if they aren't yet.
 
-    The store lives in a folder tied to the input files, so running the load again finds the
-    committed load, and changed input is loaded anew.
+    It lies in a folder tied to the input files, so changed input is loaded anew.
     """
     key = files_key(spark, table_path(data_dir, "counts_wide"))
-    store = load_counts(spark, counts_wide(spark, data_dir), join_path(job_folder(spark, "traffic_load"), key), load_key=key)
-    return loaded_volume(store)
+    return load_counts(spark, counts_wide(spark, data_dir), join_path(job_folder(spark, "traffic_load"), key), load_key=key)
+
+
+def traffic_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the counts into segments and volume, unless that was done; returns the loaded facts with their keys."""
+    return loaded_volume(loaded_counts(spark, data_dir))
 
 
 def load_counts_csv(spark: SparkSession, folder: str, store_root: str) -> DataFrame:
@@ -301,11 +305,13 @@ def segment_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     ``hour`` is the slot's end hour (0 for the slot ending at midnight), as in the
     volume fact.  One aggregation over the unpivoted cells, combined map-side.
     """
-    wide = counts_wide(spark, data_dir).dropDuplicates(["id"])
-    long = unpivot_slots(wide, [*typed_segment_key(wide)])
-    values = long.select(*SEGMENT_KEY, F.col("end_hour").alias("hour"), cell_long(F.col("cell")).alias("v")).where(
-        F.col("v").isNotNull()
-    )
+    wide = counts_wide(spark, data_dir)
+    slots = slot_columns(wide.columns)
+    # Only numbers are shuffled to drop repeated rows, and rows fan out into hours after that.
+    numbers = F.array(*[cell_long(F.col(s)) for s in slots])
+    once = wide.select("id", *typed_segment_key(wide), numbers.alias("v")).dropDuplicates(["id"])
+    hours = F.array(*[F.lit(slot_end(s)[0]) for s in slots])
+    values = once.select(*SEGMENT_KEY, F.inline(F.arrays_zip(hours.alias("hour"), F.col("v")))).toDF(*SEGMENT_KEY, "hour", "v").where("v IS NOT NULL")
     return values.groupBy(*SEGMENT_KEY, "hour").agg(
         F.count(F.lit(1)).alias("days"), F.avg("v").alias("mean_volume"), F.max("v").alias("peak_volume")
     )

@@ -48,6 +48,10 @@ def test_snapshot_reads_only_the_matching_slot(spark, sf_dir):
     assert "_8_00_9_00am" not in plan
 
 
+def test_snapshot_skips_other_days_in_the_scan(spark, sf_dir):
+    assert "EqualTo(date,03/10/2026)" in _plan(tm.traffic_snapshot(spark, sf_dir))
+
+
 def test_located_posts_never_read_text(spark, sf_dir):
     plan = _plan(pp.pings_within_zones(spark, sf_dir))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "pings" in line]
