@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from citylens.functions.streets import street_key, unordered_pair
 from citylens.operators.graph import connected_components, fewest_hop_paths, greedy_walks
+from citylens.operators.hop_index import build_hop_index, look_up_hops
 from citylens.operators.keys import assign_dense_ids
 from citylens.operators.relational import first_per_key
 from citylens.plans.traffic.counts import counts_wide
@@ -193,6 +194,17 @@ def route_fewest_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def route_distance_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hop counts between all corners as a small stored index; those of all requests are looked up in it and written."""
+    folder = new_run_folder(spark, "route_distance_index")
+    g = road_graph(spark, data_dir)
+    index = spark.read.parquet(write_parquet(build_hop_index(g.nodes, g.edges), join_path(folder, "index")))
+    trips = resolve_requests(route_requests(spark, data_dir), g.nodes).withColumnsRenamed({"from_node": "src", "to_node": "dst"})
+    hops = trips.join(look_up_hops(index, trips), ["src", "dst"], "left")
+    write_parquet(hops.select("request_id", "hops"), join_path(folder, "request_hops"))
+    return index
+
+
 def route_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request, the greedy walk from the start cut at the goal, with its length."""
     g = road_graph(spark, data_dir)

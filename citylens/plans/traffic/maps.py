@@ -13,17 +13,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citylens.functions.streets import street_key, unordered_pair
 from citylens.functions.text import double_text, trim_spaces
 from citylens.operators.relational import first_per_key
 from citylens.plans.traffic.counts import (
     LONG_COUNTS_WITH_NULLS_SQL,
+    STREET_KEY_SQL_EXPR,
     cells_at,
     counts_wide,
 )
 from citylens.functions.slots import cell_double
 from citylens.sources.schemas import GEOCODE_BODY
 from citylens.sources.sinks import read_lines, write_lines, write_parquet
-from citylens.sources.tables import read_table
+from citylens.sources.tables import read_pair_lines, read_table
 from citylens.workspace import join_path, new_run_folder
 
 SNAPSHOT_AT = datetime(2026, 3, 10, 8, 0, 0)
@@ -110,6 +112,36 @@ def geocode_intersections(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def geocode_listed(spark: SparkSession, lines: str, responses: DataFrame) -> DataFrame:
+    """Coordinates of the distinct ``road,crossroad`` lines in the files at ``lines``, and their ``source``.
+
+    ``own``: the pair's own answer has coordinates.  ``other``: another spelling or order of
+    the same two streets was located; the earliest such answer counts.  ``none``: the corner
+    was never located; these pairs are also written as lines for the next geocoding run.
+    Lines without exactly one comma are written apart.
+    """
+    folder = new_run_folder(spark, "geocode_pair_files")
+    read = read_pair_lines(spark, lines).distinct().checkpoint()
+    write_lines(read.where("road IS NULL").select("line"), join_path(folder, "set_aside"))
+    a, b = unordered_pair(street_key("road"), street_key("crossroad"))
+    lat, lon = parse_location(F.col("response"))
+    answered = responses.select("*", lat.alias("lat"), lon.alias("lon"), a.alias("a"), b.alias("b")).where("lat IS NOT NULL AND lon IS NOT NULL")
+    of_corner = first_per_key(answered, ["a", "b"], ["fetched_at", "request_id"], ["lat", "lon"])
+    own = geocode(read.where("road IS NOT NULL").select("road", "crossroad"), responses).withColumn("a", a).withColumn("b", b)
+    found = own.join(of_corner.select("a", "b", F.col("lat").alias("lat2"), F.col("lon").alias("lon2")), ["a", "b"], "left")
+    has_own = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    placed = found.select(
+        "road",
+        "crossroad",
+        F.when(has_own, F.col("lat")).otherwise(F.col("lat2")).alias("lat"),
+        F.when(has_own, F.col("lon")).otherwise(F.col("lon2")).alias("lon"),
+        F.when(has_own, "own").when(F.col("lat2").isNotNull(), "other").otherwise("none").alias("source"),
+    )
+    result = spark.read.parquet(write_parquet(placed, join_path(folder, "coordinates")))
+    write_lines(result.where("source = 'none'").select(F.concat_ws(",", "road", "crossroad")), join_path(folder, "to_geocode"))
+    return result
+
+
 def keyed_coordinate_lines(coords: DataFrame) -> DataFrame:
     """``'road,crossroad': [lat, lon]`` lines, ``[]`` without coordinates."""
     pair = F.concat(F.lit("["), double_text("lat"), F.lit(", "), double_text("lon"), F.lit("]"))
@@ -183,6 +215,24 @@ SELECT i.road, i.crossroad, loc.lat, loc.lon
 FROM ({INTERSECTIONS_EXTRACT_SQL}) i LEFT JOIN loc ON loc.road = i.road AND loc.crossroad = i.crossroad
 """
 
+
+
+def _corner_sql() -> str:
+    road, cross = (STREET_KEY_SQL_EXPR.replace("raw_name", c) for c in ("road", "crossroad"))
+    return f"least({road}, {cross}) AS a, greatest({road}, {cross}) AS b"
+
+
+# For pairs that are all listed as lines with exactly one comma.
+GEOCODE_LISTED_SQL = f"""
+WITH own AS (SELECT *, {_corner_sql()} FROM ({GEOCODE_INTERSECTIONS_SQL})),
+answer AS (SELECT *, {_corner_sql()}, CAST(json_extract(response, '$.results[0].geometry.location.lat') AS DOUBLE) AS lat,
+                  CAST(json_extract(response, '$.results[0].geometry.location.lng') AS DOUBLE) AS lon FROM geocode_responses),
+corner AS (SELECT DISTINCT ON (a, b) a, b, lat, lon FROM answer WHERE lat IS NOT NULL AND lon IS NOT NULL ORDER BY a, b, fetched_at, request_id)
+SELECT road, crossroad, coalesce(own.lat, corner.lat) AS lat, coalesce(own.lon, corner.lon) AS lon,
+       CASE WHEN own.lat IS NOT NULL THEN 'own' WHEN corner.lat IS NOT NULL THEN 'other' ELSE 'none' END AS source
+FROM own LEFT JOIN corner USING (a, b)
+"""
+
 HEAT_POINTS_SQL = f"""
 SELECT g.lat, g.lon, f.volume AS weight
 FROM ({_FACTS_AT_SQL}) f JOIN ({GEOCODE_INTERSECTIONS_SQL}) g ON g.road = f.road AND g.crossroad = f.fromroad

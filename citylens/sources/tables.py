@@ -66,16 +66,15 @@ def read_wide_csv(spark: SparkSession, path: str, id_columns: list[str]) -> Data
     return raw.select(*renamed, *raw.columns[len(id_columns):])
 
 
-def read_pair_csv(spark: SparkSession, path: str, names: tuple[str, str] = ("road", "crossroad")) -> DataFrame:
-    """Read headerless ``a,b`` lines as two text columns, padding kept."""
-    schema = f"{names[0]} STRING, {names[1]} STRING"
-    return (
-        spark.read.schema(schema)
-        .option("header", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+def read_pair_lines(spark: SparkSession, path: str, names: tuple[str, str] = ("road", "crossroad")) -> DataFrame:
+    """Read headerless ``a,b`` lines as ``line`` and two text columns, with all spaces and quotes.
+
+    Both are null for a line that doesn't hold exactly one comma.
+    """
+    line = F.col("value")
+    parts = F.split(line, ",", -1)
+    pair = [F.when(F.size(parts) == 2, F.get(parts, i)).alias(name) for i, name in enumerate(names)]
+    return spark.read.option("lineSep", "\n").text(path).select(line.alias("line"), *pair)
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType | str, multiline: bool = False) -> DataFrame:

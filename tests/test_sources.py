@@ -9,7 +9,7 @@ from citylens.operators.relational import distinct_rows
 from citylens.plans.traffic import maps as tm
 from citylens.sources.schemas import COUNT_ID_COLUMNS
 from citylens.sources.sinks import SnapshotStore, write_lines
-from citylens.sources.tables import read_json_records, read_keyed_coordinates, read_pair_csv, read_wide_csv
+from citylens.sources.tables import read_json_records, read_keyed_coordinates, read_pair_lines, read_wide_csv
 from row_comparison import assert_same_rows
 
 
@@ -24,12 +24,12 @@ def test_wide_csv_round_trip_keeps_padding(spark, sf_dir):
     assert_same_rows(back, wide.collect())
 
 
-def test_pair_csv_reads_padded_names(spark):
+def test_pair_lines_keep_padded_names(spark):
     folder = tempfile.mkdtemp(prefix="pairs-")
     # Made-up street pairs for the test.
     with open(os.path.join(folder, "pairs.csv"), "w") as fh:
         fh.write("W 1 ST,  Garquocavven 5th Ave\nWest 2nd Street ,3 AVE\n")
-    rows = sorted(tuple(r) for r in read_pair_csv(spark, folder).collect())
+    rows = sorted(tuple(r) for r in read_pair_lines(spark, folder).drop("line").collect())
     assert rows == [("W 1 ST", "  Garquocavven 5th Ave"), ("West 2nd Street ", "3 AVE")]
 
 

@@ -8,6 +8,8 @@ from citylens.functions.streets import street_key
 from citylens.plans.traffic import counts as tc
 from citylens.plans.traffic import maps as tm
 from citylens.sources.schemas import COUNT_ID_COLUMNS, hourly_slot_names
+from citylens.sources.sinks import write_lines
+from citylens.sources.tables import read_table
 from row_comparison import assert_same_rows, duck_rows
 
 CASES = [
@@ -119,3 +121,15 @@ def test_csv_load_keeps_names_exactly(spark, tmp_path):
     loaded = tc.load_counts_csv(spark, folder, str(tmp_path / "store")).collect()
     assert sorted((r.road, f"{r.datetime:%d %H}", r.volume) for r in loaded if r.volume) == sorted((n, "05 12", 12.0) for n in names)
     assert len(loaded) == 2 * len(names) and {r.datetime.hour for r in loaded} == {0, 12}
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_listed_corners_are_located(spark, request, tmp_path, folder):
+    data_dir = request.getfixturevalue(folder)
+    pairs = tm.intersections_extract(spark, data_dir).select(F.concat("road", F.lit(","), "crossroad").alias("line"))
+    # Lines made up for the test; a repeated one counts once.
+    malformed = spark.createDataFrame([("no comma",), ("A,B,C",), ("",)], "line string")
+    lines = write_lines(pairs.union(pairs.limit(5)).union(malformed), str(tmp_path / "pairs"))
+    located = tm.geocode_listed(spark, lines, read_table(spark, data_dir, "geocode_responses"))
+    assert_same_rows(located, tm.GEOCODE_LISTED_SQL, data_dir)
+    assert {r.source for r in located.select("source").distinct().collect()} >= {"own", "other"}
