@@ -8,7 +8,6 @@ that several rules read are materialized once with a reliable checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from citylens.operators.constraints import check_foreign_key, check_not_null, check_unique, union_reports
 from citylens.operators.keys import assign_dense_ids
