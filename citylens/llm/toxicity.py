@@ -1,10 +1,10 @@
 """Toxicity scores for whole documents, read through common disguises.
 
 Writers hide words behind look-alike characters (``1d10t``), stretched letters
-(``idiooot``), marks between letters (``i.d.i.o.t``) or spaces (``i d i o t``).  Each such
-word is a noisy copy of a plain one: every character offers the letters it may stand for,
-each at a cost, and a Viterbi search picks the reading that a character trigram model of
-the corpus finds likeliest.  A sparse logistic regression then scores the restored words.
+(``idiooot``), marks between letters (``i.d.i.o.t``) or spaces (``y o u i d i o t``).  Each
+such stretch is a noisy copy of plain words: every character offers the letters it may stand
+for, marks and spaces between letters may be noise or the end of a word, each at a cost, and a
+Viterbi search picks the reading that a character model of the corpus finds likeliest.  A sparse logistic regression then scores the restored words.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ LOOKALIKES = {
 }
 SEPARATORS = ".-_*'~"
 SWAPPED, DROPPED, KEPT, STRETCHED = 1.0, 1.0, 3.0, 0.5
+#: Steps after which a reading is settled, which keeps the search in long words linear.
+SETTLED_STEPS = 200
 
 # 0: between words, 1-26: letters, 27: any other letter.
 CLASSES = 28
@@ -75,46 +77,69 @@ def character_costs(texts: DataFrame) -> np.ndarray:
     return -np.log(counts / counts.sum(2, keepdims=True))
 
 
-def restore_word(word: str, costs: np.ndarray) -> str:
-    """The likeliest plain reading of a lower-case word with disguised characters."""
-    best = {(0, 0): (0.0, "")}
-    runs = [(m[0][0], len(m[0])) for m in re.finditer(r"(.)\1*", word, re.S)]
-    for character, times in runs:
-        letters = LOOKALIKES.get(character, "")
-        plain = KEPT if letters or character in SEPARATORS else 0.0
-        options = [(character * min(times, 2 if times > 2 else times), plain)]
-        if times > 2:
-            options.append((character, plain + STRETCHED))
-        for letter in letters:
-            options += [(letter * n, SWAPPED + STRETCHED * (n != times)) for n in {1, min(times, 2)}]
-        if character in SEPARATORS:
-            options.append(("", DROPPED))
-        after: dict[tuple[int, int], tuple[float, str]] = {}
+def readings(character: str, times: int) -> list[tuple[str, float]]:
+    """What a run of one character may stand for, each with its cost."""
+    if character == " ":
+        return [(" ", 0.0), ("", 0.0)]
+    letters = LOOKALIKES.get(character, "")
+    plain = KEPT if letters or character in SEPARATORS else 0.0
+    options = [(character * min(times, 2), plain)]
+    if times > 2:
+        options.append((character, plain + STRETCHED))
+    for letter in letters:
+        options += [(letter * n, SWAPPED + STRETCHED * (n != times)) for n in {1, min(times, 2)}]
+    if character in SEPARATORS:
+        options += [("", DROPPED), (" ", DROPPED)]
+    return options
+
+
+def restore_words(stretch: str, costs: np.ndarray) -> str:
+    """The likeliest plain reading of a lower-case word, or of letters set apart by spaces.
+
+    The reading may hold several words.  Time grows with the length of the stretch.
+    """
+    best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
+    settled = []
+
+    def settle(ends: dict) -> tuple[int, int]:
+        state = min(ends, key=lambda k: (ends[k][0], k))
+        parts, rest = [], ends[state][1]
+        while rest:
+            rest, part = rest
+            parts.append(part)
+        settled.extend(reversed(parts))
+        return state
+
+    for step, run in enumerate(re.finditer(r"(.)\1*", stretch, re.S), 1):
+        options = [(o, tuple(map(_class_of, o)), cost) for o, cost in readings(run[1], len(run[0]))]
+        after: dict[tuple[int, int], tuple[float, tuple]] = {}
         for (a, b), (cost, text) in best.items():
-            for option, extra in options:
+            for option, classes, extra in options:
                 total, p, q = cost + extra, a, b
-                for c in map(_class_of, option):
+                for c in classes:
                     total, p, q = total + costs[p, q, c], q, c
                 if (p, q) not in after or total < after[p, q][0]:
-                    after[p, q] = total, text + option
+                    after[p, q] = total, (text, option)
         best = after
-    return min((cost + costs[a, b, 0], text) for (a, b), (cost, text) in best.items())[1]
+        if step % SETTLED_STEPS == 0:
+            best = {settle(best): (0.0, ())}
+    settle({(a, b): (cost + costs[a, b, 0], text) for (a, b), (cost, text) in best.items()})
+    return "".join(settled)
 
 
 def distinct_words(text: str) -> set[str]:
-    """The lower-case words of a text, spaced-out ones closed up."""
+    """The lower-case words of a text; letters set apart by single spaces stay together."""
     text = text.lower()
-    if SPACED.search(text):
-        text = SPACED.sub(lambda m: m[0].replace(" ", ""), text)
-    return set(text.split())
+    spaced = {m[0] for m in SPACED.finditer(text)}
+    return spaced.union((SPACED.sub(" ", text) if spaced else text).split())
 
 
 def word_features(word: str, costs: np.ndarray) -> list[int]:
     """Hashed features of one word: its restored form and the first letters of that."""
     word = EDGE_MARKS.sub("", EDGE_MARKS.sub("", word))
-    if len(word) < 60 and ODD.search(word) and any(map(str.isalpha, word)):
-        word = restore_word(word, costs)
-    parts = (word, "3" + word[:3], "4" + word[:4], "5" + word[:5])
+    if ODD.search(word) and any(map(str.isalpha, word)):
+        word = restore_words(word, costs)
+    parts = [p for w in word.split() or [""] for p in (w, "3" + w[:3], "4" + w[:4], "5" + w[:5])]
     return [zlib.crc32(p.encode()) >> (32 - FEATURE_BITS) for p in parts]
 
 
@@ -200,7 +225,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         class Telling(dict):
             def __missing__(self, word: str) -> tuple[int, ...]:
-                found = tuple(f for f in word_features(word, costs) if f in telling)
+                found = tuple({f for f in word_features(word, costs) if f in telling})
                 if len(self) < CACHED_WORDS and len(word) < 40:
                     self[word] = found
                 return found

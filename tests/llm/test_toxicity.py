@@ -2,12 +2,13 @@ import zlib
 
 import numpy as np
 
-from citylens.llm.toxicity import character_costs, restore_word, score_toxicity, without_toxic
+from citylens.llm.toxicity import character_costs, restore_words, score_toxicity, without_toxic
 
 PLAIN = "the garden path was wet and the idea of a quiet idiom stayed with it today near ten old boats".split()
 # Mild insults and their disguises, made up for the test.
 RUDE = ["idiot", "stupid"]
 HIDDEN = ["1d10t", "stuuuupid", "i.d.i.o.t", "$tup1d", "i d i o t", "IDIOT!!!", "st*pid"]
+HIDDEN += ["a i d i o t", "t h e i d i o t", "idi" + "o" * 80 + "t", "the.path.was.wet.and.the.idiot.stayed.with.it.today.near.ten.old.boats"]
 
 
 def corpus(spark):
@@ -24,8 +25,10 @@ def corpus(spark):
 
 def test_restores_disguised_words(spark):
     costs = character_costs(corpus(spark)[0])
-    assert [restore_word(w, costs) for w in ("1d10t", "idiooot", "i.d.i.o.t", "$tup1d")] == ["idiot", "idiot", "idiot", "stupid"]
-    assert restore_word("garden", costs) == "garden"
+    assert [restore_words(w, costs) for w in ("1d10t", "idiooot", "i.d.i.o.t", "$tup1d")] == ["idiot", "idiot", "idiot", "stupid"]
+    assert restore_words("garden", costs) == "garden"
+    assert restore_words("t h e i d i o t", costs) == "the idiot"
+    assert len(restore_words("4b" * 100_000, costs)) == 200_000
 
 
 def test_finds_toxic_documents_and_leaves_clean_ones(spark):
