@@ -3,7 +3,7 @@ import string
 
 from pyspark.sql import functions as F
 
-from citylens.llm.secret_scan import find_candidates, judge_findings
+from citylens.llm.secret_scan import find_candidates, judge_findings, scan_documents
 
 # All credentials here are random strings made up for the test.
 
@@ -37,3 +37,28 @@ def test_no_documents_or_labels(spark):
     none = found.limit(0).withColumn("secret", F.lit(1))
     assert [r.likelihood for r in judge_findings(found, none).collect()] == [0.0]
     assert judge_findings(find_candidates(docs.limit(0)), none).count() == 0
+
+
+def test_harmless_strings_need_no_bare_numbers(spark):
+    rng = random.Random(4)
+    hexes = lambda n: "".join(rng.choices("0123456789abcdef", k=n - 1)) + "7"
+    key = lambda: "".join(rng.choices(string.ascii_letters + string.digits, k=36))
+    rows = []
+    for i in range(80):
+        uuid = "-".join(hexes(n) for n in (8, 4, 4, 4, 12))
+        rows += [
+            (6 * i, f"sha256 of the file is {hexes(64)}"),
+            (6 * i + 1, f"stored under /srv/data/2024/report-{i}.csv"),
+            (6 * i + 2, f"request {uuid} was served"),
+            (6 * i + 3, f"export API_KEY={key()}"),
+            (6 * i + 4, f"Use ghp_{key()}."),
+            (6 * i + 5, f"the mirror mirror-{i}.downloads.example.org is down"),
+        ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert scan_documents(docs.union(spark.createDataFrame([(480, "a1/" * 100_000 + "!")], docs.schema))).count() == 481
+    found = scan_documents(docs).collect()
+    assert {r.doc_id for r in found} == set(range(480))
+    assert all((r.likelihood >= 0.5) == (r.doc_id % 6 in (3, 4)) for r in found)
+    assert all(r.value in dict(rows)[r.doc_id] and "=" not in r.value and r.value[-1] != "." for r in found)
+    checksums = scan_documents(docs.where("doc_id % 6 in (0, 4)")).where("likelihood >= 0.5").collect()
+    assert {r.doc_id % 6 for r in checksums} == {4}
