@@ -3,8 +3,10 @@
 Lines that differ by one edit are found by their deletion neighbourhood: two lines differ by
 a replaced character exactly when deleting one character at the same place leaves the same
 text, and by an added one when deleting a character from the longer leaves the shorter.
-Every such variant becomes a hashed key, and equal keys meet in one group.  Only lines
-that share an unchanged half with another line can be that close, so only they are expanded.
+Every such variant becomes a hashed key, and equal keys meet in one group.  A line's hash is
+the exclusive or of one hash per character and place, so each variant's key follows from the
+line's in one step.  Only lines that share an unchanged half with another line can be that
+close, so only they are expanded.
 """
 
 from __future__ import annotations
@@ -15,9 +17,10 @@ from pyspark.sql import functions as F
 from citylens.llm.tables import if_small
 from citylens.workspace import shared_root
 
-#: Shorter lines are only compared for equality.
+#: Shorter lines are only compared for equality, unless a caller sets another length.
 NEAR_LENGTH = 20
 
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
@@ -42,31 +45,46 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     ``lines`` has distinct lines as ``key`` (long), ``first`` (an ordering value) and
     ``line``.  Groups hold lines equal but for one character, so they stay small.
     """
-    cut = F.explode(F.sequence(F.lit(1), F.length("line"))).alias("at")
-    rest = F.concat(F.expr("substring(line, 1, at - 1)"), F.expr("substring(line, at + 1)"))
-    cuts = lines.select("key", "first", "line", cut).select("key", "first", "at", rest.alias("rest"))
-    me = F.struct("first", "key").alias("me")
-    replaced = cuts.select(me, F.xxhash64("rest", "at").alias("variant"), F.lit("replaced").alias("role"))
-    longer = cuts.select(me, F.xxhash64("rest").alias("variant"), F.lit("longer").alias("role"))
-    shorter = lines.select(me, F.xxhash64("line").alias("variant"), F.lit("shorter").alias("role"))
+    spread = lines.repartition("key").select("key", "first", F.posexplode(F.split("line", "")).alias("at", "letter"))
+    here, moved = F.xxhash64("letter", "at"), F.xxhash64("letter", F.col("at") - 1)
+    line = Window.partitionBy("key")
+    before = line.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    cuts = (
+        spread.select(F.struct("first", "key", "at").alias("me"), "key", "at", here.alias("here"), moved.alias("moved"))
+        .withColumn("whole", F.bit_xor("here").over(line))
+        .withColumn("whole_moved", F.bit_xor("moved").over(line))
+        .withColumn("shift", F.coalesce(F.bit_xor(F.col("here").bitwiseXOR(F.col("moved"))).over(before), F.lit(0)))
+    )
+    # A replaced letter leaves its place empty; a deleted one draws the letters after it one place nearer.
+    replaced = F.xxhash64(F.col("whole").bitwiseXOR(F.col("here")), "at")
+    deleted = F.col("whole_moved").bitwiseXOR(F.col("moved")).bitwiseXOR(F.col("shift"))
+    variants = [F.struct(replaced.alias("variant"), F.lit("replaced").alias("role"))]
+    variants.append(F.struct(deleted.alias("variant"), F.lit("longer").alias("role")))
+    variants.append(F.when(F.col("at") == 0, F.struct(F.col("whole").alias("variant"), F.lit("shorter").alias("role"))))
+    keyed = cuts.select("me", F.explode(F.array_compact(F.array(*variants))).alias("v")).select("me", "v.*")
     group = Window.partitionBy("variant")
     partner = F.lit(None)
     for role, other in (("replaced", "replaced"), ("longer", "shorter"), ("shorter", "longer")):
         partner = F.when(F.col("role") == role, F.min(F.when(F.col("role") == other, F.col("me"))).over(group)).otherwise(partner)
     found = (
-        replaced.union(longer)
-        .union(shorter)
-        .withColumn("partner", partner)
+        keyed.withColumn("partner", partner)
         .where(F.col("partner") < F.col("me"))
-        .select(F.col("me.key").alias("key"), F.col("partner.key").alias("other"))
-        .distinct()
+        .groupBy(F.col("me.key").alias("key"), F.col("partner.key").alias("other"))
+        .agg(F.min(F.struct("role", F.when(F.col("role") == "shorter", F.col("partner.at")).otherwise(F.col("me.at")).alias("at"))).alias("cut"))
     )
     texts = lines.select("key", "line")
     checked = found.join(texts, "key").join(texts.select(F.col("key").alias("other"), F.col("line").alias("earlier")), "other")
-    return checked.where(F.levenshtein("line", "earlier") <= 1).select("key").distinct()
+    # Equal keys are nearly always equal texts; compare what lies on both sides of the edit.
+    same = F.expr(
+        """
+        substring(line, 1, cut.at) = substring(earlier, 1, cut.at)
+        AND substring(line, cut.at + if(cut.role = 'shorter', 1, 2)) = substring(earlier, cut.at + if(cut.role = 'longer', 1, 2))
+        """
+    )
+    return checked.where(same).select("key").distinct()
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, near_length: int = NEAR_LENGTH) -> DataFrame:
     """``doc_id`` and ``removed``, the 0-based numbers of its lines that repeat earlier ones."""
     shared_root(docs.sparkSession)
     texts = docs.select("doc_id", "text").where("doc_id is not null")
@@ -75,7 +93,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
     filled = exploded.where("line <> ''").withColumn("key", F.xxhash64("line"))
     place = F.struct("doc_id", "at")
-    near = F.when(F.length("line") >= NEAR_LENGTH, _halves(F.col("line")))
+    near = F.when(F.length("line") >= near_length, _halves(F.col("line")))
     distinct = (
         filled.select("key", place.alias("place"), near.alias("halves"))
         .groupBy("key")
@@ -99,18 +117,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return gone.groupBy("doc_id").agg(F.array_sort(F.collect_set("at")).alias("removed")).checkpoint()
 
 
-def dedup_lines(docs: DataFrame) -> DataFrame:
+def dedup_lines(docs: DataFrame, near_length: int = NEAR_LENGTH) -> DataFrame:
     """``docs`` with the same rows and columns, less the lines that repeat an earlier one.
 
-    Lines are compared without outer spaces; of equal lines, and of lines of at least 20
-    characters within one edit, the first by ``doc_id`` and place stays.  Blank lines stay.  A
+    Lines are compared without outer spaces; of equal lines, and of lines of at least
+    ``near_length`` characters within one edit, the first by ``doc_id`` and place stays.  Blank lines stay.  A
     text may end up empty; null texts stay null.  Rows that share a ``doc_id`` count as one
     document, and rows without one are left alone.
     """
-    removed = if_small(repeated_lines(docs))
+    removed = repeated_lines(docs, near_length)
+    removed = if_small(removed, removed.agg(F.sum(1 + F.size("removed"))).first()[0] or 0)
     rows = docs.select(F.struct("*").alias("document"), "doc_id")
-    kept = F.filter(_lines(F.col("document.text")), lambda line, at: ~F.array_contains("removed", at))
-    text = F.when(F.col("removed").isNull(), F.col("document.text")).otherwise(F.array_join(kept, "\n"))
+    # One array holds the lines, so that they are split once and then taken by their numbers.
+    left = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+    kept = F.transform(F.array(_lines(F.col("document.text"))), lambda lines: F.array_join(F.transform(left(lines), lambda at: lines[at]), "\n"))
+    text = F.when(F.col("removed").isNull(), F.col("document.text")).otherwise(kept[0])
     joined = rows.join(removed, "doc_id", "left")
     return joined.select(*[text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 
 
-def if_small(df: DataFrame) -> DataFrame:
-    """``df`` (already materialized, with narrow rows), marked for broadcast if it is small."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def if_small(df: DataFrame, size: int | None = None) -> DataFrame:
+    """``df`` (already materialized), marked for broadcast if it is small.
+
+    ``size`` counts its values if rows hold lists; by default, rows are narrow and counted.
+    """
+    return F.broadcast(df) if (df.count() if size is None else size) <= BROADCAST_ROWS else df

@@ -12,13 +12,13 @@ def within_one(a, b):
     return a[i + (len(a) >= len(b)) :] == b[i + (len(b) >= len(a)) :]
 
 
-def brute(docs):
+def brute(docs, near_length=20):
     seen, out = [], {}
     for i, text in sorted(docs.items()):
         kept = []
         for line in (text or "").split("\n"):
             bare = line.strip(" ")
-            known = bare and any(bare == s or (min(len(bare), len(s)) >= 20 and within_one(bare, s)) for s in seen)
+            known = bare and any(bare == s or (min(len(bare), len(s)) >= near_length and within_one(bare, s)) for s in seen)
             if bare:
                 seen.append(bare)
             if not known:
@@ -48,6 +48,16 @@ def test_matches_brute_force(spark):
     want = brute(docs)
     for r in rows:
         assert r.text == want[r.doc_id], r.doc_id
+    want = brute(docs, 0)
+    assert all(r.text == want[r.doc_id] for r in dedup_lines(df, near_length=0).collect())
+
+
+def test_very_long_lines_and_texts_of_equal_lines(spark):
+    long = "".join(random.Random(3).choices("abcdefgh ", k=300_000)) + "x"
+    rows = [(1, long), (2, long[:150_000] + "Z" + long[150_000:]), (3, long[:70_000] + "Z" + long[70_001:])]
+    rows += [(4, "\n".join(["the same line again"] * 500_000))]
+    result = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert dict(map(tuple, result.collect())) == {1: long, 2: "", 3: "", 4: "the same line again"}
 
 
 def test_no_documents_and_rows_without_id(spark):
