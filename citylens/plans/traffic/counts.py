@@ -33,6 +33,8 @@ from citylens.workspace import job_folder, join_path, new_run_folder
 
 SEGMENT_KEY = ["segment_id", "road", "fromroad", "toroad", "direction"]
 NAME_COLUMNS = ["road", "fromroad", "toroad"]
+#: Count rows that a task takes at a time where repeated rows are dropped.
+ROWS_PER_TASK = 100_000
 
 
 def counts_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +73,16 @@ def unpivot_slots(wide: DataFrame, keep: list, slots: list[str] | None = None) -
     return prepared.select(*names, F.inline(cells))
 
 
+def whole_numbers(wide: DataFrame, keep: list, slots: list[str] | None = None) -> DataFrame:
+    """``id``, ``keep`` and the cells as whole numbers ``v``, in the order of the slots; a repeated id counts once.
+
+    A larger table gives more tasks, not larger ones, so the memory of a task stays the same.
+    """
+    numbers = F.array(*[cell_long(F.col(s)) for s in slots or slot_columns(wide.columns)])
+    tasks = max(wide.sparkSession.sparkContext.defaultParallelism, -(-wide.count() // ROWS_PER_TASK))
+    return wide.select("id", *keep, numbers.alias("v")).repartition(tasks, "id").dropDuplicates(["id"])
+
+
 def slots_ending_at(at: datetime, slots: list[str]) -> list[str]:
     """Slots whose end time of day equals that of ``at``."""
     return [s for s in slots if slot_end(s) == (at.hour, at.minute)]

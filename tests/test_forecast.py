@@ -2,6 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from citylens.functions.slots import parse_count_date, slot_columns
+from citylens.functions.streets import street_key
+from citylens.plans.traffic import counts
 from citylens.plans.traffic.counts import counts_wide
 from citylens.plans.traffic.forecast import FIRST_DAY, forecast, numeric_cells, volume_forecast
 
@@ -37,3 +39,24 @@ def test_later_counts_change_no_prediction(spark, small_dir):
     assert pairs.count() == before.count() and pairs.where("predicted <> again").isEmpty()
     assert forecast(earlier.limit(0), later).where("predicted <> 0").isEmpty()
     assert forecast(earlier, later.limit(0)).isEmpty()
+
+
+def test_rows_fan_out_into_hours_after_the_last_shuffle(spark, small_dir):
+    plan = forecast(*halves(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate inline") < plan.index("Exchange") and plan.count("Generate inline") == 1
+
+
+def test_more_rows_give_more_tasks_not_larger_ones(spark, small_dir, monkeypatch):
+    wide = counts_wide(spark, small_dir)
+    monkeypatch.setattr(counts, "ROWS_PER_TASK", 10)
+    rows = counts.whole_numbers(wide, ["date"])
+    assert rows.rdd.getNumPartitions() >= wide.count() / 10
+    assert rows.count() == wide.select("id").distinct().count()
+
+
+def test_street_without_any_vehicles(spark, small_dir):
+    earlier, later = halves(spark, small_dir)
+    street = earlier.select(street_key("road")).first()[0]
+    empty = {c: F.when(street_key("road") == street, F.lit("0")).otherwise(F.col(c)) for c in slot_columns(earlier.columns)}
+    got = forecast(earlier.withColumns(empty), later)
+    assert got.count() == numeric_cells(later).count() and got.where("predicted IS NULL OR isnan(predicted)").isEmpty()
