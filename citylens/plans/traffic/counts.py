@@ -315,18 +315,23 @@ def segment_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A repeated source row (same id) counts once; null or non-numeric cells are skipped.
     ``hour`` is the slot's end hour (0 for the slot ending at midnight), as in the
-    volume fact.  One aggregation over the unpivoted cells, combined map-side.
+    volume fact.  A segment's hours are summed side by side in one row, which fans out
+    into hours at the end.
     """
     wide = counts_wide(spark, data_dir)
-    slots = slot_columns(wide.columns)
-    # Only numbers are shuffled to drop repeated rows, and rows fan out into hours after that.
-    numbers = F.array(*[cell_long(F.col(s)) for s in slots])
-    once = wide.select("id", *typed_segment_key(wide), numbers.alias("v")).dropDuplicates(["id"])
-    hours = F.array(*[F.lit(slot_end(s)[0]) for s in slots])
-    values = once.select(*SEGMENT_KEY, F.inline(F.arrays_zip(hours.alias("hour"), F.col("v")))).toDF(*SEGMENT_KEY, "hour", "v").where("v IS NOT NULL")
-    return values.groupBy(*SEGMENT_KEY, "hour").agg(
-        F.count(F.lit(1)).alias("days"), F.avg("v").alias("mean_volume"), F.max("v").alias("peak_volume")
-    )
+
+    def summary(i: int, slot: str) -> Column:
+        v = F.get("v", F.lit(i))
+        return F.struct(
+            F.lit(slot_end(slot)[0]).alias("hour"),
+            F.count(v).alias("days"),
+            F.avg(v).alias("mean_volume"),
+            F.max(v).alias("peak_volume"),
+        )
+
+    hours = F.array(*[summary(i, slot) for i, slot in enumerate(slot_columns(wide.columns))]).alias("hours")
+    profiles = whole_numbers(wide, typed_segment_key(wide)).groupBy(*SEGMENT_KEY).agg(hours)
+    return profiles.select(*SEGMENT_KEY, F.inline("hours")).where("days > 0")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

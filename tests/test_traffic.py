@@ -133,3 +133,8 @@ def test_listed_corners_are_located(spark, request, tmp_path, folder):
     located = tm.geocode_listed(spark, lines, read_table(spark, data_dir, "geocode_responses"))
     assert_same_rows(located, tm.GEOCODE_LISTED_SQL, data_dir)
     assert {r.source for r in located.select("source").distinct().collect()} >= {"own", "other"}
+
+
+def test_hour_profile_fans_out_into_hours_after_the_last_shuffle(spark, small_dir):
+    plan = tc.segment_hour_profile(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate inline") < plan.index("Exchange") and plan.count("Generate inline") == 1
