@@ -59,17 +59,18 @@ def cheapest_fewest_hops(links: DataFrame, trips: DataFrame) -> DataFrame:
         known = level.select(*goal, "node") if last is None else level.select(*goal, "node").unionByName(last.select(*goal, "node"))
         level, last = fresh.join(known, [*goal, "node"], "left_anti"), level
         hops += 1
-    toward = reader.parquet(folder).select(*goal, "node", "next", F.col("cost").alias("rest"))
-    paths = wanted.join(toward.withColumnRenamed("node", "src"), ["src", *goal]).select(
-        "src", *goal, F.col("next").alias("node"), F.array_compact(F.array("src", "next")).alias("path"), F.col("rest").alias("cost")
-    )
-    for done in range(1, hops):
-        paths = paths.join(toward, [*goal, "node"], "left").select(
-            "src", *goal, F.col("next").alias("node"), F.concat("path", F.array_compact(F.array("next"))).alias("path"), "cost"
-        )
-        if done % STEPS_PER_CHECKPOINT == 0:
-            paths = paths.checkpoint()
-    return paths.select("src", *goal, "path", "cost")
+    # The next node of a path is always one hop nearer to the goal, so each round needs the nodes of one distance only.
+    paths = wanted.select("src", *goal, F.col("src").alias("node"), F.array().cast("array<long>").alias("path"), F.lit(None).cast(cost_type).alias("cost"))
+    for distance in range(hops, -1, -1):
+        near = reader.parquet(join_path(folder, f"hops={distance}")).select(*goal, "node", "next", F.col("cost").alias("rest"), F.lit(True).alias("reached"))
+        paths = paths.join(near, [*goal, "node"], "left").select(
+            "src",
+            *goal,
+            F.when(F.col("reached"), F.col("next")).otherwise(F.col("node")).alias("node"),
+            F.when(F.col("reached"), F.concat("path", F.array("node"))).otherwise(F.col("path")).alias("path"),
+            F.when(F.size("path") == 0, F.col("rest")).otherwise(F.col("cost")).alias("cost"),
+        ).checkpoint()
+    return paths.where(F.size("path") > 0).select("src", *goal, "path", "cost")
 
 
 def fewest_hop_paths(edges: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -143,3 +143,11 @@ def test_routes_on_one_connected_grid(spark):
     walks = {(r.src, r.dst): (list(r.path), r.cost) for r in greedy_walks(nodes, edges, pairs).collect()}
     around = [1, 2, 3, 4, 5, 10, 9, 8, 7, 6, 11, 12, 13, 14, 15]
     assert walks == {(1, 15): (around, 16.0), (15, 1): ([15, 14, 13, 12, 11, 6, 7, 8, 9, 10, 5, 4, 3, 2, 1], 16.0), (1, 6): (around[:10], 10.0)}
+
+
+def test_long_paths_are_not_put_together_in_one_task(spark):
+    # A street of eight corners.
+    edges = spark.createDataFrame([(a, b) for n in range(1, 8) for a, b in [(n, n + 1), (n + 1, n)]], "src long, dst long")
+    paths = fewest_hop_paths(edges, spark.createDataFrame([(1, 8), (5, 8), (1, 9)], "src long, dst long"))
+    assert paths._jdf.queryExecution().executedPlan().toString().count("Join") <= 1
+    assert {(r.src, r.dst): list(r.path) for r in paths.collect()} == {(1, 8): list(range(1, 9)), (5, 8): [5, 6, 7, 8]}
