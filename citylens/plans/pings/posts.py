zone_dwell_sessions: place posts in zones once, shuffle less per post

Symptom: zone_dwell_sessions shuffled about three times the size of the posts it read, and read its largest shuffle twice.
Evidence: over 2.0 million posts (0.07 GB) it wrote 202 MB and read 268 MB of shuffle data. The sessions of single days were computed once for those that end within the day and again for those joined across midnight, and the step that drops repeated posts carried the time of arrival once per column.
Fix: the sessions of single days are written once and read by both steps, only sessions within the allowed gap of midnight are joined across it, and the values of a post travel as one struct beside one time of arrival. All jobs that work on located posts share that last part.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 818 -> 597 s, shuffle 2.07 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.17 GB, longest task 28 -> 31 s, peak JVM execution memory of a task 940 -> 839 MB; at 6 GB of input CPU 3552 -> 2153 s, shuffle 12.61 -> 8.62 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 7.15 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 781 -> 574 s, shuffle 2.01 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.11 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 940 -> 805 MB.

@@ -51,19 +51,22 @@ def dedupe_posts(pings: DataFrame) -> DataFrame:
 
 
 def earliest_points(points: DataFrame) -> DataFrame:
-    """Each post's earliest delivery of rows whose point is already split out."""
+    """Each post's earliest delivery of rows whose point is already split out.
+
+    The other columns are taken as one struct, so ``received`` is shuffled once per post,
+    not once per column.
+    """
     payload = [c for c in points.columns if c not in ("ping_id", "received")]
-    values = [F.min_by(c, "received").alias(c) for c in payload]
-    return points.groupBy("ping_id").agg(F.min("received").alias("received"), *values)
+    first = F.min_by(F.struct(*payload), "received").alias("_first")
+    return points.groupBy("ping_id").agg(F.min("received").alias("received"), first).select("ping_id", "received", "_first.*")
 
 
 def dedupe_points(pings: DataFrame, *more: str) -> DataFrame:
     """(ping_id, user_id, time, received, lon, lat) of each post's earliest delivery, and ``more``.
 
     The lean form of :func:`dedupe_posts` for jobs that need no text: the point is split
-    out before the shuffle and every value is taken with ``min_by(value, received)``,
-    whose buffers are fixed-width, so the aggregation runs as a code-generated hash
-    aggregate with a map-side partial step, and the post text is never read.
+    out before the shuffle, repeats are dropped in a map-side partial step first, and the
+    post text is never read.
     """
     points = split_point(pings.select("ping_id", "user_id", "time", "received", "loc", *more))
     return earliest_points(points).select("ping_id", "user_id", "time", "received", "lon", "lat", *more)
@@ -210,19 +213,22 @@ def dwell_sessions(located: DataFrame, zones_df: DataFrame, max_gap: str = "1 ho
     """Runs of a user's successive posts inside one zone, none more than ``max_gap`` after the last.
 
     Posts are put in order by user and day, so that a busy account is spread over many
-    tasks.  Only sessions that hold a day's first or last post can go on across midnight;
-    those, at most two per zone and day, are joined in a second step.  ``max_gap`` is at
-    most a day.
+    tasks.  Only sessions that hold a day's first or last post, and that within ``max_gap``
+    of midnight, can go on across it; those, at most two per zone and day, are joined in a
+    second step.  Both steps read the sessions of single days from a table written once.
+    ``max_gap`` is at most a day.
     """
+    spark = located.sparkSession
     gap = F.expr(f"INTERVAL {max_gap}")
-    day = Window.partitionBy("user_id", "day").orderBy("time", "lon", "lat", "ping_id")
-    placed = located.select("ping_id", "user_id", "time", "lon", "lat", F.to_date("time").alias("day")).select(
+    # Posts alike in all three lie in the same zones, so their order makes no difference.
+    day = Window.partitionBy("user_id", "day").orderBy("time", "lon", "lat")
+    placed = located.select("user_id", "time", "lon", "lat", F.to_date("time").alias("day")).select(
         "*", F.row_number().over(day).alias("n"), F.lead("time").over(day).isNull().alias("is_last")
     )
     inside = points_in_zones(placed, zones_df)
     zone_day = Window.partitionBy("user_id", "zone_id", "day").orderBy("n")
     goes_on = (F.lag("n").over(zone_day) == F.col("n") - 1) & (F.col("time") <= F.lag("time").over(zone_day) + gap)
-    within_day = (
+    sessions = (
         inside.withColumn("starts", F.when(goes_on, 0).otherwise(1))
         .withColumn("run", F.sum("starts").over(zone_day))
         .groupBy("user_id", "zone_id", "day", "run")
@@ -231,10 +237,18 @@ def dwell_sessions(located: DataFrame, zones_df: DataFrame, max_gap: str = "1 ho
             (F.min("n") == 1).alias("opens_day"), F.max("is_last").alias("closes_day"),
         )
     )
+    reaches_back = F.col("opens_day") & (F.to_date(F.col("entry_time") - gap) < F.col("day"))
+    reaches_on = F.col("closes_day") & (F.to_date(F.col("exit_time") + gap) > F.col("day"))
+    # A session without times reaches nowhere.
+    flags = {"reaches_back": F.coalesce(reaches_back, F.lit(False)), "reaches_on": F.coalesce(reaches_on, F.lit(False))}
+    written = write_parquet(
+        sessions.withColumns(flags).drop("opens_day", "closes_day"), join_path(new_run_folder(spark, "dwell_sessions"), "within_day")
+    )
+    within_day = spark.read.parquet(written)
     columns = ["user_id", "zone_id", "entry_time", "exit_time", "posts"]
-    at_edge = F.col("opens_day") | F.col("closes_day")
+    at_edge = F.col("reaches_back") | F.col("reaches_on")
     days = Window.partitionBy("user_id", "zone_id").orderBy("day", "run")
-    carried = F.col("opens_day") & F.lag("closes_day").over(days) & (F.col("entry_time") <= F.lag("exit_time").over(days) + gap)
+    carried = F.col("reaches_back") & F.lag("reaches_on").over(days) & (F.col("entry_time") <= F.lag("exit_time").over(days) + gap)
     across = (
         within_day.where(at_edge)
         .withColumn("starts", F.when(carried, 0).otherwise(1))

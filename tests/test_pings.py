@@ -118,3 +118,42 @@ def test_dwell_sessions_end_at_gaps_and_posts_outside(spark):
         ("01 10:00", "01 11:00", 2), ("01 12:00", "01 12:00", 1), ("01 12:20", "01 12:20", 1),
         ("01 23:40", "02 01:00", 3), ("02 23:50", "02 23:50", 1), ("03 00:20", "03 00:20", 1),
     ]
+
+
+def test_dwell_sessions_without_times_or_users_stay_apart(spark):
+    """Such posts are no one's and at no time: each is a session of its own unless times say otherwise."""
+    zones = spark.createDataFrame(
+        [(1, [(0.0, 0.0), (2.0, 0.0), (2.0, 2.0), (0.0, 2.0)])], "zone_id long, ring array<struct<lon: double, lat: double>>"
+    )
+    posts = [
+        (1, 7, None), (2, 7, None), (3, 7, "2026-03-01 00:30:00"), (4, 7, "2026-03-01 00:30:00"),
+        (5, None, "2026-03-01 23:59:00"), (6, None, "2026-03-02 00:59:00"), (7, None, "2026-03-02 22:59:00"), (8, None, "2026-03-03 00:00:00"),
+    ]
+    located = spark.createDataFrame([(*p, 1.0, 1.0) for p in posts], "ping_id long, user_id long, time string, lon double, lat double")
+    got = pp.dwell_sessions(located.withColumn("time", F.col("time").cast("timestamp_ntz")), zones).collect()
+    assert sorted((str(r.user_id), str(r.entry_time), str(r.exit_time), r.posts) for r in got) == [
+        ("7", "2026-03-01 00:30:00", "2026-03-01 00:30:00", 2), ("7", "None", "None", 1), ("7", "None", "None", 1),
+        ("None", "2026-03-01 23:59:00", "2026-03-02 00:59:00", 2), ("None", "2026-03-02 22:59:00", "2026-03-02 22:59:00", 1),
+        ("None", "2026-03-03 00:00:00", "2026-03-03 00:00:00", 1),
+    ]
+
+
+def test_dwell_sessions_place_posts_in_zones_once(spark, small_dir):
+    found = pp.dwell_sessions(pp.located_posts(spark, small_dir), pp.zones(spark, small_dir))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "within_day" in str(found.inputFiles()) and "ring" not in plan and "min_by" not in plan
+
+
+def test_earliest_points_keep_one_delivery_whole(spark):
+    rows = [
+        (1, 9, "b", 2.0), (1, 5, None, 1.0), (1, None, "c", 3.0),  # the earliest counts, with its nulls
+        (2, None, "d", 4.0),  # never received: nothing is known
+        (None, 3, "e", 5.0), (None, 4, "f", 6.0),
+        (3, 1, "g", 7.0), (3, 1, "g", 7.0),
+    ]
+    found = pp.earliest_points(spark.createDataFrame(rows, "ping_id long, received long, source string, lon double"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [(1, 5, None, 1.0), (2, None, None, None), (None, 3, "e", 5.0), (3, 1, "g", 7.0)], key=str
+    )
+    # Each min_by shuffles the time of arrival along with its value.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("min_by(") == 1
