pings_stream_dedupe: write the first posts without keeping them in memory

Symptom: pings_stream_dedupe went through all posts of a first batch twice, once to keep them in memory and once to write them.
Evidence: over 2.0 million posts (0.07 GB) one stage built the in-memory copy and the next one read it for writing. The copy serves to look for posts of earlier batches, and a first batch has none.
Fix: without earlier posts, a batch goes straight to its folder. The point is split into two numbers before the shuffle instead of after it, so that dropping repeats and writing take no more memory in one task than before; pings_dedupe shares this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 608 -> 388 s, shuffle 1.96 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 1.96 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 2067 -> 1577 s, shuffle 11.76 -> 10.83 GB, spill 0.00 -> 0.00 GB, read 21.61 -> 12.07 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 738 -> 570 MB; with hot keys, at 1 GB of input CPU 637 -> 390 s, shuffle 1.95 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 1.95 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -44,10 +44,12 @@ def split_point(df: DataFrame) -> DataFrame:
 
 
 def dedupe_posts(pings: DataFrame) -> DataFrame:
-    """One row per post: its earliest delivery, with the point split out."""
-    payload = ["user_id", "time", "loc", "text", "source"]
-    first = first_per_key(pings, ["ping_id"], ["received"], payload)
-    return split_point(first).select(*POST_COLUMNS)
+    """One row per post: its earliest delivery, with the point split out.
+
+    Two numbers take less room in the shuffle and its sorts than the nested point.
+    """
+    payload = ["user_id", "time", "lon", "lat", "text", "source"]
+    return first_per_key(split_point(pings), ["ping_id"], ["received"], payload).select(*POST_COLUMNS)
 
 
 def earliest_points(points: DataFrame) -> DataFrame:

@@ -64,15 +64,19 @@ def _of_days(posts: DataFrame, days_of: DataFrame) -> DataFrame:
 
 
 def _dedupe_writer(spark: SparkSession, sink: str):
+    def save(posts: DataFrame, batch_id: int) -> None:
+        posts.write.mode("overwrite").partitionBy("day").parquet(join_path(sink, f"batch={batch_id}"))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        first = dedupe_posts(batch).withColumn("day", F.to_date("time")).persist()
+        first = dedupe_posts(batch).withColumn("day", F.to_date("time"))
+        written = _read_sink(spark, sink)
+        if written is None:  # no earlier posts to look for, so these go straight to their folder
+            save(first, batch_id)
+            return
+        first.persist()
         try:
-            written = _read_sink(spark, sink)
-            fresh = first
-            if written is not None:
-                seen = _of_days(written, first).where(F.col("batch") != batch_id).select("ping_id")
-                fresh = first.join(seen, "ping_id", "left_anti")
-            fresh.write.mode("overwrite").partitionBy("day").parquet(join_path(sink, f"batch={batch_id}"))
+            seen = _of_days(written, first).where(F.col("batch") != batch_id).select("ping_id")
+            save(first.join(seen, "ping_id", "left_anti"), batch_id)
         finally:
             first.unpersist()
 

@@ -1,8 +1,11 @@
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from citylens.functions.geometry import strictly_inside
 from citylens.plans.pings import posts as pp
+from citylens.sources.schemas import PINGS
 from row_comparison import assert_same_rows, duck_rows
 
 CASES = [
@@ -157,3 +160,21 @@ def test_earliest_points_keep_one_delivery_whole(spark):
     )
     # Each min_by shuffles the time of arrival along with its value.
     assert found._jdf.queryExecution().optimizedPlan().toString().count("min_by(") == 1
+
+
+def test_dedupe_posts_keeps_the_earliest_delivery_as_it_is(spark):
+    # Made-up posts; a null time of arrival comes first, and of equal ones the smaller row.
+    at = [datetime(2026, 3, 1, h) for h in range(3)]
+    point = lambda *xy: {"type": "Point", "coordinates": list(xy)}
+    rows = [
+        (1, 7, at[0], at[2], point(1.0, 2.0), "late", "web"), (1, 7, at[0], at[1], None, None, "web"),
+        (2, 7, at[0], None, point(3.0), "never", "web"), (2, 7, at[0], at[1], point(3.0, 4.0), "made up", "web"),
+        (None, None, at[0], at[1], point(2.0, 9.0), "b", "web"), (None, None, at[0], at[1], point(2.0, 5.0, 1.0), "c", "web"),
+        (3, 7, at[0], at[1], point(1.0, 1.0), "twice", "web"), (3, 7, at[0], at[1], point(1.0, 1.0), "twice", "web"),
+    ]
+    names = ["ping_id", "user_id", "time", "received", "loc", "text", "source"]
+    pings = spark.createDataFrame([tuple(dict(zip(names, r)).get(c) for c in PINGS.names) for r in rows], PINGS)
+    got = pp.dedupe_posts(pings).select("ping_id", "received", "lon", "lat", "text").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [(1, at[1], None, None, None), (2, None, None, None, "never"), (None, at[1], 2.0, 5.0, "c"), (3, at[1], 1.0, 1.0, "twice")], key=str
+    )

@@ -47,6 +47,20 @@ def test_stream_dedupe_equals_batch_after_restart(spark, sf_dir):
     assert_same_rows(result.select(*pp.POST_COLUMNS), pp.posts(spark, sf_dir).collect())
 
 
+def test_posts_are_kept_in_memory_only_to_look_for_earlier_ones(spark, small_dir, tmp_path, monkeypatch):
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    staged = _split_into_files(pp.raw_pings(spark, small_dir), str(tmp_path), ["received", "ping_id"], 2)
+    frame, kept = type(spark.range(0)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *args: kept.append(self) or persist(self, *args))
+    for i in range(2):
+        _arrive(spark, staged, str(landing), [i])
+        posts = sp.run_dedupe(spark, str(landing), out)
+        assert len(kept) == i
+    assert_same_rows(posts, pp.posts(spark, small_dir).collect())
+
+
 def test_registered_stream_dedupe_matches_batch(spark, small_dir):
     got = sp.pings_stream_dedupe(spark, small_dir)
     assert_same_rows(got, pp.posts(spark, small_dir).collect())
