segment_count_runs: fan count rows out into hours after the shuffles

Symptom: segment_count_runs shuffled 24 rows for every count row, twice, and most of them with the full street names.
Evidence: over 260,281 count rows, finding the segment of every hour wrote 117 MB and laying the hours out by segment 84 MB, of 254 MB in all.
Fix: a count row drops its repeats, finds its segment and goes to its bucket with its hours side by side as numbers. It fans out into a row for each hour where the table is written. hourly_counts now returns such rows, and store_by_segment takes them.
Effect: at 1 GB of input CPU 662 -> 583 s, shuffle 1.45 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 327 -> 302 MB; at 6 GB of input CPU 2922 -> 2122 s, shuffle 16.64 -> 6.69 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 714 -> 714 MB; with hot keys, at 1 GB of input CPU 658 -> 559 s, shuffle 1.45 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 327 -> 302 MB.

@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citylens.functions.slots import parse_count_date
+from citylens.functions.slots import parse_count_date, slot_columns
 from citylens.plans.traffic.counts import SEGMENT_KEY, build_segments, counts_wide, typed_segment_key, unpivot_slots
 from citylens.sources.schemas import hourly_slot_names
 from citylens.sources.sinks import write_parquet
@@ -19,28 +19,29 @@ from citylens.workspace import join_path, new_run_folder
 
 
 def hourly_counts(wide: DataFrame) -> DataFrame:
-    """(segment natural key, date, slot, vehicles) of every cell; ``vehicles`` is null unless the cell is all digits.
+    """Segment natural key, date and the vehicles of every slot, side by side; null unless the cell is all digits.
 
     A row id counts once.  Rows without a real ``MM/dd/yyyy`` date or a whole station number are left out.
     """
     day = F.when(F.col("date").rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), parse_count_date("date"))
-    long = unpivot_slots(wide.dropDuplicates(["id"]), [*typed_segment_key(wide), day.alias("day"), "date"])
-    vehicles = F.when(F.col("cell").rlike(r"\A[0-9]+\z"), F.col("cell").try_cast("bigint"))
-    return long.where("day IS NOT NULL AND segment_id IS NOT NULL").select(*SEGMENT_KEY, F.col("day").alias("date"), "slot", vehicles.alias("vehicles"))
+    vehicles = [F.when(F.col(s).rlike(r"\A[0-9]+\z"), F.col(s).try_cast("bigint")).alias(s) for s in slot_columns(wide.columns)]
+    once = wide.select("id", *typed_segment_key(wide), day.alias("date"), *vehicles).dropDuplicates(["id"])
+    return once.where("date IS NOT NULL AND segment_id IS NOT NULL").drop("id")
 
 
 def store_by_segment(counts: DataFrame, segments: DataFrame, folder: str, buckets: int | None = None) -> DataFrame:
-    """Write ``counts`` with their ``segment_key`` as a table in buckets of that key, and return it.
+    """Write ``counts`` by ``segment_key``, date and slot as a table in buckets of that key, and return it.
 
     Joins and aggregates by ``segment_key`` then need no shuffle of the table.  There are as
-    many buckets as shuffle partitions unless given, each one sorted file.
+    many buckets as shuffle partitions unless given, each one sorted file.  Rows fan out into
+    slots only where they are written.
     """
     spark = counts.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = counts.join(segments, SEGMENT_KEY).select("segment_key", "date", "slot", "vehicles")
+    keyed = counts.join(segments, SEGMENT_KEY).drop(*SEGMENT_KEY).repartition(buckets, "segment_key")
+    hours = unpivot_slots(keyed, ["segment_key", "date"]).select("segment_key", "date", "slot", F.col("cell").alias("vehicles"))
     name = f"hourly_counts_{uuid.uuid4().hex[:12]}"
-    writer = keyed.repartition(buckets, "segment_key").write.bucketBy(buckets, "segment_key").sortBy("segment_key", "date")
-    writer.option("path", folder).saveAsTable(name)
+    hours.write.bucketBy(buckets, "segment_key").sortBy("segment_key", "date").option("path", folder).saveAsTable(name)
     return spark.table(name)
 
 
